@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from quaymart.functions.dates import month_start
 from quaymart.operators.ordering import position
-from quaymart.operators.reshape import stack_columns
+from quaymart.operators.reshape import stack_columns, union_all
+from quaymart.sources.tables import local_table
 from quaymart.warehouse.marts import MONTH
 
 CHOICES = ("market", "shipping_mode", "customer_segment")
@@ -77,10 +78,13 @@ def _with_matching_choices(rows: DataFrame, names: tuple[str, ...]) -> DataFrame
 
 def filter_options(delivery: DataFrame, sales: DataFrame) -> DataFrame:
     """The values that each choice offers, in order, and the first and the last month."""
-    months = delivery.withColumns(dict.fromkeys(("date_from", "date_to"), F.concat(MONTH, F.lit("-01"))))
-    offered = stack_columns(
-        months, ("market", "shipping_mode", "date_from", "date_to"), "filter_name", "value"
-    ).union(stack_columns(sales, ("customer_segment",), "filter_name", "value"))
+    bounds = ("date_from", "date_to")
+    months = delivery.withColumns(dict.fromkeys(bounds, F.concat(MONTH, F.lit("-01"))))
+    offered = union_all([
+        stack_columns(months, ("market", "shipping_mode", *bounds), "filter_name", "value"),
+        stack_columns(sales, ("customer_segment",), "filter_name", "value"),
+        local_table(sales.sparkSession, [(name, None) for name in bounds], "filter_name string, value string"),
+    ])
     latest_first = F.expr("if(filter_name = 'date_to', value, NULL)").desc()
     place = position(latest_first, F.asc_nulls_last("value"), within=["filter_name"])
     options = offered.distinct().select("filter_name", place.alias("position"), "value")

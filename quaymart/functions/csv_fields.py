@@ -6,12 +6,14 @@ single scan read files that each have their own.
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
+_QUOTED_FIELD = f'(?s)"({_QUOTED_TEXT})"?(.*)'
 _DECIMAL = r"\A\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
 
 
 def split_fields(line: str) -> str:
     """The fields of a line. Quotes around a field are removed and doubled ones made single."""
-    unquoted = f"""replace(regexp_replace(field, r'\\A"({_QUOTED_TEXT})"?', '$1'), '""', '"')"""
+    inside, after = (f"regexp_extract(field, r'{_QUOTED_FIELD}', {group})" for group in (1, 2))
+    unquoted = f"""replace({inside}, '""', '"') || {after}"""
     return f"""if(contains({line}, '"'),
         transform(regexp_extract_all(',' || {line}, r'{_FIELD}', 1),
                   field -> if(startswith(field, '"'), {unquoted}, field)),

@@ -14,10 +14,8 @@ from quaymart.plans.build import build_and_test
 from quaymart.plans.publish import publish
 from quaymart.quality.load_rules import EXTRACT_ROWS, RowBounds
 from quaymart.quality.reconcile import reconcile_kpis, reconcile_layers
-from quaymart.sources.catalog import GOLD, ORDERS_RAW, Warehouse
+from quaymart.sources.catalog import GOLD, Warehouse
 from quaymart.sources.csv_files import write_csv
-from quaymart.sources.schemas import TABLE_SCHEMAS
-from quaymart.sources.tables import local_table
 from quaymart.warehouse.marts import EXECUTIVE_MART, KPI_MART, MARTS
 from quaymart.warehouse.models import FACT, read_model
 
@@ -61,4 +59,4 @@ def run_daily(
 def _published_summary(published: Warehouse) -> DataFrame:
     if published.exists(GOLD, EXECUTIVE_MART):
         return published.table(GOLD, EXECUTIVE_MART)
-    return MARTS[EXECUTIVE_MART].from_bronze(local_table(published.spark, [], TABLE_SCHEMAS[ORDERS_RAW]))
+    return MARTS[EXECUTIVE_MART].empty(published.spark)

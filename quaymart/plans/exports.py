@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.operators.concurrency import for_each
 from quaymart.sources.catalog import Warehouse
 from quaymart.sources.csv_files import read_csv, write_csv
 from quaymart.sources.schemas import require_columns
 from quaymart.sources.tables import local_table
-from quaymart.warehouse.marts import FEATURE_MART, FEATURE_MART_COLUMNS
+from quaymart.warehouse.marts import FEATURE_MART, FEATURE_MART_COLUMNS, MARTS
 from quaymart.warehouse.models import LAYER_OF, read_model
 
 # The names under which the reporting tool expects the gold tables.
@@ -55,6 +55,11 @@ def export_ml_dataset(features: DataFrame, folder: str) -> DataFrame:
     return read_csv(features.sparkSession, write_csv(features, folder, FEATURE_MART), features.schema)
 
 
+def read_ml_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """An exported feature mart with the mart's types. Fails, naming them, if columns are missing."""
+    return read_csv(spark, path, MARTS[FEATURE_MART].empty(spark).schema)
+
+
 def export_samples(warehouse: Warehouse, folder: str, rows: int = SAMPLE_ROWS) -> DataFrame:
     """Write a few rows of each object, for people who want to see what it holds."""
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.catalog import Table
 from pyspark.sql.types import StructType
 
 from quaymart.sources import storage
@@ -205,25 +207,23 @@ class Warehouse:
             if self._registered.get((layer, name)) == folder:
                 return
             self.create_schemas([layer])
-            known = catalog.tableExists(sql_name)
-            if not known or catalog.getTable(sql_name).description != folder:
-                if "sql" in definition:
-                    self._create_view(sql_name, folder, **definition)
-                else:
-                    if known:
-                        self._forget_table(sql_name)
-                    self._create_table(sql_name, folder, **definition)
+            entry = catalog.getTable(sql_name) if catalog.tableExists(sql_name) else None
+            if entry is None or entry.description != folder:
+                if entry:
+                    self._forget(sql_name, entry)
+                create = self._create_view if "sql" in definition else self._create_table
+                create(sql_name, folder, **definition)
             self._registered[layer, name] = folder
 
-    def _forget_table(self, sql_name: str) -> None:
-        """Drop a catalog entry, but never a managed table, whose files would go with it."""
-        if self.spark.catalog.getTable(sql_name).tableType != "EXTERNAL":
-            raise RuntimeError(f"{sql_name} is not a table of this warehouse; use another prefix")
-        self.spark.sql(f"DROP TABLE {sql_name}")
+    def _forget(self, sql_name: str, entry: Table) -> None:
+        """Drop a catalog entry that a warehouse made. Its tables are external, so no file goes with it."""
+        if entry.tableType == "MANAGED" or not re.search(r"/v\d{9}$", entry.description or ""):
+            raise RuntimeError(f"{sql_name} is not an object of this warehouse; use another prefix")
+        self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {sql_name}")
 
     def _create_view(self, sql_name: str, folder: str, sql: str, reads: dict[str, str]) -> None:
         query = sql.format(**{name: self.sql_name(layer, name) for name, layer in reads.items()})
-        self.spark.sql(f"CREATE OR REPLACE VIEW {sql_name} COMMENT {_literal(folder)} AS {query}")
+        self.spark.sql(f"CREATE VIEW {sql_name} COMMENT {_literal(folder)} AS {query}")
 
     def _create_table(
         self, sql_name: str, folder: str, schema: dict, partition_by: str | None = None, path: str = ""

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.measures import Bands
+from quaymart.sources.schemas import TABLE_SCHEMAS
+from quaymart.sources.tables import local_table
 from quaymart.warehouse import star
 
 MONTH = "order_year_month"
@@ -153,6 +155,10 @@ class Mart:
     def from_bronze(self, raw: DataFrame) -> DataFrame:
         return self.compute(star.items_from_bronze(raw, self.attributes))
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The mart of no orders, which has its schema."""
+        return self.from_bronze(local_table(spark, [], TABLE_SCHEMAS["orders_raw"]))
+
     def from_star(self, gold: Callable[[str], DataFrame]) -> DataFrame:
         return self.compute(star.items_from_star(gold, self.attributes))
 
