@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.dashboard.filters import Selection
-from quaymart.dashboard.refresh import refresh_panels
+from quaymart.dashboard.refresh import refresh_panels, refresh_selections
 from quaymart.functions.headers import PARENTHESISED_NAMES
 from quaymart.ingest import load, repair
-from quaymart.ml import dataset, explanation, scenarios, scoring, shapley, training
+from quaymart.ml import dataset, evaluation, explanation, reports, scenarios, scoring, shapley, training
 from quaymart.ml.features import engineer
 from quaymart.ml.model import Model, load_models
 from quaymart.ml.split import TEST, TRAIN
@@ -165,7 +165,8 @@ def _validate(spark: SparkSession, args: Namespace) -> bool:
 @_job("test", "--warehouse")
 def _test(spark: SparkSession, args: Namespace) -> bool:
     """Run the declared tests of the models."""
-    return _show(model_tests.run_model_tests(spark, partial(read_model, _warehouse(spark, args))), "failures > 0")
+    results = model_tests.run_model_tests(spark, partial(read_model, _warehouse(spark, args)))
+    return _show(results, "status != 'PASS'")
 
 
 @_job("reconcile", "--warehouse")
@@ -247,6 +248,12 @@ def _dashboard(spark: SparkSession, args: Namespace) -> bool:
     return _show(refresh_panels(_warehouse(spark, args), args.output, selection))
 
 
+@_job("selections", "source", "--warehouse", "--output")
+def _selections(spark: SparkSession, args: Namespace) -> bool:
+    """Store key figures, insights and the assistant's briefing for a table of saved selections."""
+    return _show(refresh_selections(_warehouse(spark, args), spark.read.parquet(args.source), args.output))
+
+
 @_job("train", "source", "--output", "--explain")
 def _train(spark: SparkSession, args: Namespace) -> bool:
     """Train, choose, save and test the late-delivery model, from a warehouse or an exported data set."""
@@ -263,6 +270,13 @@ def _experiment(spark: SparkSession, args: Namespace) -> bool:
     return _show(training.EXPERIMENTS[args.experiment](_training_data(spark, args), args.output))
 
 
+@_job("evaluate", "source", "--output")
+def _evaluate(spark: SparkSession, args: Namespace) -> bool:
+    """Choose a model and threshold from a log of predictions, and report on its test items."""
+    scores = evaluation.usable_scores(spark.read.parquet(args.source))
+    return _show(reports.report_test(scores, reports.report_choice(scores, args.output), args.output))
+
+
 @_job("score", "source", "--models", "--output")
 def _score(spark: SparkSession, args: Namespace) -> bool:
     """Score new order items with saved models."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quaymart.functions import display
 from quaymart.functions.measures import Bands, comparable, means, ratio_or_zero, share_of_report, sums
 from quaymart.operators.ordering import top
-from quaymart.warehouse.marts import MONTH
+from quaymart.warehouse.marts import CUSTOMERS, LATE_RATE, MONTH, ORDERS, summarise
 
 # Limits on the late rate, and the dashboard's labels for them.
 MARKET_STATUS = Bands({0.58: "Cao", 0.50: "TB"}, "Tốt")
@@ -104,3 +104,15 @@ def monthly_scorecard(summary: DataFrame, months: int = SCORECARD_MONTHS) -> Dat
         F.try_divide("total_profit", "total_sales").alias("profit_margin"),
         MONTH_STATUS.label(comparable("late_rate")).alias("status"),
     )
+
+
+def summary_bias(summary: DataFrame, items: DataFrame) -> DataFrame:
+    """Each market's figures as the dashboard shows them, beside the true ones from the same items.
+
+    It tells how much adding up monthly distinct counts and averaging monthly rates distorts.
+    """
+    shown = market_figures(summary).selectExpr(
+        "market", "total_orders AS shown_orders", "total_customers AS shown_customers", "late_rate AS shown_late_rate"
+    )
+    true = summarise(items, "market", true_orders=ORDERS, true_customers=CUSTOMERS, true_late_rate=LATE_RATE)
+    return shown.join(true, "market")

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.functions.dates import month_start
+from quaymart.operators.joins import lookup
 from quaymart.operators.ordering import position
-from quaymart.operators.reshape import stack_columns, union_all
+from quaymart.operators.reshape import stack_columns, union_all, where_computed
 from quaymart.sources.tables import local_table
 from quaymart.warehouse.marts import MONTH
 
@@ -34,9 +35,10 @@ class Selection:
     def keep(self, mart: DataFrame) -> DataFrame:
         """The selected rows. The dashboard always has a date range, so undated rows never show."""
         if MONTH in mart.columns:
-            mart = mart.dropna(subset=MONTH)
+            dated = F.col(MONTH).isNotNull()
             if self.date_from and self.date_to:
-                mart = mart.where(F.expr(month_start(MONTH)).between(self.date_from, self.date_to))
+                dated = F.expr(month_start(MONTH)).between(self.date_from, self.date_to)
+            mart = where_computed(mart, dated)
         for name in CHOICES:
             if name in mart.columns and getattr(self, name) is not None:
                 mart = mart.where(F.col(name) == getattr(self, name))
@@ -65,7 +67,8 @@ def under_each_filter(rows: DataFrame, filters: DataFrame) -> DataFrame:
 
 def under_each_choice(items: DataFrame, filters: DataFrame) -> DataFrame:
     """For rows that dates don't restrict: filters that differ only in dates share their `choices`."""
-    return _with_matching_choices(items, CHOICES).join(filters.select(choices()), "choices", "semi")
+    wanted = filters.select(choices(), F.lit(True).alias("wanted")).distinct()
+    return lookup(_with_matching_choices(items, CHOICES), wanted, "choices").where("wanted").drop("wanted")
 
 
 def _with_matching_choices(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.dashboard import delivery, executive, filters, replies, risk, sales, selections
@@ -22,8 +24,8 @@ from quaymart.warehouse.queries import compute_mart
 from quaymart.warehouse.star import items_from_bronze
 
 
-def _shown(spark: SparkSession, data_dir: str, mart: str) -> DataFrame:
-    return OPENING_VIEW.keep(compute_mart(spark, data_dir, mart))
+def _shown(spark: SparkSession, data_dir: str, mart: str, only: Sequence[str] | None = None) -> DataFrame:
+    return OPENING_VIEW.keep(compute_mart(spark, data_dir, mart, only))
 
 
 def _marts(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -44,7 +46,10 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices and date bounds that the side bar offers."""
-    return filters.filter_options(*_marts(spark, data_dir, DELIVERY_MART, SALES_MART))
+    return filters.filter_options(
+        compute_mart(spark, data_dir, DELIVERY_MART, only=["market", "shipping_mode"]),
+        compute_mart(spark, data_dir, SALES_MART, only=["customer_segment"]),
+    )
 
 
 def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +58,18 @@ def filtered_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.filtered_kpis(*marts, _filters(spark, data_dir))
 
 
+def kpi_badges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key figures as formatted and rated text under every saved selection."""
+    return selections.kpi_badges(filtered_kpis(spark, data_dir))
+
+
+def summary_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's orders, customers and late rate as shown and as they truly are."""
+    mart = MARTS[EXECUTIVE_MART]
+    items = OPENING_VIEW.keep(items_from_bronze(read_table(spark, data_dir, ORDERS_RAW), mart.attributes))
+    return executive.summary_bias(mart.compute(items), items)
+
+
 def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worst mode, leading segments and markets and top risk factor under every saved selection."""
     marts = _marts(spark, data_dir, DELIVERY_MART, SALES_MART, EXECUTIVE_MART, FEATURE_MART)
@@ -129,7 +146,7 @@ def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's sales month by month."""
-    return sales.market_sales_trend(_shown(spark, data_dir, SALES_MART))
+    return sales.market_sales_trend(_shown(spark, data_dir, SALES_MART, only=["market"]))
 
 
 def margin_vs_discount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,12 +156,12 @@ def margin_vs_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by department and category."""
-    return sales.category_tree(_shown(spark, data_dir, SALES_MART))
+    return sales.category_tree(_shown(spark, data_dir, SALES_MART, only=["department_name", "category_name"]))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen best-selling products."""
-    return sales.top_products(_shown(spark, data_dir, SALES_MART))
+    return sales.top_products(_shown(spark, data_dir, SALES_MART, only=["product_name"]))
 
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,17 +171,17 @@ def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_risk_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's orders by delivery risk level."""
-    return executive.market_risk_orders(_shown(spark, data_dir, EXECUTIVE_MART))
+    return executive.market_risk_orders(_shown(spark, data_dir, EXECUTIVE_MART, only=["market"]))
 
 
 def monthly_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit, cost and lateness month by month."""
-    return executive.monthly_financials(_shown(spark, data_dir, EXECUTIVE_MART))
+    return executive.monthly_financials(_shown(spark, data_dir, EXECUTIVE_MART, only=["market"]))
 
 
 def health_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders by business health flag."""
-    return executive.health_flags(_shown(spark, data_dir, EXECUTIVE_MART))
+    return executive.health_flags(_shown(spark, data_dir, EXECUTIVE_MART, only=["market"]))
 
 
 def monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from quaymart.dashboard import delivery, executive, risk, sales
+from quaymart.dashboard import delivery, executive, risk, sales, selections
 from quaymart.dashboard.filters import Selection, filter_options
 from quaymart.operators.concurrency import for_each
 from quaymart.sources.catalog import GOLD, Warehouse
@@ -44,23 +45,39 @@ PANELS: dict[str, tuple[Callable[[DataFrame], DataFrame], str]] = {
     "dash_monthly_scorecard": (executive.monthly_scorecard, EXECUTIVE_MART),
 }
 
-OPTIONS_PANEL = "dash_filter_options"
+# Each figure that is prepared for all saved selections at once, with the marts it reads.
+SELECTION_PANELS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
+    "dash_insight_summary": (selections.insight_summary, [DELIVERY_MART, SALES_MART, EXECUTIVE_MART, FEATURE_MART]),
+    "dash_filtered_kpis": (selections.filtered_kpis, [EXECUTIVE_MART, FEATURE_MART]),
+    "dash_assistant_context": (selections.assistant_context, [SALES_MART]),
+}
 
 
 def refresh_panels(warehouse: Warehouse, folder: str, selection: Selection = OPENING_VIEW) -> DataFrame:
     """Compute every panel from the stored marts and store it as Parquet in `<folder>/<panel>`."""
-    spark = warehouse.spark
     marts = {name: warehouse.table(GOLD, name) for name in MARTS}
+    selected = {name: selection.keep(mart) for name, mart in marts.items()}
+    panels = {name: partial(panel, selected[mart]) for name, (panel, mart) in PANELS.items()}
+    panels["dash_filter_options"] = partial(filter_options, marts[DELIVERY_MART], marts[SALES_MART])
+    return _store(warehouse.spark, panels, folder)
+
+
+def refresh_selections(warehouse: Warehouse, filters: DataFrame, folder: str) -> DataFrame:
+    """Likewise store key figures, badges, insights and the assistant's briefing for every row of `filters`."""
+    spark = warehouse.spark
+    panels = {
+        name: partial(panel, *(warehouse.table(GOLD, mart) for mart in marts), filters)
+        for name, (panel, marts) in SELECTION_PANELS.items()
+    }
+    sizes = _store(spark, panels, folder)
+    badges = partial(selections.kpi_badges, spark.read.parquet(f"{folder}/dash_filtered_kpis"))
+    return sizes.union(_store(spark, {"dash_kpi_badges": badges}, folder))
+
 
+def _store(spark: SparkSession, panels: dict[str, Callable[[], DataFrame]], folder: str) -> DataFrame:
     def store(name: str) -> tuple:
-        if name == OPTIONS_PANEL:
-            rows = filter_options(marts[DELIVERY_MART], marts[SALES_MART])
-        else:
-            panel, mart = PANELS[name]
-            rows = panel(selection.keep(marts[mart]))
-        rows.write.parquet(f"{folder}/{name}", mode="overwrite")
+        panels[name]().write.parquet(f"{folder}/{name}", mode="overwrite")
         stored = spark.read.parquet(f"{folder}/{name}")
         return name, stored.count(), len(stored.columns)
 
-    sizes = for_each(spark, store, [*PANELS, OPTIONS_PANEL])
-    return local_table(spark, sizes, "panel string, row_count bigint, column_count int")
+    return local_table(spark, for_each(spark, store, panels), "panel string, row_count bigint, column_count int")

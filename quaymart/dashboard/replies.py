@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.functions.text import WHITE_SPACE, strip, strip_end
+from quaymart.operators.sizing import on_all_cores
 
 # The heading that the assistant puts above its suggestions, and what separates those.
 MARKER = "**Câu hỏi tiếp theo có thể hỏi:**"
@@ -17,7 +18,7 @@ SHORTEST_FOLLOWUP = 11
 
 def split_followups(replies: DataFrame) -> DataFrame:
     """Each reply's `answer` and its first few `followups`. Without the marker, all is answer."""
-    parts = replies.withColumn("parts", F.split("reply_text", rf"(?iu)\Q{MARKER}\E", 2))
+    parts = on_all_cores(replies).withColumn("parts", F.split("reply_text", rf"(?iu)\Q{MARKER}\E", 2))
     before, after = F.get("parts", 0), F.get("parts", 1)
     pieces = F.transform(F.split(strip(after), SEPARATORS), lambda piece: strip(piece))
     questions = F.filter(pieces, lambda piece: F.length(piece) >= SHORTEST_FOLLOWUP)

@@ -10,11 +10,15 @@ from quaymart.dashboard.executive import NOT_AVAILABLE, market_figures
 from quaymart.dashboard.filters import CHOICES, choices, under_each_choice, under_each_filter
 from quaymart.dashboard.risk import order_rollup, risk_gaps
 from quaymart.dashboard.sales import margin_vs_discount
-from quaymart.functions.measures import comparable, means, ratio_or_zero, sum_or_zero, sums
+from quaymart.functions import display
+from quaymart.functions.measures import Bands, comparable, means, ratio_or_zero, sum_or_zero, sums
 from quaymart.operators.ordering import top_per_group
 from quaymart.operators.reshape import stack_columns
 from quaymart.warehouse.marts import MONTH, TARGET, summarise
 
+# Limits on a selection's late rate, and the dashboard's labels for them.
+LATE_RATING = Bands({0.55: "Cao", 0.40: "TB"}, "Tốt")
+
 BRIEFING_PRODUCTS = 5
 BRIEFING_CATEGORIES = 3
 
@@ -44,6 +48,21 @@ def filtered_kpis(summary: DataFrame, features: DataFrame, filters: DataFrame) -
     )
 
 
+def kpi_badges(kpis: DataFrame) -> DataFrame:
+    """The `filtered_kpis` as the dashboard's header and the assistant's briefing word and rate them."""
+    variance, late_rate = comparable("avg_shipping_variance"), comparable("late_delivery_rate")
+    return kpis.select(
+        "filter_id",
+        display.money(F.col("total_sales")).alias("sales"),
+        display.whole_number(F.col("total_orders").cast("double")).alias("orders"),
+        display.percent(F.col("profit_margin")).alias("margin"),
+        display.percent(late_rate).alias("late_rate"),
+        LATE_RATING.label(late_rate).alias("late_rating"),
+        display.signed_days(variance).alias("shipping_variance"),
+        display.percent(1 - F.col("ml_risk_rate")).alias("safe_orders"),
+    ).fillna(NOT_AVAILABLE)
+
+
 def _leader(shown: str, measure: str, name: str, lowest: bool = False) -> Column:
     """`shown` of the row with the highest (or lowest) measure; nulls come last, ties go by name."""
     rank = comparable(measure) if lowest else -comparable(measure)

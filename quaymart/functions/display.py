@@ -25,3 +25,8 @@ def money(value: Column) -> Column:
 def percent(value: Column) -> Column:
     """Like '51.2%'."""
     return formatted("%.1f%%", value * 100)
+
+
+def signed_days(value: Column) -> Column:
+    """Like '+0.6d', '0.0d' or '-1.2d'."""
+    return F.when(value > 0, formatted("+%.1fd", value)).otherwise(formatted("%.1fd", value))

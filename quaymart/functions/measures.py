@@ -33,8 +33,12 @@ def share_of_report(name: str, scale: int = 1) -> Column:
 
 
 def comparable(column: Column | str, decimals: int = 9) -> Column:
-    """A measure without its last digits, so that the order of summation decides no rank or band."""
-    return F.round(column, decimals)
+    """A measure without its last digits, so that the order of summation decides no rank or band.
+
+    This is plain arithmetic, as `round` makes a decimal object of every value.
+    """
+    value = F.col(column) if isinstance(column, str) else column
+    return F.rint(value * 10.0**decimals) / 10.0**decimals
 
 
 @dataclass(frozen=True)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.operators.sizing import is_small
+from quaymart.operators.sizing import is_small, measured
 from quaymart.sources.catalog import BRONZE, ORDERS_RAW, Warehouse
-from quaymart.sources.schemas import ORDER_COLUMNS
+from quaymart.sources.schemas import ORDER_COLUMNS, TABLE_SCHEMAS
+from quaymart.sources.tables import local_table
+
+_ITEM = "order_item_id"
 
 # What the merged table remembers of each item's version. Both are null for an item as first loaded.
 VERSION_COLUMNS = ("changed_at", "update_id")
@@ -29,30 +32,34 @@ def is_merged(bronze: DataFrame) -> bool:
 
 def without_copies(orders: DataFrame) -> DataFrame:
     """A freshly loaded table as a merge without updates leaves it."""
-    return _with_versions(orders.select(*ORDER_COLUMNS).distinct())
+    return merge_updates(orders, local_table(orders.sparkSession, [], TABLE_SCHEMAS["order_updates"]))
 
 
 def merge_updates(bronze: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per item: the version with the latest `changed_at`, then the highest `update_id`.
 
     Each row keeps its version, so deliveries may come again, late or in any order. `action` says
-    how the item differs from the first load: 'kept', 'updated' or 'inserted'. When a small batch
-    meets a merged table, only the items it names are shuffled.
+    how the item differs from the first load: 'kept', 'updated' or 'inserted'. As long as the ids with
+    more than one row are few enough to broadcast, only their rows are shuffled.
     """
     columns = [*ORDER_COLUMNS, *VERSION_COLUMNS]
     deliveries = updates.selectExpr(*columns, "'inserted' AS action")
-    if not is_merged(bronze):
-        return _newest(_with_versions(bronze).unionByName(deliveries))
-    current = bronze.select(*columns, "action")
-    ids = updates.select("order_item_id")
-    if not is_small(ids):
+    contested = updates.select(_ITEM)
+    if is_merged(bronze):
+        current = bronze.select(*columns, "action")
+    else:
+        current = _with_versions(bronze)
+        contested = contested.union(bronze.groupBy(_ITEM).count().where("count > 1").select(_ITEM))
+
+    contested = measured(contested.distinct())
+    if not is_small(contested):
         return _newest(current.unionByName(deliveries))
-    touched, untouched = (current.join(F.broadcast(ids), "order_item_id", how) for how in ("semi", "anti"))
+    touched, untouched = (current.join(F.broadcast(contested), _ITEM, how) for how in ("semi", "anti"))
     return untouched.unionByName(_newest(touched.unionByName(deliveries)))
 
 
 def _newest(versions: DataFrame) -> DataFrame:
-    winners = versions.groupBy("order_item_id").agg(
+    winners = versions.groupBy(_ITEM).agg(
         F.max_by(F.struct(*ORDER_COLUMNS, *VERSION_COLUMNS), F.struct(*VERSION_COLUMNS)).alias("item"),
         F.expr("bool_and(action = 'inserted') AS is_new"),
     )

@@ -161,6 +161,12 @@ def rank_candidates(metrics: DataFrame) -> DataFrame:
     return metrics.withColumn("position", place).withColumn("chosen", chosen)
 
 
+def practical_choices(metrics: DataFrame) -> DataFrame:
+    """The selected thresholds of any type that meet both practical limits, ranked against each other."""
+    place = position(F.desc("accuracy"), F.desc("f1_late"), F.desc("roc_auc"), "candidate_id", "threshold_type")
+    return metrics.where("is_practical").select(place.alias("position"), *Choice._fields, *METRICS, "roc_auc")
+
+
 def choose(ranking: DataFrame) -> Choice | None:
     row = ranking.where("chosen").select(*Choice._fields).first()
     return None if row is None else Choice(*row)

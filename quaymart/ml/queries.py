@@ -183,6 +183,11 @@ def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(ranking, "validation_comparison")
 
 
+def practical_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All selected pairs of candidate and threshold that are good enough to use, best first."""
+    return evaluation.practical_choices(evaluation.validation_metrics(_scores(spark, data_dir)))
+
+
 def _final_metrics(scores: DataFrame) -> DataFrame:
     choice = evaluation.choose(evaluation.rank_candidates(evaluation.validation_metrics(scores)))
     return evaluation.final_metrics(scores, choice)
@@ -193,6 +198,11 @@ def final_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(_final_metrics(_scores(spark, data_dir)), "test_metrics")
 
 
+def final_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chosen candidate's test items by actual and predicted class."""
+    return evaluation.confusion_matrix(_final_metrics(_scores(spark, data_dir)))
+
+
 def class_metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the chosen candidate per class and on average."""
     return _report(evaluation.class_report(_final_metrics(_scores(spark, data_dir))), "class_report")

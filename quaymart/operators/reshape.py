@@ -1,11 +1,12 @@
-"""Stacking columns and frames."""
+"""Stacking columns, joining frames end to end, and filtering on costly columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def stack_columns(
@@ -24,3 +25,12 @@ def stack_columns(
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def where_computed(frame: DataFrame, condition: Column) -> DataFrame:
+    """`where` for a condition on costly columns, such as parsed text.
+
+    Spark would move a filter below those columns and compute them again for every use, although no
+    scan can apply it. Yielding each row once or not at all stays in place.
+    """
+    return frame.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import StructType
 
 from quaymart.sources import storage
 
+_ROW_GROUP_BYTES = 128 * 2**20
+_BYTES_WORTH_A_TASK = 128 * 2**10
+
 
 class TooManyRowsError(ValueError):
     """A table that has to fit in one process is larger than its stated bound."""
 
 
+def _bytes(frame: DataFrame) -> int:
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark sizes `frame` within `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -18,10 +26,22 @@ def is_small(frame: DataFrame) -> bool:
     so a small result of large inputs doesn't pass until it is `measured`.
     """
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _bytes(frame) <= limit
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan ahead of costly work per row, but only if it would leave most cores idle.
+
+    A Parquet row group is read by one task, so a few files of moderate size keep few cores busy.
+    """
+    size = _bytes(scan)
+    useful_tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    if 2 * size / _ROW_GROUP_BYTES >= useful_tasks or 2 * len(scan.inputFiles()) >= useful_tasks:
+        return scan
+    return scan.repartition(useful_tasks)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute `frame` once into Parquet in the shared folder and read it from there.
 
     The copy outlives lost executors, can be read column by column, and has a known size.
@@ -29,7 +49,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = f"{storage.temporary_folder(spark, 'step')}/rows"
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(read_as or frame.schema).parquet(path)
 
 
 def measured(frame: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quaymart.operators.concurrency import for_each
+from quaymart.operators.concurrency import for_each, together
 from quaymart.operators.reshape import union_all
 from quaymart.quality.model_tests import DECLARED_TESTS, run_model_tests
 from quaymart.sources.catalog import GOLD, SILVER, Warehouse
@@ -16,10 +16,13 @@ from quaymart.sources.csv_files import write_csv
 from quaymart.sources.tables import local_table
 from quaymart.warehouse import star
 from quaymart.warehouse.marts import MARTS
-from quaymart.warehouse.models import FACT, LAYER_OF, MODELS, SILVER_VIEWS, read_model
+from quaymart.warehouse.models import FACT, GOLD_TABLES, LAYER_OF, MODELS, SILVER_VIEWS, read_model
 
 log = logging.getLogger(__name__)
 
+_STAGING = [view for view in SILVER_VIEWS if view.startswith("stg_")]
+_ENRICHED = [view for view in SILVER_VIEWS if view not in _STAGING]
+
 # Each dimension with the staging view it is made from.
 _DIMENSIONS = {
     "dim_location": (star.dim_location, "stg_orders"),
@@ -62,15 +65,22 @@ def build_marts(warehouse: Warehouse, marts: Collection[str] = tuple(MARTS)) ->
     for_each(warehouse.spark, build, marts)
 
 
-def build_models(warehouse: Warehouse, marts: Collection[str] = tuple(MARTS)) -> None:
-    """Replace the views, the star and the given marts, without testing them."""
-    warehouse.create_schemas()
-    build_silver(warehouse)
+def _build_gold(warehouse: Warehouse, marts: Collection[str] = tuple(MARTS)) -> None:
     build_dimensions(warehouse)
     build_fact(warehouse)
     build_marts(warehouse, marts)
 
 
+def build_models(warehouse: Warehouse, marts: Collection[str] = tuple(MARTS)) -> None:
+    """Replace the views, the star and the given marts, without testing them.
+
+    Gold reads the staging views only: the fact needs a buyer's key, not the enriched attributes.
+    """
+    warehouse.create_schemas()
+    build_silver(warehouse, _STAGING)
+    together(warehouse.spark, lambda: _build_gold(warehouse, marts), lambda: build_silver(warehouse, _ENRICHED))
+
+
 def build_and_test(warehouse: Warehouse, stop_on_failure: bool = False) -> DataFrame:
     """Replace all models, run their tests and keep the results as the report `model_tests`.
 
@@ -79,8 +89,18 @@ def build_and_test(warehouse: Warehouse, stop_on_failure: bool = False) -> DataF
     """
     if stop_on_failure:
         return _build_while_tests_pass(warehouse)
-    build_models(warehouse)
-    results = _run_tests(warehouse, MODELS)
+
+    def gold() -> DataFrame:
+        _build_gold(warehouse)
+        return _run_tests(warehouse, GOLD_TABLES)
+
+    def silver() -> DataFrame:
+        build_silver(warehouse, _ENRICHED)
+        return _run_tests(warehouse, SILVER_VIEWS)
+
+    warehouse.create_schemas()
+    build_silver(warehouse, _STAGING)
+    results = union_all(together(warehouse.spark, gold, silver))
     _report(warehouse, results)
     return results
 
@@ -109,7 +129,7 @@ def _run_tests(warehouse: Warehouse, models: Collection[str]) -> DataFrame:
 
 def _report(warehouse: Warehouse, results: DataFrame) -> list[str]:
     write_csv(results.coalesce(1), warehouse.reports, "model_tests")
-    failed = [f"{r.test} on {r.model}.{r.column_name}" for r in results.collect() if r.failures]
+    failed = [f"{r.test} on {r.model}.{r.column_name}" for r in results.collect() if r.status != "PASS"]
     if failed:
         log.warning("%d model tests failed: %s", len(failed), ", ".join(failed))
     return failed

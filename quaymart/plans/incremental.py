@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quaymart.functions import dates
 from quaymart.ingest import merge
-from quaymart.operators.reshape import union_all
+from quaymart.operators.reshape import union_all, where_computed
 from quaymart.operators.sizing import collect_at_most, materialize
 from quaymart.sources.catalog import BRONZE, GOLD, ORDERS_RAW, Warehouse
 from quaymart.sources.tables import local_table
@@ -99,7 +99,7 @@ def _months_in(rows: DataFrame) -> set[str | None]:
 def _rewrite_months(warehouse: Warehouse, bronze: DataFrame, months: set[str | None]) -> None:
     mart = MARTS[EXECUTIVE_MART]
     wanted = F.coalesce(F.col(MONTH), F.lit("")).isin(*(month or "" for month in months))
-    rows = materialize(mart.compute(star.items_from_bronze(bronze, mart.attributes).where(wanted)))
+    rows = materialize(mart.compute(where_computed(star.items_from_bronze(bronze, mart.attributes), wanted)))
     warehouse.replace_partitions(GOLD, EXECUTIVE_MART, rows)
     for month in months - _months_in(rows):
         warehouse.empty_partition(GOLD, EXECUTIVE_MART, month)

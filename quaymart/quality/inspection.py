@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -35,8 +36,7 @@ def _log_objects(warehouse: Warehouse) -> None:
 
 
 def _log_rows(title: str, rows: DataFrame, count: int) -> None:
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s\n%s", title, rows.limit(count).toPandas().to_string(index=False))
+    log.info("%s\n%s", title, rows.limit(count).toPandas().to_string(index=False))
 
 
 def describe_bronze(warehouse: Warehouse) -> DataFrame:
@@ -59,6 +59,23 @@ def describe_bronze(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def list_columns(warehouse: Warehouse) -> DataFrame:
+    """Every column of every table and view, with its type and how many of its rows are null."""
+
+    def describe(stored: tuple[str, str, str]) -> list[tuple]:
+        rows = warehouse.table(*stored[:2])
+        numbered = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
+        total, *filled = numbered.selectExpr("count(*)", *(f"count({name})" for name in numbered.columns)).first()
+        return [(*stored, at + 1, *column, total, total - filled[at]) for at, column in enumerate(rows.dtypes)]
+
+    return local_table(
+        warehouse.spark,
+        chain.from_iterable(for_each(warehouse.spark, describe, warehouse.objects())),
+        """layer string, object_name string, stored_as string, position int, column_name string,
+           data_type string, row_count bigint, null_count bigint""",
+    )
+
+
 def check_objects(warehouse: Warehouse, objects: Sequence[str] = ALL_OBJECTS) -> DataFrame:
     """Count each `layer.name`, and the fact rows without date keys; record what can't be read."""
 

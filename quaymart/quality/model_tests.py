@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from itertools import chain
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.operators.concurrency import for_each
 from quaymart.operators.reshape import union_all
 from quaymart.quality.load_rules import ACCEPTED_VALUES
+from quaymart.sources.catalog import MissingObjectError
 from quaymart.sources.tables import local_table
 from quaymart.warehouse.marts import FEATURE_MART, TARGET
 from quaymart.warehouse.models import FACT
 from quaymart.warehouse.star import DIMENSION_KEYS, FOREIGN_KEYS
 
+log = logging.getLogger(__name__)
+
 RESULT_SCHEMA = "model string, column_name string, test string, failures bigint, status string"
 
 
@@ -28,6 +35,11 @@ class ColumnTests(NamedTuple):
     accepted: tuple = ()
     dimension: str | None = None
 
+    @property
+    def kinds(self) -> list[str]:
+        optional = {"unique": self.unique, "accepted_values": self.accepted, "relationships": self.dimension}
+        return ["not_null", *filter(optional.get, optional)]
+
 
 def _closed_list(model: str, column: str) -> ColumnTests:
     return ColumnTests(model, column, accepted=ACCEPTED_VALUES[column])
@@ -62,62 +74,49 @@ def run_model_tests(
     """One row per test with its number of failures; `read` returns a model by its name.
 
     Each model is scanned once. All four kinds of test are answered from how often each value of a
-    tested column occurs, so a busy key reaches the dimension join as a single row.
+    tested column occurs, so a busy key meets its dimension as a single row. The tests of a model
+    that is missing, or lacks a column, get the status 'ERROR'.
     """
-    if not declared:
-        return local_table(spark, [], RESULT_SCHEMA)
-    names = sorted({name for tests in declared for name in (tests.model, tests.dimension) if name})
-    models = dict(zip(names, for_each(spark, read, names), strict=True))
-    counts = {row["check_no"]: row for row in _count_failures(models, declared).collect()}
-
-    results = []
-    for check_no, tests in enumerate(declared):
-        applies = {
-            "not_null": True,
-            "unique": tests.unique,
-            "accepted_values": tests.accepted,
-            "relationships": tests.dimension,
-        }
-        for test in filter(applies.get, applies):
-            failures = counts[check_no][test] if check_no in counts else 0
-            results.append((tests.model, tests.column, test, failures, "FAIL" if failures else "PASS"))
-    return local_table(spark, results, RESULT_SCHEMA)
-
-
-def _count_failures(models: dict[str, DataFrame], declared: Sequence[ColumnTests]) -> DataFrame:
-    cells: dict[str, list] = {name: [] for name in models}
-    for check_no, tests in enumerate(declared):
-        value = F.col(tests.column)
-        off_list = ~value.isin(*tests.accepted) if tests.accepted else F.lit(False)
-        if not (tests.unique or tests.accepted or tests.dimension):
-            value = F.when(value.isNotNull(), "any")
-        cells[tests.model].append(_cell(check_no, value, off_list, is_row=True))
+    by_model = defaultdict(list)
+    for tests in declared:
+        by_model[tests.model].append(tests)
+
+    def run(model: str) -> list[tuple]:
+        try:
+            counts = {row["column_no"]: row for row in _count_failures(read, by_model[model]).collect()}
+        except (MissingObjectError, AnalysisException) as error:
+            log.error("%s can't be tested: %s", model, error)
+            return [(model, tests.column, kind, None, "ERROR") for tests in by_model[model] for kind in tests.kinds]
+        results = []
+        for column_no, tests in enumerate(by_model[model]):
+            for kind in tests.kinds:
+                failures = counts[column_no][kind] if column_no in counts else 0
+                results.append((model, tests.column, kind, failures, "FAIL" if failures else "PASS"))
+        return results
+
+    return local_table(spark, chain.from_iterable(for_each(spark, run, by_model)), RESULT_SCHEMA)
+
+
+def _count_failures(read: Callable[[str], DataFrame], columns: Sequence[ColumnTests]) -> DataFrame:
+    cells, dimension_keys, off_list = [], [], F.lit(False)
+    for column_no, tests in enumerate(columns):
+        value = tests.column if len(tests.kinds) > 1 else f"nvl2({tests.column}, 'any', NULL)"
+        cells.append(f"string({value})")
+        if tests.accepted:
+            off_list |= (F.col("column_no") == column_no) & ~F.col("value").isin(*map(str, tests.accepted))
         if tests.dimension:
-            key = F.col(DIMENSION_KEYS[tests.dimension])
-            cells[tests.dimension].append(_cell(check_no, key, F.lit(False), is_row=False))
-
-    values = (
-        union_all(models[name].select(F.inline(F.array(*cells[name]))) for name in models)
-        .groupBy("check_no", "value")
-        .agg(
-            F.expr("count_if(is_row) AS n"),
-            F.expr("bool_or(off_list) AS off_list"),
-            F.expr("bool_and(is_row) AS orphan"),
-        )
+            key = f"string({DIMENSION_KEYS[tests.dimension]}) AS value"
+            dimension_keys.append(read(tests.dimension).selectExpr(f"{column_no} AS column_no", key, "false AS is_row"))
+
+    rows = read(columns[0].model).selectExpr(
+        f"posexplode(array({', '.join(cells)})) AS (column_no, value)", "true AS is_row"
+    )
+    values = union_all([rows, *dimension_keys]).groupBy("column_no", "value").agg(
+        F.expr("count_if(is_row) AS n"), F.expr("bool_and(is_row) AS orphan")
     )
-    return values.groupBy("check_no").agg(
+    return values.groupBy("column_no").agg(
         F.expr("sum(if(value IS NULL, n, 0))").alias("not_null"),
         F.expr("count_if(value IS NOT NULL AND n > 1)").alias("unique"),
-        F.expr("count_if(off_list)").alias("accepted_values"),
+        F.count_if(off_list).alias("accepted_values"),
         F.expr("sum(if(value IS NOT NULL AND orphan, n, 0))").alias("relationships"),
     )
-
-
-def _cell(check_no: int, value, off_list, is_row: bool):
-    """A tested value or, if not `is_row`, a dimension key that vouches for equal values."""
-    return F.struct(
-        F.lit(check_no).alias("check_no"),
-        value.cast("string").alias("value"),
-        off_list.alias("off_list"),
-        F.lit(is_row).alias("is_row"),
-    )

@@ -56,6 +56,14 @@ def profile_orders(orders: DataFrame, expected_rows: int) -> DataFrame:
     return orders.selectExpr(f"array({', '.join(metrics)}) AS metrics").selectExpr("inline(metrics)")
 
 
+def first_items(orders: DataFrame, count: int = 10) -> DataFrame:
+    """The rows with the lowest ids. Finding the last of those ids first lets the scan skip the others."""
+    ids = orders.select("order_item_id").dropna().orderBy("order_item_id").take(count)
+    if len(ids) == count:
+        orders = orders.where(F.col("order_item_id") <= ids[-1][0])
+    return orders.orderBy(F.asc_nulls_last("order_item_id")).limit(count)
+
+
 def profile_staging(warehouse: Warehouse, folder: str, expected_rows: int | None = None) -> DataFrame:
     """Profile the staging view and write the profile and the ten lowest items as CSV.
 
@@ -67,7 +75,7 @@ def profile_staging(warehouse: Warehouse, folder: str, expected_rows: int | None
     summary, _ = together(
         warehouse.spark,
         lambda: save_report(profile_orders(orders, expected_rows), folder, "stg_orders_profile"),
-        lambda: write_csv(orders.orderBy("order_item_id").limit(10), folder, "stg_orders_first_items"),
+        lambda: write_csv(first_items(orders), folder, "stg_orders_first_items"),
     )
     return summary
 

@@ -64,3 +64,13 @@ def profile_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequencies of the markets, shipping modes, delivery statuses and labels."""
     return profile.value_frequencies(stg_orders(spark, data_dir))
+
+
+def first_staged_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten staged rows with the lowest ids, a sample that is the same on every run."""
+    return profile.first_items(stg_orders(spark, data_dir))
+
+
+def warehouse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog of the built warehouse: every column with its type and its nulls."""
+    return inspection.list_columns(built_warehouse(spark, data_dir))

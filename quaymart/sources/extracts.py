@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from quaymart.functions.csv_fields import split_fields, typed
 from quaymart.functions.headers import distinct_names
 from quaymart.operators.joins import lookup
-from quaymart.operators.sizing import materialize
+from quaymart.operators.reshape import where_computed
+from quaymart.operators.sizing import materialize, on_all_cores
 from quaymart.session import ship_package
 from quaymart.sources.schemas import ORDER_COLUMNS, require_columns
 
@@ -24,9 +25,12 @@ LINE_COLUMNS = ("extract_id", "line_no", "raw_line")
 
 Naming = Callable[[Iterable[str]], list[str]]
 
-_LAYOUT = """
-    present array<string>, positions array<int>,
-    unread_numbers array<struct<position int, data_type string>>"""
+_COLUMNS_OF_TYPE = {
+    data_type: [name for name in ORDER_COLUMNS if ORDER_COLUMNS[name] == data_type]
+    for data_type in ("string", "bigint", "int", "double")
+}
+
+_LAYOUT = ", ".join(["present array<string>", *(f"{kind}_positions array<int>" for kind in _COLUMNS_OF_TYPE)])
 
 
 def read_source(spark: SparkSession, path: str) -> DataFrame:
@@ -54,18 +58,17 @@ def _fields(line: str) -> str:
 
 
 def _layout(header: list[str], naming: Naming, aliases: Mapping[str, str]) -> dict:
-    """Where a file keeps each bronze column, and which other fields must hold numbers."""
+    """For each type, where a file keeps the bronze columns, followed by other fields of that type.
+
+    The latter are fields that only the repair spelling recognises. They are checked but not loaded.
+    """
     names, repaired = ([aliases.get(n, n) for n in spell(header)] for spell in (naming, distinct_names))
-    read = {name: names.index(name) for name in ORDER_COLUMNS if name in names}
-    return {
-        "present": list(read),
-        "positions": [read.get(name, -1) for name in ORDER_COLUMNS],
-        "unread_numbers": [
-            {"position": position, "data_type": ORDER_COLUMNS[name]}
-            for position, name in enumerate(repaired)
-            if ORDER_COLUMNS.get(name, "string") != "string" and read.get(name) != position
-        ],
-    }
+    layout = {"present": [name for name in ORDER_COLUMNS if name in names]}
+    for kind, columns in _COLUMNS_OF_TYPE.items():
+        loaded = [names.index(name) if name in names else -1 for name in columns]
+        checked = [place for place, name in enumerate(repaired) if name in columns and place not in loaded]
+        layout[f"{kind}_positions"] = loaded + checked
+    return layout
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,7 @@ class Extracts:
     lines: DataFrame
 
     def rows(self) -> DataFrame:
-        return self.lines.where("readable").select("extract_id", *ORDER_COLUMNS)
+        return where_computed(self.lines, F.col("readable")).select("extract_id", *ORDER_COLUMNS)
 
 
 def parse_extracts(
@@ -109,27 +112,21 @@ def parse_extracts(
         .selectExpr("extract_id", "header_line", "header", "size(header) AS width", "layout.*")
     )
 
-    located = lookup(lines.drop("line_no"), files.drop("header", "present"), "extract_id", "raw_line")
-    texts = located.withColumn("fields", F.expr(_fields("raw_line"))).selectExpr(
-        "*",
-        *(f"nullif(get(fields, positions[{i}]), '') AS {name}_text" for i, name in enumerate(ORDER_COLUMNS)),
-    )
-    values = texts.selectExpr(
-        "*", *(f"{typed(f'{name}_text', kind)} AS {name}" for name, kind in ORDER_COLUMNS.items())
-    )
-    parsed = values.selectExpr("extract_id", "fields", *ORDER_COLUMNS, f"{_readable()} AS readable")
-    return Extracts(files.select("extract_id", "header", "present"), parsed)
+    located = lookup(on_all_cores(lines).drop("line_no"), files.drop("header", "present"), "extract_id", "raw_line")
+    return Extracts(files.select("extract_id", "header", "present"), _typed_lines(located))
 
 
-def _readable() -> str:
-    numeric = {name: kind for name, kind in ORDER_COLUMNS.items() if kind != "string"}
-    field = "get(fields, number.position)"
-    by_type = (
-        f"WHEN '{kind}' THEN {typed(field, kind)} IS NOT NULL" for kind in sorted(set(numeric.values()))
+def _typed_lines(lines: DataFrame) -> DataFrame:
+    """Fields are converted as one array per type; code for each of 52 columns is too long for the JIT."""
+    texts = lines.withColumn("fields", F.expr(_fields("raw_line"))).selectExpr(
+        "*", *(f"transform({k}_positions, at -> nullif(get(fields, at), '')) AS {k}_texts" for k in _COLUMNS_OF_TYPE)
+    )
+    values = texts.selectExpr(
+        "*", *(f"transform({k}_texts, text -> {typed('text', k)}) AS {k}_values" for k in _COLUMNS_OF_TYPE)
     )
-    conditions = [
+    readable = [
         "length(raw_line) > 0 AND raw_line != header_line AND size(fields) = width",
-        *(f"({name}_text IS NULL OR {name} IS NOT NULL)" for name in numeric),
-        f"forall(unread_numbers, number -> {field} = '' OR CASE number.data_type {' '.join(by_type)} END)",
+        *(f"size(array_compact({k}_values)) = size(array_compact({k}_texts))" for k in _COLUMNS_OF_TYPE),
     ]
-    return " AND ".join(conditions)
+    columns = (f"{kind}_values[{_COLUMNS_OF_TYPE[kind].index(name)}] AS {name}" for name, kind in ORDER_COLUMNS.items())
+    return values.selectExpr("extract_id", "fields", *columns, f"{' AND '.join(readable)} AS readable")

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from quaymart.sources.schemas import TABLE_SCHEMAS
 from quaymart.sources.storage import escape_glob
 
+# A backlog is taken in batches, which bounds what one busy key brings to a task and a restart repeats.
+BYTES_PER_BATCH = 4 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -26,10 +29,8 @@ def stream_files(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the Parquet files that arrive at `path`, with the declared schema of `table`."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**bound).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,6 +6,8 @@ given warehouse or else in a new one, and returned from there.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.operators.concurrency import for_each
@@ -15,9 +17,9 @@ from quaymart.warehouse import marts, silver, star
 from quaymart.warehouse.models import FACT
 
 
-def compute_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def compute_mart(spark: SparkSession, data_dir: str, name: str, only: Sequence[str] | None = None) -> DataFrame:
     """A mart as a lazy DataFrame, so that its reader's filters and columns reach the scan."""
-    return marts.MARTS[name].from_bronze(read_table(spark, data_dir, ORDERS_RAW))
+    return marts.MARTS[name].from_bronze(read_table(spark, data_dir, ORDERS_RAW), only)
 
 
 def _store(name: str, rows: DataFrame, into: Warehouse | None) -> DataFrame:

@@ -11,7 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from quaymart.functions import dates
-from quaymart.operators.joins import lookup_sql
+from quaymart.operators.concurrency import for_each
+from quaymart.operators.joins import lookup, lookup_sql
+from quaymart.operators.sizing import measured
 
 # Name, e-mail and street are left out on purpose: no personal data gets past bronze.
 CUSTOMER_ATTRIBUTES = {
@@ -124,13 +126,13 @@ def stg_products(raw: DataFrame) -> DataFrame:
 
 
 def int_order_enriched(raw: DataFrame) -> DataFrame:
-    """Every staged item with the settled attributes of its buyer and its product."""
-    return raw.sparkSession.sql(
-        INT_ORDER_ENRICHED,
-        stg_orders=stg_orders(raw),
-        stg_customers=stg_customers(raw),
-        stg_products=stg_products(raw),
-    )
+    """Every staged item with the settled attributes of its buyer and its product.
+
+    The stored view has to suit any size. Here the sizes are known, so small sides are broadcast.
+    """
+    buyers = stg_customers(raw).selectExpr("customer_id AS order_customer_id", "*")
+    buyers, products = for_each(raw.sparkSession, measured, [buyers, stg_products(raw)])
+    return lookup(lookup(stg_orders(raw), buyers, "order_customer_id"), products, "product_card_id")
 
 
 def int_delivery_metrics(items: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from quaymart.functions import dates
 from quaymart.functions.text import blank_to_null
 from quaymart.operators.joins import lookup
 from quaymart.operators.ordering import numbered
+from quaymart.operators.sizing import on_all_cores
 from quaymart.warehouse import silver
 
 LOCATION = ("market", "order_region", "order_country", "order_city", "order_state", "order_zipcode")
@@ -123,7 +124,7 @@ def fct_order_items(
     orders: DataFrame, customers: DataFrame, locations: DataFrame, shipping: DataFrame
 ) -> DataFrame:
     """One row per staged item. Date and product keys are computed; three keys are looked up."""
-    items = _with_buyer(item_measures(orders), customers, ["customer_key"])
+    items = _with_buyer(item_measures(on_all_cores(orders)), customers, ["customer_key"])
     return lookup(lookup(items, locations, LOCATION), shipping, SHIPPING).select(*FACT_COLUMNS)
 
 

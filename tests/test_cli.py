@@ -38,6 +38,8 @@ def test_warehouse_jobs(run, tmp_path, capsys):
 
 def test_model_and_stream_jobs(spark, run, small_dir, tmp_path):
     assert run(f"build --warehouse ~/wh --bronze {small_dir}/orders_raw.parquet") == 0
+    assert run(f"selections {small_dir}/dashboard_filters.parquet --warehouse ~/wh --output ~/out") == 0
+    assert run(f"evaluate {small_dir}/risk_scores.parquet --output ~/evaluation") == 0
     assert run("export-dataset --warehouse ~/wh --output ~/out") == 0
     assert run("experiment ~/out/mart_ml_delivery_risk_features --experiment baseline --output ~/baseline") == 0
     assert run("train ~/wh --output ~/trained") == 0

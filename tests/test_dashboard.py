@@ -5,7 +5,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from quaymart.dashboard import executive, queries, replies
+from quaymart.dashboard import executive, queries, replies, selections
 from quaymart.dashboard.filters import Selection, filter_options
 from quaymart.dashboard.refresh import refresh_panels
 from quaymart.dashboard.replies import MARKER
@@ -85,3 +85,17 @@ def test_replies_are_split_as_by_hand(spark, medium_dir):
     expected = [(number, *split_by_hand(text)) for number, text in enumerate(texts) if number != 7]
     assert tuples(found.where("reply_id != 7")) == expected
     assert found.where("reply_id = 7").first().followups == [texts[7].removeprefix(f"{MARKER} ")]
+
+
+def test_badges(spark):
+    kpis = local_table(
+        spark,
+        [(1, 2.5e6, 12345, 0.12, 0.56, 0.57, 0.6), (2, 0.0, 0, 0.0, 0.0, 0.0, 0.0), (3, 9.0, 1, 0.0, 0.55, None, 1.0)],
+        """filter_id int, total_sales double, total_orders bigint, profit_margin double,
+           late_delivery_rate double, avg_shipping_variance double, ml_risk_rate double""",
+    )
+    assert tuples(selections.kpi_badges(kpis)) == [
+        (1, "$2.50M", "12,345", "12.0%", "56.0%", "Cao", "+0.6d", "40.0%"),
+        (2, "$0", "0", "0.0%", "0.0%", "Tốt", "0.0d", "100.0%"),
+        (3, "$9", "1", "0.0%", "55.0%", "TB", "N/A", "0.0%"),
+    ]

@@ -88,7 +88,7 @@ def test_quantiles_at_any_fraction(spark, values, either_size):
 
 
 def test_column_medians(spark, either_size):
-    many = np.random.default_rng(1).normal(size=30_000).tolist()
+    many = np.random.default_rng(1).normal(size=80_000).tolist()
     rows = [(value, [1, 10][place] if place < 2 else None, None) for place, value in enumerate(many)]
     frame = local_table(spark, rows, "many double, two int, none double")
     assert quantiles.column_medians(frame, frame.columns) == pytest.approx({"many": np.median(many), "two": 5.5})

@@ -51,8 +51,10 @@ def test_each_kind_of_model_test_counts_in_its_own_way(spark):
         ColumnTests("items", "id", unique=True),
         ColumnTests("items", "kind", accepted=("a", "b")),
         ColumnTests("items", "customer_key", dimension="dim_customer"),
+        ColumnTests("dim_customer", "absent"),
     ]
     assert tuples(model_tests.run_model_tests(spark, models.get, declared), "column_name", "test", "failures") == [
+        ("absent", "not_null", None),
         ("customer_key", "not_null", 1),
         ("customer_key", "relationships", 4),
         ("id", "not_null", 2),
@@ -97,3 +99,13 @@ def test_unreadable_object_does_not_stop_the_others(spark, warehouse):
 def test_profile_needs_the_staging_view(warehouse, tmp_path):
     with pytest.raises(MissingObjectError, match="silver.stg_orders"):
         profile.profile_staging(warehouse, str(tmp_path))
+
+
+def test_columns_of_tables_and_views_are_listed(spark, warehouse):
+    warehouse.replace_table(BRONZE, "raw", local_table(spark, [(1, None), (2, "")], "`Item.Id` int, note string"))
+    warehouse.replace_view(GOLD, "notes", "SELECT nullif(note, '') AS note FROM {raw}", {"raw": BRONZE})
+    assert tuples(inspection.list_columns(warehouse)) == [
+        ("bronze", "raw", "table", 1, "Item.Id", "int", 2, 0),
+        ("bronze", "raw", "table", 2, "note", "string", 2, 1),
+        ("gold", "notes", "view", 1, "note", "string", 2, 2),
+    ]

@@ -87,6 +87,10 @@ QUERY_OF_STATEMENT = {
     "new_order_scores": ml.score_new_orders,
     "scenario_scores": ml.score_scenarios,
     "linear_shapley_values": ml.linear_shapley_values,
+    "summary_bias": dashboard.summary_bias,
+    "first_staged_items": quality.first_staged_items,
+    "practical_candidates": ml.practical_candidates,
+    "final_confusion_matrix": ml.final_confusion_matrix,
     "delivery_destinations": streaming.validated_load,
     "market_month_kpis": streaming.market_month_kpis,
     "late_risk_alerts": streaming.late_risk_alerts,
