@@ -39,27 +39,27 @@ def ingest(
 ) -> Ingestion:
     """Replace the bronze table with those files of `source` that pass every load rule.
 
-    Each file is judged on its own, gets a JSON report and is loaded whole or not at all. The lines
+    Each file is checked on its own, gets a JSON report and is loaded whole or not at all. The lines
     are parsed once; the rules then read only their few columns. `mirror` receives a copy.
     """
     lines = extracts.read_source(warehouse.spark, source)
     parsed = extracts.parse_extracts(lines, simple_names, aliases)
     parsed = extracts.Extracts(parsed.files, materialize(parsed.lines.drop("fields")))
-    verdicts = materialize(_judge(parsed, bounds))
+    verdicts = materialize(_verdicts(parsed, bounds))
     report_path = load_rules.write_reports(verdicts, warehouse.reports, ["extract_id"])
 
     if verdicts.where("status = 'PASS'").isEmpty():
         log.error("No extract passed, so the bronze table stays as it is. See %s", report_path)
         return Ingestion(False, _summary(verdicts, parsed.rows().limit(0)), report_path)
 
-    judged = lookup(parsed.rows(), verdicts.select("extract_id", "status"), "extract_id")
-    passing = judged.where("status = 'PASS'").select(*ORDER_COLUMNS, "extract_id")
+    with_status = lookup(parsed.rows(), verdicts.select("extract_id", "status"), "extract_id")
+    passing = with_status.where("status = 'PASS'").select(*ORDER_COLUMNS, "extract_id")
     bronze = warehouse.replace_table(BRONZE, ORDERS_RAW, passing)
     mirrored_rows = _mirror(bronze, mirror) if mirror else None
     return Ingestion(True, _summary(verdicts, bronze), report_path, mirrored_rows)
 
 
-def _judge(parsed: extracts.Extracts, bounds: load_rules.RowBounds) -> DataFrame:
+def _verdicts(parsed: extracts.Extracts, bounds: load_rules.RowBounds) -> DataFrame:
     line_counts = parsed.lines.groupBy("extract_id").agg(
         F.expr("count(*) - 1 AS data_lines"), F.expr("count_if(NOT readable) - 1 AS malformed_lines")
     )

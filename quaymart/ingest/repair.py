@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quaymart.functions.headers import distinct_names
 from quaymart.operators.concurrency import for_each
@@ -45,9 +46,8 @@ def normalize_columns(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
 def _normalize(warehouse: Warehouse, table: str, rows: DataFrame) -> list[tuple]:
     old_names = [field.metadata.get(HEADER_KEY, field.name) for field in rows.schema]
     new_names = distinct_names(old_names)
-    renamed = rows.toDF(*new_names)
-    if old_names != rows.columns:
-        renamed = renamed.select(*(renamed[i].alias(n, metadata={}) for i, n in enumerate(new_names)))
+    numbered = rows.toDF(*(f"c{index}" for index in range(len(new_names))))
+    renamed = numbered.select(*(F.col(f"c{i}").alias(name, metadata={}) for i, name in enumerate(new_names)))
 
     copy = warehouse.stage(BRONZE, table, renamed)
     expected, copied = rows.count(), copy.rows.count()

@@ -1,4 +1,4 @@
-"""Judging candidate models by their scores.
+"""Measuring candidate models by their scores.
 
 `scores` has one row per `candidate_id` and `order_item_id`, with its `dataset`, its label
 `actual_late` of 0 or 1 and its `score`. `usable_scores` makes that of a prediction log.

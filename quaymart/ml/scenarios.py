@@ -25,7 +25,8 @@ _CHOSEN = ("shipping_mode", "order_status")
 
 def typical_order(mart: DataFrame) -> DataFrame:
     """One row: each category's most frequent value and each number's exact median."""
-    counts = stack_columns(mart, CATEGORICAL_INPUTS, "feature", "category").dropna().groupBy("feature", "category").count()
+    categories = stack_columns(mart, CATEGORICAL_INPUTS, "feature", "category").dropna()
+    counts = categories.groupBy("feature", "category").count()
     commonest = counts.groupBy("feature").agg(F.expr("min_by(category, struct(-count, category))"))
     modes, medians = together(mart.sparkSession, commonest.collect, lambda: column_medians(mart, NUMERIC_INPUTS))
     typical = dict(modes) | {n: round(m) if n in WHOLE_NUMBER_INPUTS else m for n, m in medians.items()}

@@ -75,7 +75,7 @@ def failed_columns() -> Column:
 
 
 def check_loads(rows: DataFrame, loads: DataFrame, by: Sequence[str], bounds: RowBounds) -> DataFrame:
-    """Judge many loads at once: one row each, with `results`, the outcome of every rule.
+    """Check many loads at once: one row each, with `results`, the outcome of every rule.
 
     `loads` has a row per load, even an empty one, whose array `present` names the columns it came
     with. Every rule on another column fails. All row rules share one scan; uniqueness takes a

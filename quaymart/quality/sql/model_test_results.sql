@@ -45,17 +45,17 @@ WITH tested AS (
         list(target_late_delivery_risk), [0, 1] FROM mart_ml_delivery_risk_features
 ), counts AS (
     SELECT *, count(*) AS n FROM (SELECT model, column_name, test, unnest(found) AS value FROM tested) GROUP BY ALL
-), judged AS (
+), matched AS (
     SELECT * FROM counts
     LEFT JOIN (SELECT model, column_name, unnest(allowed) AS value, true AS is_allowed FROM tested)
     USING (model, column_name, value)
 ), failed AS (
     SELECT model, column_name, 'not_null' AS test, sum(if(value IS NULL, n, 0))::BIGINT AS failures
-    FROM judged GROUP BY 1, 2
+    FROM matched GROUP BY 1, 2
     UNION ALL
     SELECT model, column_name, test, sum(CASE WHEN value IS NULL OR is_allowed THEN 0
                                               WHEN test = 'unique' THEN (n > 1)::INT
                                               WHEN test = 'accepted_values' THEN 1 ELSE n END)::BIGINT
-    FROM judged WHERE test IS NOT NULL GROUP BY 1, 2, 3
+    FROM matched WHERE test IS NOT NULL GROUP BY 1, 2, 3
 )
 SELECT *, if(failures = 0, 'PASS', 'FAIL') AS status FROM failed

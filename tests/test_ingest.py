@@ -138,7 +138,10 @@ def test_merge_gives_one_table_for_any_order_of_batches(spark, either_size):
         for batch in [*sequence, sequence[0]]:
             table = spark.createDataFrame(merge.merge_updates(table, batch).toArrow())
         assert tuples(table, "order_item_id", "update_id", "action", "market") == [
-            (1, None, "kept", "Europe"), (2, 11, "updated", None), (3, 16, "updated", "Europe"), (4, 15, "inserted", "b"),
+            (1, None, "kept", "Europe"),
+            (2, 11, "updated", None),
+            (3, 16, "updated", "Europe"),
+            (4, 15, "inserted", "b"),
         ]
 
 

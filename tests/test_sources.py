@@ -73,7 +73,7 @@ def test_location_with_unusual_characters(spark, tmp_path):
 
 
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
-    texts = ["a,b", 'say "x"', "\ttab\t", " pad ", "two\r\nlines", "back\\", "#hash", "e\N{COMBINING ACUTE ACCENT}", None]
+    texts = ["a,b", 'say "x"', "\ttab\t", " pad ", "two\r\nlines", "\\", "#", "e\N{COMBINING ACUTE ACCENT}", None]
     rows = [(text, place, 0.1 + place * 1e-17 + 1e22 * (place % 2)) for place, text in enumerate(texts)]
     table = local_table(spark, [*rows, ("", 99, None)], "text string, n int, x double").repartition(3)
     path = write_csv(table, str(tmp_path), "values")
