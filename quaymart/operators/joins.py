@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.operators.sizing import is_small, measured
@@ -13,6 +13,16 @@ from quaymart.operators.sizing import is_small, measured
 BUSY_KEYS = 10_000
 
 
+def per_key(rows: DataFrame, key: str, /, **aggregates: Column) -> DataFrame:
+    """One row of aggregates per key, fit to be joined back to rows in which one key is very frequent.
+
+    Spark splits a join's oversized partitions only if both sides come straight from a shuffle, and
+    an aggregate on the join key needs none. Taking the key from the group's rows makes it need one.
+    """
+    columns = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return rows.groupBy(F.col(key).alias("_group")).agg(F.first(key).alias(key), *columns).drop("_group")
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], spread_by: str = "order_item_id"
 ) -> DataFrame:

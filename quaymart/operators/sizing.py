@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from quaymart.sources import storage
 
+Store = Callable[[DataFrame], DataFrame]
+
 _ROW_GROUP_BYTES = 128 * 2**20
 _BYTES_WORTH_A_TASK = 128 * 2**10
 
@@ -46,10 +51,20 @@ def materialize(frame: DataFrame, read_as: StructType | None = None) -> DataFram
 
     The copy outlives lost executors, can be read column by column, and has a known size.
     """
-    spark = frame.sparkSession
-    path = f"{storage.temporary_folder(spark, 'step')}/rows"
+    return _through_parquet(frame, storage.temporary_folder(frame.sparkSession, "step"), read_as)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Store]:
+    """A function like `materialize` whose copies last only as long as the block."""
+    with storage.scratch_folder(spark, "steps") as folder:
+        yield lambda frame: _through_parquet(frame, folder)
+
+
+def _through_parquet(frame: DataFrame, folder: str, read_as: StructType | None = None) -> DataFrame:
+    path = f"{folder}/{storage.unique_name()}"
     frame.write.parquet(path)
-    return spark.read.schema(read_as or frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(read_as or frame.schema).parquet(path)
 
 
 def measured(frame: DataFrame) -> DataFrame:

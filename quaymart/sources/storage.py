@@ -6,6 +6,8 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -49,6 +51,18 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared folder that is removed when the block ends."""
+    path = temporary_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        file_system, hadoop_path = _resolve(spark, path)
+        file_system.delete(hadoop_path, True)
+        file_system.cancelDeleteOnExit(hadoop_path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system."""
     file_system, hadoop_path = _resolve(spark, path)

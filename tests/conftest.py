@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from quaymart.session import get_session
+from quaymart.session import get_session, session_setting
 from quaymart.sources.catalog import Warehouse
-from tests.samples import session_setting, write_untidy_copy
+from tests.samples import write_untidy_copy
 
 
 @pytest.fixture(scope="session")

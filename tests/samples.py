@@ -96,16 +96,6 @@ def by_sql(data_dir: str, name: str, bronze: str = "orders_raw") -> pa.Table:
         return connection.sql(statement(name, bronze)).to_arrow_table()
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str):
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 class Stop(Exception):
     """Stands for a job that is killed."""
 

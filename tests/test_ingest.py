@@ -8,12 +8,13 @@ import pytest
 from quaymart.functions.headers import PARENTHESISED_NAMES
 from quaymart.ingest import load, merge, queries, repair
 from quaymart.quality.load_rules import RowBounds
+from quaymart.session import session_setting
 from quaymart.sources.catalog import BRONZE, ORDERS_RAW, MissingObjectError, Warehouse
 from quaymart.sources.schemas import ORDER_COLUMNS
 from quaymart.sources.tables import local_table, table_path
 from tests import extract_files
 from tests.comparison import tuples
-from tests.samples import Stop, extract, order, orders, session_setting, stopping, updates
+from tests.samples import Stop, extract, order, orders, stopping, updates
 
 
 def deliver(folder: Path, **files: bytes) -> str:

@@ -7,10 +7,11 @@ from quaymart.ingest import queries as ingest
 from quaymart.ml import queries as ml
 from quaymart.plans import queries as plans
 from quaymart.quality import queries as quality
+from quaymart.session import session_setting
 from quaymart.streaming import queries as streaming
 from quaymart.warehouse import queries as warehouse
 from tests.comparison import assert_same_rows
-from tests.samples import by_sql, session_setting
+from tests.samples import by_sql
 
 QUERY_OF_STATEMENT = {
     "merge_outcome": ingest.upsert_order_updates,

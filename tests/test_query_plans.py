@@ -10,11 +10,11 @@ from quaymart.dashboard.filters import Selection
 from quaymart.ml import queries as ml
 from quaymart.plans import build
 from quaymart.plans.queries import loaded_warehouse
+from quaymart.session import session_setting
 from quaymart.warehouse import queries as warehouse
 from quaymart.warehouse import star
 from quaymart.warehouse.marts import DELIVERY_MART
 from quaymart.warehouse.models import read_model
-from tests.samples import session_setting
 
 
 def plan(frame) -> str:
