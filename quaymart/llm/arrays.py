@@ -90,11 +90,14 @@ def numbers(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [rows[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def ranges_by_bytes(sizes: np.ndarray) -> Iterator[slice]:
+    """Ranges of whole rows of these sizes, with about `CHUNK_BYTES` each."""
+    cuts = np.flatnonzero(run_starts(bounds_of(sizes + 1)[:-1] // CHUNK_BYTES)).tolist()
+    return (slice(begin, end) for begin, end in pairwise([*cuts, len(sizes)]))
+
+
 def chunk_ranges(texts: pa.Array) -> Iterator[slice]:
-    """Ranges of whole texts with about `CHUNK_BYTES` each."""
-    offsets = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)[:-1]
-    cuts = np.flatnonzero(run_starts(offsets // CHUNK_BYTES)).tolist()
-    return (slice(begin, end) for begin, end in pairwise([*cuts, len(texts)]))
+    return ranges_by_bytes(pc.binary_length(texts).fill_null(0).to_numpy())
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
