@@ -2,13 +2,100 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quaymart.llm import jaccard_join
-from quaymart.sources.tables import read_table
+from quaymart.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    license_scan,
+    mixing,
+    nearest_neighbours,
+    substring_dedup,
+    token_counts,
+    url_filter,
+    vector_index,
+)
+from quaymart.llm.license_templates import BASE_PHRASES, TEMPLATES
+from quaymart.sources.tables import local_table, read_table
+
+CONTEXT_LIMITS = tuple(2**power for power in range(7, 18))
+SOURCE_WEIGHTS = mixing.repeating_weights(5, 2, 1)
+URL_RULES = (
+    ("org", "/", url_filter.ALLOW),
+    ("example.org", "/es/", url_filter.BLOCK),
+    ("example.org", "/en/1", url_filter.BLOCK),
+    ("com", "/fr/", url_filter.ALLOW),
+    ("com", "/de/", url_filter.BLOCK),
+)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or with other numbers, names or units."""
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(documents, benchmark)
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of 85% Jaccard similarity on four-word shingles."""
     similarity = jaccard_join.Similarity(shingle_words=4, threshold=0.85)
     return jaccard_join.similarity_groups(read_table(spark, data_dir, "documents"), similarity)
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels, the places of the three base phrases, and its best span's similarity."""
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
+
+    scanned = license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda span: span["template"].isin(*map(TEMPLATES.index, BASE_PHRASES)))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max("spans.similarity"), F.lit(0.0)).alias("score"),
+    )
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact histogram of token lengths, with the quantile and the truncated total at each length."""
+    documents = read_table(spark, data_dir, "documents")
+    histogram = token_counts.length_histogram(documents, token_counts.default_vocabulary())
+    return token_counts.length_profile(histogram, CONTEXT_LIMITS)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier document has, too."""
+    return substring_dedup.cut_repeats(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products, among all other vectors, of every vector whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index = vector_index.build_index(embeddings)
+    return nearest_neighbours.search(index, embeddings.where(F.col("vec_id") % 20 == 0), count=20)
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of the documents is held out from training."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    predicted = language_id.identify(documents, language_id.train(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed: by the longest fitting rule, or else by how thin its template's pages are."""
+    rules = local_table(spark, URL_RULES, url_filter.RULES)
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), url_filter.is_thin(F.col("html")), rules)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document a mix takes that has the corpus's size and weighs sources 5, 2, 1 in turn."""
+    return mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
