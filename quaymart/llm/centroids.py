@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from quaymart.llm.arrays import bounds_of, enumerate_pieces
+
 _ROWS_AT_ONCE = 512
 _VALUES_AT_ONCE = 2**20
 _SPLIT_ITERATIONS = 10
@@ -47,15 +49,22 @@ def nearest(points: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.n
 
 @dataclass(frozen=True)
 class CentroidGraph:
-    """Every centroid is linked to its nearest ones, and to the next in a ring that keeps the graph connected."""
+    """Every centroid is linked, both ways, to its nearest ones and to the next in a ring that connects all.
+
+    The neighbours of centroid `i` are `links[bounds[i]:bounds[i + 1]]`.
+    """
 
     centroids: np.ndarray
     links: np.ndarray
+    bounds: np.ndarray
 
     @classmethod
     def of(cls, centroids: np.ndarray, degree: int) -> CentroidGraph:
-        ring = np.roll(np.arange(len(centroids)), -1)
-        return cls(centroids, np.column_stack((nearest(centroids, centroids, degree + 1)[0][:, 1:], ring)))
+        own = np.arange(len(centroids))
+        near = np.column_stack((nearest(centroids, centroids, degree + 1)[0], np.roll(own, -1)))
+        edges = np.column_stack((own.repeat(near.shape[1]), near.ravel()))
+        origins, links = np.unique(np.vstack((edges, edges[:, ::-1])), axis=0).T
+        return cls(centroids, links, bounds_of(np.bincount(origins)))
 
     def select(self, points: np.ndarray, ratio: float, beam: int, at_least: int) -> np.ndarray:
         """Per point and centroid, whether its squared distance is within `ratio` of the nearest one's.
@@ -83,4 +92,5 @@ class CentroidGraph:
             distance[point, centroid] = own_lengths[point] - 2 * products + lengths[centroid]
             point, centroid = np.nonzero(within(beam) & ~followed)
             followed[point, centroid] = True
-            reached[point[:, None], self.links[centroid]] = True
+            step, link = enumerate_pieces(np.diff(self.bounds)[centroid])
+            reached[point[step], self.links[self.bounds[centroid][step] + link]] = True
