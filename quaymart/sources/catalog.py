@@ -5,21 +5,27 @@ from __future__ import annotations
 import hashlib
 import re
 import threading
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.catalog import Table
 from pyspark.sql.types import StructType
 
 from quaymart.sources import storage
-from quaymart.sources.tables import local_table
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 ORDERS_RAW = "orders_raw"
 
 _DEFINITION = "_definition.json"
 _COMMITTED = "_COMMITTED"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# The folder of each partition, by the text of its value.
+Partitions = dict[str | None, str]
 
 
 class MissingObjectError(LookupError):
@@ -42,8 +48,9 @@ class Warehouse:
     Replacing an object writes a new version to `<location>/<layer>/<name>/<version>` and then
     marks it as committed. A stop at any point thus leaves the old or the new contents, and a job
     may read the table that it replaces. The catalog follows the newest committed version, which
-    also lets a session without a metastore use what an earlier one built. Old versions are never
-    removed here; `superseded_folders` lists them. One job writes to an object at a time.
+    also lets a session without a metastore use what an earlier one built. A version may keep
+    partitions of earlier ones where they lie. `superseded_folders` lists what is no longer needed.
+    One job writes to an object at a time.
 
     The schemas are called `<prefix>bronze` and so on. The default prefix is derived from the
     location, so that several warehouses can share a session.
@@ -57,6 +64,7 @@ class Warehouse:
         self._registered: dict[tuple[str, str], str] = {}
         self._definitions: dict[str, dict] = {}
         self._schemas: set[str] = set()
+        self._written: dict[tuple[str, str], list[str]] = defaultdict(list)
         self._catalog_lock = threading.RLock()
 
     @classmethod
@@ -91,6 +99,18 @@ class Warehouse:
         versions = self._committed(layer, name)
         return self._definition(versions[-1]).get("partition_by") if versions else None
 
+    def partitions(self, layer: str, name: str) -> Partitions:
+        """The current partitions. One that a new version rewrites gets a new folder."""
+        folder = self._current(layer, name)
+        found = {unquote(path.rpartition("=")[2]): path for path in storage.find(self.spark, folder, "*=*")}
+        own = {None if value == _NULL_PARTITION else value: path for value, path in found.items()}
+        return dict(self._definition(folder).get("kept", ())) | own
+
+    def note(self, layer: str, name: str) -> Any:
+        """What was noted with the current version; None if nothing was, or if there is no such table."""
+        versions = self._committed(layer, name)
+        return self._definition(versions[-1]).get("note") if versions else None
+
     def objects(self) -> list[tuple[str, str, str]]:
         """(layer, name, 'table' or 'view') of everything in the warehouse."""
         listing = []
@@ -101,26 +121,48 @@ class Warehouse:
         return listing
 
     def superseded_folders(self) -> list[str]:
-        """Versions older than the current one, which a retention policy may remove."""
+        """Old versions, or their replaced partitions if others are still in use, for a retention policy to remove."""
         superseded = []
         for layer, name, _ in self.objects():
-            current = self._committed(layer, name)[-1]
-            versions = storage.find(self.spark, self.location, f"{layer}/{name}/v*")
-            superseded += [folder for folder in versions if folder < current]
+            current, in_use = self._current(layer, name), set(self.partitions(layer, name).values())
+            for folder in storage.find(self.spark, self.location, f"{layer}/{name}/v*"):
+                if folder < current:
+                    parts = set(storage.find(self.spark, folder, "*=*"))
+                    superseded += sorted(parts - in_use) if parts & in_use else [folder]
         return superseded
 
+    def retain(self, layer: str, name: str, versions: int) -> None:
+        """Of the unpartitioned versions that this very object has committed, remove all but the latest ones."""
+        written = self._written[layer, name]
+        while len(written) > max(versions, 1):
+            folder = written.pop(0)
+            storage.remove_own_folder(self.spark, folder)
+            del self._definitions[folder]
+
     def stage(
-        self, layer: str, name: str, rows: DataFrame, partition_by: str | None = None
+        self,
+        layer: str,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        keeping: Partitions | None = None,
+        note: Any = None,
     ) -> StagedTable:
-        """Write the next version of a table, to be checked and then committed."""
+        """Write the next version of a table, to be checked and then committed.
+
+        Beside `rows` it has the partitions in `keeping`, which aren't copied. `note` is any JSON value.
+        """
         folder = self._next_version(layer, name)
         schema = rows.schema.toNullable()
         rows.write.parquet(folder, partitionBy=partition_by)
-        self._define(folder, schema=schema.jsonValue(), partition_by=partition_by)
+        kept = list((keeping or {}).items())
+        self._define(folder, schema=schema.jsonValue(), partition_by=partition_by, kept=kept, note=note)
         return StagedTable(layer, name, folder, self.spark.read.schema(schema).parquet(folder))
 
     def commit(self, staged: StagedTable) -> DataFrame:
         self._commit(staged.layer, staged.name, staged.folder)
+        if not self._definition(staged.folder)["partition_by"]:
+            self._written[staged.layer, staged.name].append(staged.folder)
         return self._rows(staged.layer, staged.name, staged.folder)
 
     def replace_table(
@@ -142,25 +184,17 @@ class Warehouse:
         self._register(layer, name, folder)
         self._commit(layer, name, folder)
 
-    def replace_partitions(self, layer: str, name: str, rows: DataFrame) -> None:
-        """Replace, in place, those partitions of a partitioned table that occur in `rows`."""
-        sql_name, _ = self._partitioned(layer, name)
-        rows.select(*self.spark.table(sql_name).columns).write.insertInto(sql_name, overwrite=True)
-        self.spark.catalog.refreshTable(sql_name)
-
-    def empty_partition(self, layer: str, name: str, value: str | None) -> None:
-        """Replace one partition with no rows."""
-        sql_name, column = self._partitioned(layer, name)
-        nothing = local_table(self.spark, [], self.spark.table(sql_name).drop(column).schema)
-        partition = f"{column} = {'NULL' if value is None else _literal(value)}"
-        self.spark.sql(f"INSERT OVERWRITE {sql_name} PARTITION ({partition}) TABLE {{rows}}", rows=nothing)
-
-    def _partitioned(self, layer: str, name: str) -> tuple[str, str]:
-        self._register(layer, name, self._current(layer, name))
-        column = self.partition_column(layer, name)
-        if column is None:
+    def write_partition(self, layer: str, name: str, number: int, rows: DataFrame) -> None:
+        """Add or replace one numbered partition in place, without looking at the others."""
+        folder, sql_name = self._current(layer, name), self.sql_name(layer, name)
+        definition = self._definition(folder)
+        if not (column := definition.get("partition_by")):
             raise ValueError(f"{layer}.{name} has no partitions")
-        return self.sql_name(layer, name), column
+        self._register(layer, name, folder)
+        columns = [field for field in StructType.fromJson(definition["schema"]).names if field != column]
+        rows.select(*columns).write.parquet(f"{folder}/{column}={number:d}", mode="overwrite")
+        self.spark.sql(f"ALTER TABLE {sql_name} ADD IF NOT EXISTS PARTITION ({column} = {number:d})")
+        self.spark.catalog.refreshTable(sql_name)
 
     def _committed(self, layer: str, name: str) -> list[str]:
         markers = storage.find(self.spark, self.location, f"{layer}/{name}/v*/{_COMMITTED}")
@@ -194,7 +228,7 @@ class Warehouse:
         self._register(layer, name, folder)
         rows, definition = self.spark.table(self.sql_name(layer, name)), self._definition(folder)
         if definition.get("partition_by"):
-            return rows.select(*StructType.fromJson(definition["schema"]).names)
+            return rows.to(StructType.fromJson(definition["schema"]))
         return rows
 
     def _register(self, layer: str, name: str, folder: str) -> None:
@@ -202,42 +236,54 @@ class Warehouse:
         definition = self._definition(folder)
         for source, source_layer in definition.get("reads", {}).items():
             self._register(source_layer, source, self._current(source_layer, source))
-        catalog, sql_name = self.spark.catalog, self.sql_name(layer, name)
         with self._catalog_lock:
-            if self._registered.get((layer, name)) == folder:
+            if self._registered.get((layer, name)) != folder:
+                self.create_schemas([layer])
+                self._point_at(self.sql_name(layer, name), folder, definition)
+                self._registered[layer, name] = folder
+
+    def _point_at(self, sql_name: str, folder: str, definition: dict) -> None:
+        """A table whose columns stay the same is moved in place, so that readers always find it."""
+        catalog = self.spark.catalog
+        if catalog.tableExists(sql_name):
+            entry = catalog.getTable(sql_name)
+            if entry.description == folder:
                 return
-            self.create_schemas([layer])
-            entry = catalog.getTable(sql_name) if catalog.tableExists(sql_name) else None
-            if entry is None or entry.description != folder:
-                if entry:
-                    self._forget(sql_name, entry)
-                create = self._create_view if "sql" in definition else self._create_table
-                create(sql_name, folder, **definition)
-            self._registered[layer, name] = folder
-
-    def _forget(self, sql_name: str, entry: Table) -> None:
-        """Drop a catalog entry that a warehouse made. Its tables are external, so no file goes with it."""
-        if entry.tableType == "MANAGED" or not re.search(r"/v\d{9}$", entry.description or ""):
-            raise RuntimeError(f"{sql_name} is not an object of this warehouse; use another prefix")
-        self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {sql_name}")
-
-    def _create_view(self, sql_name: str, folder: str, sql: str, reads: dict[str, str]) -> None:
-        query = sql.format(**{name: self.sql_name(layer, name) for name, layer in reads.items()})
-        self.spark.sql(f"CREATE VIEW {sql_name} COMMENT {_literal(folder)} AS {query}")
-
-    def _create_table(
-        self, sql_name: str, folder: str, schema: dict, partition_by: str | None = None, path: str = ""
-    ) -> None:
-        struct = StructType.fromJson(schema)
-        if partition_by is None:
-            self.spark.catalog.createTable(sql_name, path or folder, "parquet", struct, description=folder)
+            if entry.tableType == "MANAGED" or not re.search(r"/v\d{9}$", entry.description or ""):
+                raise RuntimeError(f"{sql_name} is not an object of this warehouse; use another prefix")
+            if self._has_same_columns(entry, definition):
+                self.spark.sql(f"ALTER TABLE {sql_name} SET LOCATION {_literal(definition.get('path', folder))}")
+                self.spark.sql(f"COMMENT ON TABLE {sql_name} IS {_literal(folder)}")
+                return
+            # The tables are external, so no file goes with the entry.
+            self.spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {sql_name}")
+        create = self._create_view if "sql" in definition else self._create_table
+        create(sql_name, folder, definition)
+
+    def _has_same_columns(self, entry: Table, new: dict) -> bool:
+        if "sql" in new or not storage.exists(self.spark, f"{entry.description}/{_DEFINITION}"):
+            return False
+        old = self._definition(entry.description)
+        return old.get("schema") == new["schema"] and not (old.get("partition_by") or new.get("partition_by"))
+
+    def _create_view(self, sql_name: str, folder: str, definition: dict) -> None:
+        sources = {name: self.sql_name(layer, name) for name, layer in definition["reads"].items()}
+        self.spark.sql(f"CREATE VIEW {sql_name} COMMENT {_literal(folder)} AS {definition['sql'].format(**sources)}")
+
+    def _create_table(self, sql_name: str, folder: str, definition: dict) -> None:
+        struct, column = StructType.fromJson(definition["schema"]), definition.get("partition_by")
+        if column is None:
+            path = definition.get("path", folder)
+            self.spark.catalog.createTable(sql_name, path, "parquet", struct, description=folder)
             return
         self.spark.sql(f"""
-            CREATE TABLE {sql_name} ({struct.toDDL()}) USING parquet
-            OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition_by})
+            CREATE TABLE {sql_name} ({struct.toDDL()}) USING parquet PARTITIONED BY ({column})
             LOCATION {_literal(folder)} COMMENT {_literal(folder)}""")
         self.spark.catalog.recoverPartitions(sql_name)
+        if kept := definition.get("kept"):
+            added = (f"PARTITION ({column} = {_literal(value)}) LOCATION {_literal(path)}" for value, path in kept)
+            self.spark.sql(f"ALTER TABLE {sql_name} ADD {' '.join(added)}")
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(text: str | None) -> str:
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -58,9 +58,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, hadoop_path = _resolve(spark, path)
-        file_system.delete(hadoop_path, True)
-        file_system.cancelDeleteOnExit(hadoop_path)
+        remove_own_folder(spark, path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Only for a folder that the caller has itself made in this run."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, True)
+    file_system.cancelDeleteOnExit(hadoop_path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

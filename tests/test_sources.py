@@ -57,12 +57,33 @@ def test_someone_elses_managed_table_is_left_alone(spark, warehouse):
     assert spark.table(warehouse.sql_name(GOLD, "theirs")).count() == 4
 
 
-def test_partitions_are_replaced_and_emptied_one_by_one(spark, warehouse):
+def test_a_version_keeps_partitions_of_earlier_ones(spark, warehouse):
     schema = "month string, n int"
     warehouse.replace_table(GOLD, "months", local_table(spark, [("a", 1), ("b", 2), (None, 3)], schema), "month")
-    warehouse.replace_partitions(GOLD, "months", local_table(spark, [("b", 20), ("c", 30)], schema))
-    warehouse.empty_partition(GOLD, "months", None)
-    assert tuples(warehouse.table(GOLD, "months")) == [("a", 1), ("b", 20), ("c", 30)]
+    kept = {month: folder for month, folder in warehouse.partitions(GOLD, "months").items() if month != "b"}
+    warehouse.commit(warehouse.stage(GOLD, "months", local_table(spark, [("c", 30)], schema), "month", kept, note=[1]))
+    reopened = Warehouse(spark, warehouse.location, prefix=f"{warehouse.prefix}again_")
+    assert tuples(reopened.table(GOLD, "months")) == [(None, 3), ("a", 1), ("c", 30)]
+    assert reopened.note(GOLD, "months") == [1]
+    assert reopened.superseded_folders() == [f"{warehouse.location}/gold/months/v000000001/month=b"]
+
+
+def test_a_table_with_the_same_columns_never_leaves_the_catalog(spark, warehouse, monkeypatch):
+    warehouse.replace_table(GOLD, "numbers", spark.range(1))
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    assert warehouse.replace_table(GOLD, "numbers", spark.range(2)).count() == 2
+    assert statements and not any("DROP" in statement for statement in statements)
+
+
+def test_retention_removes_only_versions_of_the_same_run(spark, warehouse, tmp_path):
+    warehouse.replace_table(GOLD, "numbers", spark.range(1))
+    later = Warehouse(spark, warehouse.location)
+    for size in range(2, 6):
+        later.replace_table(GOLD, "numbers", spark.range(size))
+        later.retain(GOLD, "numbers", 2)
+    assert sorted(int(path.name[1:]) for path in (tmp_path / "warehouse/gold/numbers").iterdir()) == [1, 4, 5]
+    assert later.table(GOLD, "numbers").count() == 5
 
 
 def test_location_with_unusual_characters(spark, tmp_path):
@@ -70,6 +91,9 @@ def test_location_with_unusual_characters(spark, tmp_path):
     rows = local_table(spark, [(1, "a")], "n int, month string")
     assert tuples(warehouse.replace_table(GOLD, "plain", rows)) == [(1, "a")]
     assert tuples(warehouse.replace_table(GOLD, "by_month", rows, "month")) == [(1, "a")]
+    assert tuples(warehouse.replace_table(GOLD, "plain", rows.union(rows))) == [(1, "a")] * 2
+    again = warehouse.stage(GOLD, "by_month", rows.limit(0), "month", warehouse.partitions(GOLD, "by_month"))
+    assert tuples(warehouse.commit(again)) == [(1, "a")]
 
 
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
