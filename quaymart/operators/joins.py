@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.operators.sizing import is_small, measured
+from quaymart.operators.sizing import is_small, materialize, measured
 
 # Any key outside this many busiest ones holds less than a ten-thousandth of the rows.
 BUSY_KEYS = 10_000
@@ -29,7 +29,9 @@ def lookup(
     """Add the other columns of `dimension`, which has one row per key, to every fact.
 
     A null in a single key column matches nothing; in a key of several columns nulls equal each
-    other. A dimension of small measured size is broadcast, any other goes through `lookup_sql`.
+    other. A dimension of small measured size is broadcast. Of any other, the rows of the `BUSY_KEYS`
+    most frequent keys are found once, stored and broadcast. Only if the facts have more keys than
+    that does a shuffle join follow, salted as in `lookup_sql`. The plan names the facts once.
     """
     if not isinstance(key, str):
         packed = F.struct(*key)
@@ -39,8 +41,16 @@ def lookup(
     attributes = [name for name in dimension.columns if name != key]
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, "left").select(*facts.columns, *attributes)
-    sql = lookup_sql("{facts}", "{dimension}", key, key, attributes, spread_by)
-    return facts.sparkSession.sql(sql, facts=facts, dimension=dimension)
+
+    rows = dimension.select(key, F.struct(*attributes).alias("_row"))
+    busiest = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(BUSY_KEYS).select(key)
+    busy = materialize(busiest.join(rows.join(F.broadcast(busiest), key, "semi"), key, "left"))
+    served = facts.join(F.broadcast(busy.selectExpr(key, "_row AS _busy_row", "true AS _is_busy")), key, "left")
+    if busy.count() < BUSY_KEYS:
+        return served.select(*facts.columns, "_busy_row.*")
+    salted = served.withColumn("_salt", F.when(F.col("_is_busy"), F.hash(spread_by)).otherwise(F.hash(key)))
+    joined = salted.join(rows.withColumn("_salt", F.hash(key)), [key, "_salt"], "left")
+    return joined.withColumn("_row", F.coalesce("_busy_row", "_row")).select(*facts.columns, "_row.*")
 
 
 def lookup_sql(
@@ -50,21 +60,18 @@ def lookup_sql(
     dimension_key: str,
     attributes: Sequence[str],
     spread_by: str,
-    count_keys_in: str | None = None,
 ) -> str:
-    """A left join to a dimension of any size, as SQL so that stored views can use it too.
+    """A left join to a dimension of any size, as SQL for stored views, which can't measure anything.
 
     The dimension rows of the `BUSY_KEYS` most frequent keys are broadcast. Their facts, and those
     without a key, need nothing from the shuffle join that serves all other keys, so they are salted
     with `spread_by` and scatter over all of its tasks. (Should the salt be constant too, as in a
     flood of copies of one row, adaptive execution splits that partition.)
-
-    `count_keys_in` names a cheaper relation with the same keys as `facts`.
     """
     chosen = ", ".join(f"coalesce(f._busy_row.{name}, d.{name}) AS {name}" for name in attributes)
     return f"""
         WITH busy_keys AS (
-            SELECT {fact_key} AS _busy_key FROM {count_keys_in or facts}
+            SELECT {fact_key} AS _busy_key FROM {facts}
             GROUP BY {fact_key} ORDER BY count(*) DESC, _busy_key LIMIT {BUSY_KEYS}
         ), busy_rows AS (
             SELECT /*+ BROADCAST(k) */ d.{dimension_key} AS _row_key,

@@ -23,15 +23,6 @@ log = logging.getLogger(__name__)
 _STAGING = [view for view in SILVER_VIEWS if view.startswith("stg_")]
 _ENRICHED = [view for view in SILVER_VIEWS if view not in _STAGING]
 
-# Each dimension with the staging view it is made from.
-_DIMENSIONS = {
-    "dim_location": (star.dim_location, "stg_orders"),
-    "dim_shipping": (star.dim_shipping, "stg_orders"),
-    "dim_date": (star.dim_date, "stg_orders"),
-    "dim_customer": (star.dim_customer, "stg_customers"),
-    "dim_product": (star.dim_product, "stg_products"),
-}
-
 
 class FailedTestsError(RuntimeError):
     """Model tests failed in a build that was told to stop for that."""
@@ -45,11 +36,16 @@ def build_silver(warehouse: Warehouse, views: Sequence[str] = tuple(SILVER_VIEWS
 
 
 def build_dimensions(warehouse: Warehouse) -> None:
-    def build(name: str) -> None:
-        compute, view = _DIMENSIONS[name]
-        warehouse.replace_table(GOLD, name, compute(read_model(warehouse, view)))
+    def store(dimensions: dict[str, DataFrame]) -> None:
+        for_each(warehouse.spark, lambda name: warehouse.replace_table(GOLD, name, dimensions[name]), dimensions)
 
-    for_each(warehouse.spark, build, _DIMENSIONS)
+    read = partial(read_model, warehouse)
+    together(
+        warehouse.spark,
+        lambda: store(star.small_dimensions(read("stg_orders"))),
+        lambda: store({"dim_customer": star.dim_customer(read("stg_customers"))}),
+        lambda: store({"dim_product": star.dim_product(read("stg_products"))}),
+    )
 
 
 def build_fact(warehouse: Warehouse) -> None:
@@ -108,7 +104,7 @@ def build_and_test(warehouse: Warehouse, stop_on_failure: bool = False) -> DataF
 def _build_while_tests_pass(warehouse: Warehouse) -> DataFrame:
     steps = {
         build_silver: SILVER_VIEWS,
-        build_dimensions: _DIMENSIONS,
+        build_dimensions: star.DIMENSION_KEYS,
         build_fact: [FACT],
         build_marts: MARTS,
     }

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame
 from quaymart.operators.concurrency import for_each
 from quaymart.sources.catalog import Warehouse
 from quaymart.sources.tables import local_table
-from quaymart.warehouse.models import LAYER_OF, MODELS
+from quaymart.warehouse import silver
+from quaymart.warehouse.models import LAYER_OF, MODELS, read_model
+
+_ENRICHED, _METRICS = "int_order_enriched", "int_delivery_metrics"
 
 
 def publish(
@@ -17,22 +20,26 @@ def publish(
 ) -> DataFrame:
     """Copy each model to `target` as a table and count it there. A dry run unless `execute` is set.
 
-    Views arrive as tables, so the published copy doesn't depend on the source.
+    Views arrive as tables, so the published copy doesn't depend on the source. The delivery metrics
+    are derived from the published enriched items, which spares doing their joins twice.
     """
     if source.location == target.location or source.prefix == target.prefix:
         raise ValueError("The target needs a location and a schema prefix of its own")
 
+    derived = [_METRICS] if {_ENRICHED, _METRICS} <= set(models) else []
+
     def copy(model: str) -> tuple:
-        layer = LAYER_OF[model]
-        rows = source.table(layer, model)
+        layer, rows = LAYER_OF[model], read_model(source, model)
         sent = rows.count()
         if not execute:
             return "dry_run", model, layer, sent, None, "PLAN"
+        if model in derived:
+            rows = silver.int_delivery_metrics(read_model(target, _ENRICHED))
         arrived = target.replace_table(layer, model, rows).count()
         return "execute", model, layer, sent, arrived, "PASS" if arrived == sent else "CHECK"
 
     return local_table(
         source.spark,
-        for_each(source.spark, copy, models),
+        [*for_each(source.spark, copy, [model for model in models if model not in derived]), *map(copy, derived)],
         "mode string, model string, layer string, source_rows bigint, target_rows bigint, status string",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -152,7 +152,9 @@ class Mart:
     compute: Callable[[DataFrame], DataFrame]
     attributes: tuple[str, ...]
 
-    def from_bronze(self, raw: DataFrame, only: Sequence[str] | None = None) -> DataFrame:
+    def from_bronze(
+        self, raw: DataFrame, only: Sequence[str] | None = None, dimensions: Mapping[str, DataFrame] | None = None
+    ) -> DataFrame:
         """The mart without a stored star.
 
         A reader that just adds rows up can name the `only` attributes it needs. The others are then
@@ -160,7 +162,7 @@ class Mart:
         """
         needed = self.attributes if only is None else only
         blanks = {name: F.lit(None).cast("string") for name in self.attributes if name not in needed}
-        return self.compute(star.items_from_bronze(raw, needed).withColumns(blanks))
+        return self.compute(star.items_from_bronze(raw, needed, dimensions).withColumns(blanks))
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The mart of no orders, which has its schema."""

@@ -1,19 +1,23 @@
 """The silver layer: cleaned orders, customers and products.
 
 Each model is one Spark SQL query that names what it reads as `{object}`. The warehouse stores it as
-a view, and the function of the same name applies it to DataFrames.
+a view, and the function of the same name applies it to DataFrames. The staging models give every
+column its type, so bronze may hold numbers as text or floating point.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from quaymart.functions import dates
+from quaymart.functions.numbers import nearest_number
 from quaymart.operators.concurrency import for_each
 from quaymart.operators.joins import lookup, lookup_sql
 from quaymart.operators.sizing import measured
+from quaymart.sources.schemas import ORDER_COLUMNS
 
 # Name, e-mail and street are left out on purpose: no personal data gets past bronze.
 CUSTOMER_ATTRIBUTES = {
@@ -40,17 +44,27 @@ PRODUCT_ATTRIBUTES = {
 }
 
 
+def _on_typed_bronze(query: str) -> str:
+    """Let a query read, as `typed`, the bronze columns that it names."""
+    columns = ", ".join(
+        f"{f'string({name})' if kind == 'string' else nearest_number(name, kind)} AS {name}"
+        for name, kind in ORDER_COLUMNS.items()
+        if re.search(rf"\b{name}\b", query)
+    )
+    return f"WITH typed AS (SELECT {columns} FROM {{orders_raw}}) {query}"
+
+
 def _as_first_seen(key: str, attributes: Mapping[str, str]) -> str:
     """One row per key from its lowest order item. An aggregate shrinks a busy key in every task."""
     columns = ", ".join(f"min_by({sql}, order_item_id) AS {name}" for name, sql in attributes.items())
-    return f"SELECT {key}, {columns} FROM {{orders_raw}} WHERE {key} IS NOT NULL GROUP BY {key}"
+    return _on_typed_bronze(f"SELECT {key}, {columns} FROM typed WHERE {key} IS NOT NULL GROUP BY {key}")
 
 
 STG_CUSTOMERS = _as_first_seen("customer_id", CUSTOMER_ATTRIBUTES)
 
 STG_PRODUCTS = _as_first_seen("product_card_id", PRODUCT_ATTRIBUTES)
 
-STG_ORDERS = f"""
+STG_ORDERS = _on_typed_bronze(f"""
     SELECT order_id, order_item_id, order_customer_id, product_card_id, order_item_cardprod_id,
            order_date, shipping_date,
            {dates.year_month(dates.utc_day("order_date"))} AS order_year_month,
@@ -72,7 +86,7 @@ STG_ORDERS = f"""
     FROM (SELECT *,
                  {dates.parse_time("order_date_dateorders")} AS order_date,
                  {dates.parse_time("shipping_date_dateorders")} AS shipping_date
-          FROM {{orders_raw}})"""
+          FROM typed)""")
 
 _WITH_CUSTOMER = lookup_sql(
     facts="{stg_orders}",
@@ -83,15 +97,11 @@ _WITH_CUSTOMER = lookup_sql(
     spread_by="order_item_id",
 )
 
-INT_ORDER_ENRICHED = lookup_sql(
-    facts=f"({_WITH_CUSTOMER})",
-    dimension="{stg_products}",
-    fact_key="product_card_id",
-    dimension_key="product_card_id",
-    attributes=list(PRODUCT_ATTRIBUTES),
-    spread_by="order_item_id",
-    count_keys_in="{stg_orders}",
-)
+# The range of products doesn't grow with the orders, and Spark broadcasts it once it has seen its size.
+INT_ORDER_ENRICHED = f"""
+    SELECT items.*, products.* EXCEPT (product_card_id)
+    FROM ({_WITH_CUSTOMER}) items
+    LEFT JOIN {{stg_products}} products ON items.product_card_id = products.product_card_id"""
 
 INT_DELIVERY_METRICS = f"""
     SELECT * EXCEPT (ordered_on),

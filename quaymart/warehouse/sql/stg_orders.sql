@@ -3,10 +3,11 @@ WITH texts AS (
     UNION SELECT trim(shipping_date_dateorders, ' ') FROM bronze
 ), times AS (
     SELECT text, CASE
-        WHEN text ~ '\d\d?/\d\d?/\d{4} \d\d?:\d\d?(:\d\d?)?'
+        WHEN regexp_full_match(text, '\d\d?/\d\d?/\d{4} \d\d?:\d\d?(:\d\d?)?')
             THEN try_strptime(text, ['%m/%d/%Y %H:%M', '%m/%d/%Y %H:%M:%S'])
-        WHEN text ~ '\d{4}-\d\d?-\d\d?([ T]\d\d?:\d\d?(:\d\d?(\.\d+)?)?)?' THEN try_cast(text AS TIMESTAMP)
-        WHEN text ~ '\d{4}-\d\d?-\d\d?[ T][\d:.]+(Z|[+-][\d:]+)'
+        WHEN regexp_full_match(text, '\d{4}-\d\d?-\d\d?([ T]\d\d?:\d\d?(:\d\d?(\.\d+)?)?)?')
+            THEN try_cast(text AS TIMESTAMP)
+        WHEN regexp_full_match(text, '\d{4}-\d\d?-\d\d?[ T][\d:.]+(Z|[+-][\d:]+)')
             THEN timezone('UTC', try_cast(text AS TIMESTAMPTZ))
     END AS parsed
     FROM texts

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from quaymart.functions import dates
 from quaymart.functions.text import blank_to_null
 from quaymart.operators.joins import lookup
 from quaymart.operators.ordering import numbered
-from quaymart.operators.sizing import on_all_cores
+from quaymart.operators.sizing import materialize, on_all_cores
 from quaymart.warehouse import silver
 
 LOCATION = ("market", "order_region", "order_country", "order_city", "order_state", "order_zipcode")
@@ -64,6 +64,20 @@ FACT_COLUMNS = (
 )
 
 
+def small_dimensions(orders: DataFrame) -> dict[str, DataFrame]:
+    """`dim_date`, `dim_location` and `dim_shipping` from one scan of the staged items."""
+    times = ("order_date", "shipping_date")
+    midnights = {name: F.expr(f"timestamp_seconds(86400L * unix_date({dates.utc_day(name)}))") for name in times}
+    sets = [LOCATION, SHIPPING, *([name] for name in times)]
+    flags = F.grouping("market").alias("no_location"), F.grouping("shipping_mode").alias("no_shipping")
+    members = materialize(orders.withColumns(midnights).groupingSets(sets, *LOCATION, *SHIPPING, *times).agg(*flags))
+    return {
+        "dim_date": dim_date(members),
+        "dim_location": dim_location(members.where("no_location = 0")),
+        "dim_shipping": dim_shipping(members.where("no_shipping = 0")),
+    }
+
+
 def dim_date(orders: DataFrame) -> DataFrame:
     """The days on which staged items were ordered or shipped."""
     both_days = f"array({dates.utc_day('order_date')}, {dates.utc_day('shipping_date')})"
@@ -124,30 +138,46 @@ def fct_order_items(
     orders: DataFrame, customers: DataFrame, locations: DataFrame, shipping: DataFrame
 ) -> DataFrame:
     """One row per staged item. Date and product keys are computed; three keys are looked up."""
-    items = _with_buyer(item_measures(on_all_cores(orders)), customers, ["customer_key"])
-    return lookup(lookup(items, locations, LOCATION), shipping, SHIPPING).select(*FACT_COLUMNS)
+    items = lookup(lookup(item_measures(on_all_cores(orders)), locations, LOCATION), shipping, SHIPPING)
+    return _with_buyer(items, customers, ["customer_key"]).select(*FACT_COLUMNS)
 
 
 def items_from_star(gold: Callable[[str], DataFrame], attributes: Sequence[str]) -> DataFrame:
-    """The stored fact with some dimension attributes; `gold` returns a table by its name."""
+    """The stored fact with some dimension attributes; `gold` returns a table by its name.
+
+    Customers come last: theirs is the one lookup that needs a shuffle as the orders grow.
+    """
     items = gold("fct_order_items")
-    for dimension, offered in DIMENSION_ATTRIBUTES.items():
+    for dimension, offered in reversed(DIMENSION_ATTRIBUTES.items()):
         if wanted := [name for name in offered if name in attributes]:
             key = DIMENSION_KEYS[dimension]
             items = lookup(items, gold(dimension).select(key, *wanted), key)
     return items
 
 
-def items_from_bronze(raw: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def dimensions_from_bronze(raw: DataFrame, attributes: Sequence[str]) -> dict[str, DataFrame]:
+    """As much of the customer and the product dimension as these attributes need."""
+    dimensions = {}
+    if wanted := [name for name in ("customer_key", *silver.CUSTOMER_ATTRIBUTES) if name in attributes]:
+        columns = dict.fromkeys(["customer_key", *wanted])
+        dimensions["dim_customer"] = dim_customer(silver.stg_customers(raw)).select(*columns)
+    if wanted := [name for name in silver.PRODUCT_ATTRIBUTES if name in attributes]:
+        dimensions["dim_product"] = dim_product(silver.stg_products(raw)).select("product_key", *wanted)
+    return dimensions
+
+
+def items_from_bronze(
+    raw: DataFrame, attributes: Sequence[str], dimensions: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """The same measures and attributes as `items_from_star`, without building the star.
 
     An item carries its own location and shipping attributes, so only buyer and product are looked
-    up, and only if asked for. `customer_key` has to be asked for like an attribute.
+    up, and only if asked for. `customer_key` has to be asked for like an attribute. Several readers
+    can share their `dimensions`.
     """
-    items = item_measures(silver.stg_orders(raw))
-    if wanted := [name for name in ("customer_key", *silver.CUSTOMER_ATTRIBUTES) if name in attributes]:
-        items = _with_buyer(items, dim_customer(silver.stg_customers(raw)), wanted)
+    items, dimensions = item_measures(silver.stg_orders(raw)), dimensions or dimensions_from_bronze(raw, attributes)
     if wanted := [name for name in silver.PRODUCT_ATTRIBUTES if name in attributes]:
-        products = dim_product(silver.stg_products(raw))
-        items = lookup(items, products.select("product_key", *wanted), "product_key")
+        items = lookup(items, dimensions["dim_product"].select("product_key", *wanted), "product_key")
+    if wanted := [name for name in ("customer_key", *silver.CUSTOMER_ATTRIBUTES) if name in attributes]:
+        items = _with_buyer(items, dimensions["dim_customer"], wanted)
     return items

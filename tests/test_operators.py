@@ -1,5 +1,6 @@
 import random
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -29,7 +30,8 @@ def test_nulls_match_in_a_key_of_several_columns(spark, either_size):
     assert tuples(found, "order_item_id", "found") == [(1, 7), (2, 8), (3, 9), (4, None)]
 
 
-def test_busy_key_is_spread_over_all_tasks(spark, as_if_large):
+def test_busy_key_is_spread_over_all_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "BUSY_KEYS", 10)
     facts = spark.range(9000).selectExpr("id AS order_item_id", "if(id % 3 = 0, 7, id) AS key")
     dimension = spark.range(9000).selectExpr("id AS key", "-id AS found")
     sizes = [n for _, n in joins.lookup(facts, dimension, "key").groupBy(F.spark_partition_id()).count().collect()]
@@ -110,3 +112,11 @@ def test_parallel_jobs_keep_order_and_raise(spark):
     assert for_each(spark, lambda n: spark.range(n).count(), range(12)) == list(range(12))
     with pytest.raises(ZeroDivisionError):
         for_each(spark, lambda n: 1 / n, [1, 0])
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with sizing.scratch(spark) as store:
+        stored = store(spark.range(3))
+        file = Path(stored.inputFiles()[0].removeprefix("file:"))
+        assert stored.count() == 3 and file.exists()
+    assert not file.parent.parent.exists()
