@@ -1,27 +1,32 @@
 """From header fields, as people write them, to column names."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-# Source systems that qualify a header in parentheses, and the bronze column that each one means.
-PARENTHESISED_NAMES = {
+# Further names of bronze columns. By default, those that the source system qualifies in parentheses.
+Aliases = Mapping[str, str]
+
+SOURCE_ALIASES = {
     "order_date_(dateorders)": "order_date_dateorders",
     "shipping_date_(dateorders)": "shipping_date_dateorders",
     "days_for_shipping_(real)": "days_for_shipping_real",
     "days_for_shipment_(scheduled)": "days_for_shipment_scheduled",
 }
+NO_ALIASES: Aliases = {}
 
 
-def simple_names(header: Iterable[str]) -> list[str]:
+def simple_names(header: Iterable[str], aliases: Aliases = NO_ALIASES) -> list[str]:
     """The daily load's spelling: stripped, in lower case, each space an underscore."""
-    return [field.strip().lower().replace(" ", "_") for field in header]
+    names = (field.strip().lower().replace(" ", "_") for field in header)
+    return [aliases.get(name, name) for name in names]
 
 
-def distinct_names(header: Iterable[str]) -> list[str]:
+def distinct_names(header: Iterable[str], aliases: Aliases = NO_ALIASES) -> list[str]:
     """The repair spelling: runs of separators become one underscore, and repeats get _2, _3, ..."""
     names: dict[str, None] = {}
     for field in header:
-        stem = name = re.sub(r"[ \-/._]+", "_", field.strip().lower())
+        spelt = re.sub(r"[ \-/._]+", "_", field.strip().lower())
+        stem = name = aliases.get(spelt, spelt)
         suffix = 1
         while name in names:
             suffix += 1

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.functions.headers import distinct_names, simple_names
+from quaymart.functions.headers import SOURCE_ALIASES, Aliases, distinct_names, simple_names
+from quaymart.functions.numbers import exact_number, is_blank
+from quaymart.operators.concurrency import for_each
 from quaymart.operators.joins import lookup
 from quaymart.operators.sizing import materialize
 from quaymart.quality import load_rules
+from quaymart.quality.inspection import REQUIRED_BRONZE_COLUMNS
 from quaymart.sources import extracts
 from quaymart.sources.catalog import BRONZE, ORDERS_RAW, Warehouse
 from quaymart.sources.schemas import ORDER_COLUMNS
@@ -35,7 +38,7 @@ def ingest(
     warehouse: Warehouse,
     bounds: load_rules.RowBounds = load_rules.EXTRACT_ROWS,
     mirror: Warehouse | None = None,
-    aliases: Mapping[str, str] | None = None,
+    aliases: Aliases = SOURCE_ALIASES,
 ) -> Ingestion:
     """Replace the bronze table with those files of `source` that pass every load rule.
 
@@ -90,26 +93,46 @@ def _mirror(bronze: DataFrame, mirror: Warehouse) -> int | None:
     return copied
 
 
-def restore(source: str, warehouse: Warehouse, aliases: Mapping[str, str] | None = None) -> DataFrame:
+def restore(source: str, warehouse: Warehouse, aliases: Aliases = SOURCE_ALIASES) -> DataFrame:
     """Replace the bronze table with all that can be read of `source`, without validation.
 
-    The source is CSV, or Parquet that holds either archived CSV lines or order rows.
+    The source is CSV, or Parquet that holds either archived CSV lines or order rows. Malformed lines,
+    and rows with a value that is no number of its column's type, are dropped and counted. A column
+    that a file lacks is null, with a warning if the models need it.
     """
-    rows = extracts.read_source(warehouse.spark, source)
-    if extracts.holds_lines(rows):
-        rows = extracts.parse_extracts(rows, aliases=aliases).rows().select(*ORDER_COLUMNS, "extract_id")
+    given = extracts.read_source(warehouse.spark, source)
+    if extracts.holds_lines(given):
+        parsed, headers = extracts.parse_extracts(given, aliases=aliases), 0
+        layouts = parsed.files.groupBy("present").agg(F.count("*"), F.min("extract_id"))
+        for present, files, first in layouts.toLocalIterator():
+            _warn_of_missing(present, f"{first} (and {files - 1} more files)")
+            headers += files
+        rows = parsed.rows().select(*ORDER_COLUMNS, "extract_id")
     else:
-        rows = _as_bronze(rows, aliases or {})
+        given, headers = given.toDF(*distinct_names(given.columns, aliases)), 0
+        _warn_of_missing(given.columns, source)
+        rows = _as_bronze(given)
     bronze = warehouse.replace_table(BRONZE, ORDERS_RAW, rows)
-    log.info(
-        "Restored %d rows and %d columns from %s: %s",
-        bronze.count(), len(bronze.columns), source, dict(bronze.dtypes),
-    )
+    kept, offered = for_each(warehouse.spark, lambda table: table.count(), [bronze, given])
+    log.info("Restored %d rows and %d columns from %s: %s", kept, len(bronze.columns), source, dict(bronze.dtypes))
+    if dropped := offered - headers - kept:
+        log.warning("Dropped %d unreadable rows of %s", dropped, source)
     return bronze
 
 
-def _as_bronze(rows: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
-    names = [aliases.get(name, name) for name in distinct_names(rows.columns)]
-    return rows.toDF(*names).selectExpr(
-        *(f"CAST({c if c in names else 'NULL'} AS {kind}) AS {c}" for c, kind in ORDER_COLUMNS.items())
-    )
+def _warn_of_missing(present: Collection[str], where: str) -> None:
+    if missing := [name for name in REQUIRED_BRONZE_COLUMNS if name not in present]:
+        log.warning("%s lacks the columns %s; they are null", where, ", ".join(missing))
+
+
+def _as_bronze(rows: DataFrame) -> DataFrame:
+    values, readable = [], ["true"]
+    for name, kind in ORDER_COLUMNS.items():
+        if name not in rows.columns:
+            values.append(f"CAST(NULL AS {kind})")
+        elif kind == "string":
+            values.append(f"string({name})")
+        else:
+            values.append(exact_number(name, kind))
+            readable.append(f"({is_blank(name)} OR {values[-1]} IS NOT NULL)")
+    return rows.where(" AND ".join(readable)).selectExpr(*values).toDF(*ORDER_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaymart.functions.headers import NO_ALIASES
 from quaymart.ingest import load, merge
 from quaymart.plans.queries import loaded_warehouse
 from quaymart.sources.catalog import Warehouse
@@ -12,12 +13,12 @@ from quaymart.sources.tables import read_table, table_path
 
 def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and load the extracts; one row per file with its verdict and what was loaded."""
-    return load.ingest(table_path(data_dir, "extract_lines"), Warehouse.for_one_run(spark)).extracts
+    return load.ingest(table_path(data_dir, "extract_lines"), Warehouse.for_one_run(spark), aliases=NO_ALIASES).extracts
 
 
 def restore_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every readable line of the extracts; the main columns of the restored table."""
-    bronze = load.restore(table_path(data_dir, "extract_lines"), Warehouse.for_one_run(spark))
+    bronze = load.restore(table_path(data_dir, "extract_lines"), Warehouse.for_one_run(spark), aliases=NO_ALIASES)
     return bronze.selectExpr(
         "extract_id", "order_item_id", "order_id", "order_date_dateorders AS order_date_text", "market",
         "shipping_mode", "order_city", "product_name", "order_item_quantity", "sales_per_customer",

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.functions.headers import distinct_names
+from quaymart.functions.headers import SOURCE_ALIASES, Aliases, distinct_names
 from quaymart.operators.concurrency import for_each
 from quaymart.sources.catalog import BRONZE, Warehouse
 from quaymart.sources.tables import local_table
@@ -27,15 +27,16 @@ EXPECTED_COLUMNS = (
 HEADER_KEY = "header"
 
 
-def normalize_columns(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
+def normalize_columns(warehouse: Warehouse, tables: Sequence[str], aliases: Aliases = SOURCE_ALIASES) -> DataFrame:
     """Give every column of these bronze tables a distinct normal name; one row per column.
 
     A table is only replaced once its renamed copy is complete and has as many rows. A table that
-    doesn't exist stops the job before any is changed.
+    doesn't exist stops the job before any is changed. Files with the same header belong in one
+    table, partitioned by file: they are then copied and counted together, and that column keeps its name.
     """
     spark = warehouse.spark
     originals = for_each(spark, lambda table: (table, warehouse.table(BRONZE, table)), tables)
-    renamings = for_each(spark, lambda original: _normalize(warehouse, *original), originals)
+    renamings = for_each(spark, lambda original: _normalize(warehouse, *original, aliases), originals)
     return local_table(
         spark,
         [column for renaming in renamings for column in renaming],
@@ -43,13 +44,16 @@ def normalize_columns(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     )
 
 
-def _normalize(warehouse: Warehouse, table: str, rows: DataFrame) -> list[tuple]:
-    old_names = [field.metadata.get(HEADER_KEY, field.name) for field in rows.schema]
-    new_names = distinct_names(old_names)
-    numbered = rows.toDF(*(f"c{index}" for index in range(len(new_names))))
-    renamed = numbered.select(*(F.col(f"c{i}").alias(name, metadata={}) for i, name in enumerate(new_names)))
+def _normalize(warehouse: Warehouse, table: str, rows: DataFrame, aliases: Aliases) -> list[tuple]:
+    partition = warehouse.partition_column(BRONZE, table)
+    old_names = [field.metadata.get(HEADER_KEY, field.name) for field in rows.schema if field.name != partition]
+    new_names = distinct_names(old_names, aliases)
+    in_turn = iter(new_names)
+    names = [name if name == partition else next(in_turn) for name in rows.columns]
+    numbered = rows.toDF(*(f"c{index}" for index in range(len(names))))
+    renamed = numbered.select(*(F.col(f"c{i}").alias(name, metadata={}) for i, name in enumerate(names)))
 
-    copy = warehouse.stage(BRONZE, table, renamed)
+    copy = warehouse.stage(BRONZE, table, renamed, partition)
     expected, copied = rows.count(), copy.rows.count()
     if copied != expected:
         raise RuntimeError(f"The renamed copy of {table} has {copied} rows instead of {expected}")

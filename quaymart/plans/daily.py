@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from quaymart.functions.headers import SOURCE_ALIASES, Aliases
 from quaymart.ingest.load import ingest
 from quaymart.operators.concurrency import together
 from quaymart.plans.build import build_and_test
@@ -34,7 +34,7 @@ def run_daily(
     published: Warehouse,
     bounds: RowBounds = EXTRACT_ROWS,
     stop_on_failure: bool = False,
-    aliases: Mapping[str, str] | None = None,
+    aliases: Aliases = SOURCE_ALIASES,
 ) -> DailyRun:
     """Load, build, test, reconcile and publish. Each step leaves a report in the warehouse.
 

@@ -6,6 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaymart.functions.headers import NO_ALIASES
 from quaymart.plans import build, daily, exports, incremental
 from quaymart.plans.publish import publish
 from quaymart.sources.catalog import BRONZE, ORDERS_RAW, Warehouse
@@ -40,8 +41,8 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on the extracts; the executive summary as published."""
-    source = table_path(data_dir, "extract_lines")
-    return daily.run_daily(source, Warehouse.for_one_run(spark), Warehouse.for_one_run(spark)).summary
+    source, warehouse = table_path(data_dir, "extract_lines"), Warehouse.for_one_run(spark)
+    return daily.run_daily(source, warehouse, Warehouse.for_one_run(spark), aliases=NO_ALIASES).summary
 
 
 def publish_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ number of them, in any column order, are parsed in one scan and a large file is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import pandas as pd
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.functions.csv_fields import split_fields, typed
-from quaymart.functions.headers import distinct_names
+from quaymart.functions.headers import SOURCE_ALIASES, Aliases, distinct_names
 from quaymart.operators.joins import lookup
 from quaymart.operators.reshape import where_computed
 from quaymart.operators.sizing import materialize, on_all_cores
@@ -23,7 +23,7 @@ from quaymart.sources.schemas import ORDER_COLUMNS, require_columns
 
 LINE_COLUMNS = ("extract_id", "line_no", "raw_line")
 
-Naming = Callable[[Iterable[str]], list[str]]
+Naming = Callable[[Iterable[str], Aliases], list[str]]
 
 _COLUMNS_OF_TYPE = {
     data_type: [name for name in ORDER_COLUMNS if ORDER_COLUMNS[name] == data_type]
@@ -57,12 +57,12 @@ def _fields(line: str) -> str:
     return split_fields(f"decode({line}, 'ISO-8859-1')")
 
 
-def _layout(header: list[str], naming: Naming, aliases: Mapping[str, str]) -> dict:
+def _layout(header: list[str], naming: Naming, aliases: Aliases) -> dict:
     """For each type, where a file keeps the bronze columns, followed by other fields of that type.
 
     The latter are fields that only the repair spelling recognises. They are checked but not loaded.
     """
-    names, repaired = ([aliases.get(n, n) for n in spell(header)] for spell in (naming, distinct_names))
+    names, repaired = naming(header, aliases), distinct_names(header, aliases)
     layout = {"present": [name for name in ORDER_COLUMNS if name in names]}
     for kind, columns in _COLUMNS_OF_TYPE.items():
         loaded = [names.index(name) if name in names else -1 for name in columns]
@@ -87,9 +87,7 @@ class Extracts:
         return where_computed(self.lines, F.col("readable")).select("extract_id", *ORDER_COLUMNS)
 
 
-def parse_extracts(
-    lines: DataFrame, naming: Naming = distinct_names, aliases: Mapping[str, str] | None = None
-) -> Extracts:
+def parse_extracts(lines: DataFrame, naming: Naming = distinct_names, aliases: Aliases = SOURCE_ALIASES) -> Extracts:
     """Type the lines as bronze rows, finding the columns by the names that `naming` gives a header.
 
     A line is unreadable if it is blank or a header, has more or fewer fields than its header, or
@@ -101,7 +99,7 @@ def parse_extracts(
 
     @F.pandas_udf(_LAYOUT)
     def layout(headers: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_layout(list(header), naming, aliases or {}) for header in headers])
+        return pd.DataFrame([_layout(list(header), naming, aliases) for header in headers])
 
     files = materialize(
         lines.dropna(subset="line_no")

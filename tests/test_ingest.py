@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from quaymart.functions.headers import PARENTHESISED_NAMES
+from quaymart.functions.headers import NO_ALIASES
 from quaymart.ingest import load, merge, queries, repair
 from quaymart.quality.load_rules import RowBounds
 from quaymart.session import session_setting
@@ -94,10 +94,27 @@ def test_failing_mirror_does_not_fail_the_load(spark, warehouse, tmp_path):
     assert run.succeeded and run.mirrored_rows is None
 
 
-def test_parenthesised_headers_are_understood_on_request(warehouse, tmp_path):
-    source = deliver(tmp_path / "in", old=b"Order Item Id,Days for shipping (real)\n1,4\n")
-    assert tuples(load.restore(source, warehouse), "days_for_shipping_real") == [(None,)]
-    assert tuples(load.restore(source, warehouse, PARENTHESISED_NAMES), "days_for_shipping_real") == [(4,)]
+def test_parenthesised_headers_are_understood_and_missing_columns_named(warehouse, tmp_path, caplog):
+    source = deliver(tmp_path / "in", old=b"Order Item Id,Days for shipping (real),Days For Shipping Real\n1,4,x\n2\n")
+    assert tuples(load.restore(source, warehouse), "days_for_shipping_real") == [(4,)]
+    assert "old.csv (and 0 more files) lacks the columns order_id" in caplog.text
+    assert "Dropped 1 unreadable rows" in caplog.text
+    assert load.restore(source, warehouse, NO_ALIASES).isEmpty()
+
+
+def test_parquet_rows_with_a_value_of_the_wrong_type_are_dropped_and_counted(spark, warehouse, tmp_path, caplog):
+    rows = [("9007199254740993", 3.0, " 1.5 "), ("2", 3.7, "1"), ("many", 1.0, "1"), ("4", None, "NaN"), ("5", 0.0, "")]
+    path = str(tmp_path / "backup.parquet")
+    local_table(spark, rows, "order_item_id string, order_item_quantity double, sales string").write.parquet(path)
+    restored = tuples(load.restore(path, warehouse), "order_item_id", "order_item_quantity", "sales")
+    assert restored == [(5, 0, None), (9007199254740993, 3, 1.5)]
+    assert "Dropped 3 unreadable rows" in caplog.text
+
+
+def test_restore_query_returns_the_readable_lines(spark, small_dir):
+    files = extract_files.read_files(small_dir)
+    expected = [(key, row["order_item_id"]) for key in files for row in extract_files.readable_rows(files[key])]
+    assert Counter(tuples(queries.restore_bronze(spark, small_dir), "extract_id", "order_item_id")) == Counter(expected)
 
 
 def test_restore_takes_parquet_and_refuses_other_suffixes(spark, warehouse, tmp_path):
