@@ -1,20 +1,32 @@
-"""Merging later deliveries into the bronze table, so that each item holds its newest version."""
+"""Merging later deliveries into the bronze table, so that each item holds its newest version.
+
+The merged table is stored by order month. A merge rewrites only the months that lose or gain a row.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaymart.operators.sizing import is_small, measured
+from quaymart.functions import dates
+from quaymart.operators.sizing import collect_at_most, is_small, measured, scratch
 from quaymart.sources.catalog import BRONZE, ORDERS_RAW, Warehouse
-from quaymart.sources.schemas import ORDER_COLUMNS, TABLE_SCHEMAS
-from quaymart.sources.tables import local_table
+from quaymart.sources.schemas import ORDER_COLUMNS
 
 _ITEM = "order_item_id"
 
 # What the merged table remembers of each item's version. Both are null for an item as first loaded.
 VERSION_COLUMNS = ("changed_at", "update_id")
 
+# The merged table's partition column; null for undated items.
+STORED_MONTH = "stored_month"
+_MONTH_OF_ROW = dates.year_month(dates.utc_day(dates.parse_time("order_date_dateorders")))
+
+# Years have four digits; zone offsets and undated rows add a few months more.
+_MOST_MONTHS = 12 * 10_000 + 3
+
 
 def _with_versions(orders: DataFrame) -> DataFrame:
     return orders.selectExpr(
@@ -26,15 +38,10 @@ def _with_versions(orders: DataFrame) -> DataFrame:
 
 
 def is_merged(bronze: DataFrame) -> bool:
-    """Whether the table came from `merge_updates` or `without_copies` and so has no copies."""
+    """Whether the table came from `merge_updates` and so has no copies."""
     return {*VERSION_COLUMNS, "action"} <= set(bronze.columns)
 
 
-def without_copies(orders: DataFrame) -> DataFrame:
-    """A freshly loaded table as a merge without updates leaves it."""
-    return merge_updates(orders, local_table(orders.sparkSession, [], TABLE_SCHEMAS["order_updates"]))
-
-
 def merge_updates(bronze: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per item: the version with the latest `changed_at`, then the highest `update_id`.
 
@@ -67,7 +74,49 @@ def _newest(versions: DataFrame) -> DataFrame:
     return winners.selectExpr("item.*", action)
 
 
+def is_stored_by_month(warehouse: Warehouse) -> bool:
+    return warehouse.partition_column(BRONZE, ORDERS_RAW) == STORED_MONTH
+
+
+def months_of(rows: DataFrame) -> set[str | None]:
+    return {month for (month,) in collect_at_most(rows.select(STORED_MONTH).distinct(), _MOST_MONTHS, "months")}
+
+
+def in_months(bronze: DataFrame, months: Collection[str | None]) -> DataFrame:
+    """The rows of these partitions; the others aren't read."""
+    return bronze.where(F.coalesce(STORED_MONTH, F.lit("")).isin([month or "" for month in months]))
+
+
 def upsert(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Merge `updates` into the stored bronze table and return it."""
-    merged = merge_updates(warehouse.table(BRONZE, ORDERS_RAW), updates)
-    return warehouse.replace_table(BRONZE, ORDERS_RAW, merged)
+    """Merge `updates` into the stored bronze table and return it. A stop leaves the old or the new table.
+
+    The first merge after a load rewrites everything, to remove copies and to store the rows by month.
+    """
+    bronze = warehouse.table(BRONZE, ORDERS_RAW)
+    if not is_stored_by_month(warehouse):
+        return warehouse.replace_table(BRONZE, ORDERS_RAW, _by_month(merge_updates(bronze, updates)), STORED_MONTH)
+
+    with scratch(warehouse.spark) as store:
+        news = store(_newer_than_stored(bronze, updates))
+        both = f"if(stored IS NULL, array({_MONTH_OF_ROW}), array({_MONTH_OF_ROW}, stored.{STORED_MONTH}))"
+        if not (months := months_of(news.selectExpr(f"explode({both}) AS {STORED_MONTH}"))):
+            return bronze
+        kept = {month: path for month, path in warehouse.partitions(BRONZE, ORDERS_RAW).items() if month not in months}
+        merged = _by_month(merge_updates(in_months(bronze, months), news))
+        return warehouse.commit(warehouse.stage(BRONZE, ORDERS_RAW, merged, STORED_MONTH, keeping=kept))
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Sorted by id within each month, so that Parquet's statistics let later merges skip most of the table."""
+    dated = rows.withColumn(STORED_MONTH, F.expr(_MONTH_OF_ROW))
+    return dated.hint("rebalance", STORED_MONTH).sortWithinPartitions(STORED_MONTH, _ITEM)
+
+
+def _newer_than_stored(bronze: DataFrame, updates: DataFrame) -> DataFrame:
+    """The updates that beat their item's `stored` version, which is null for a new item."""
+    ids = updates.select(_ITEM)
+    nearby = bronze.where(F.col(_ITEM).between(*ids.agg(F.min(_ITEM), F.max(_ITEM)).first()))
+    version = F.struct(F.col("changed_at").cast("timestamp_ltz").alias("changed_at"), "update_id")
+    stored = F.struct(version.alias("version"), STORED_MONTH).alias("stored")
+    compared = updates.join(nearby.join(ids, _ITEM, "semi").select(_ITEM, stored), _ITEM, "left")
+    return compared.where(F.isnull("stored") | (version > F.col("stored.version")))

@@ -1,105 +1,82 @@
-"""Keeping the executive summary current through merges, by rewriting only the affected months."""
+"""Keeping the executive summary current through merges, by rewriting only the affected months.
+
+Each version of the summary notes the bronze partitions that it reflects. Whatever has happened to
+bronze since, and whoever did it, the months to rewrite follow from comparing those with the current ones.
+"""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quaymart.functions import dates
 from quaymart.ingest import merge
-from quaymart.operators.reshape import union_all, where_computed
-from quaymart.operators.sizing import collect_at_most, materialize
-from quaymart.sources.catalog import BRONZE, GOLD, ORDERS_RAW, Warehouse
+from quaymart.operators.sizing import Store, scratch
+from quaymart.sources import storage
+from quaymart.sources.catalog import BRONZE, GOLD, ORDERS_RAW, Partitions, Warehouse
+from quaymart.sources.schemas import TABLE_SCHEMAS
 from quaymart.sources.tables import local_table
-from quaymart.warehouse import star
 from quaymart.warehouse.marts import EXECUTIVE_MART, MARTS, MONTH
 
 log = logging.getLogger(__name__)
 
-# The months that a merge has changed in bronze but not yet in the summary.
-STALE_MONTHS = "stale_summary_months"
-
-# Years have four digits; zone offsets and undated rows add a few months more.
-_MOST_MONTHS = 12 * 10_000 + 3
-
-_MONTH_OF_ROW = f"{dates.year_month(dates.utc_day(dates.parse_time('order_date_dateorders')))} AS {MONTH}"
-
 
 def store_summary(warehouse: Warehouse) -> DataFrame:
     """Rebuild the summary from bronze with one partition per month, each item counting once."""
-    bronze = warehouse.table(BRONZE, ORDERS_RAW)
-    if merge.is_merged(bronze):
-        return _replace_summary(warehouse, bronze)
-    unique = warehouse.stage(BRONZE, ORDERS_RAW, merge.without_copies(bronze))
-    summary = _replace_summary(warehouse, unique.rows)
-    warehouse.commit(unique)
-    return summary
-
-
-def _replace_summary(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
-    summary = MARTS[EXECUTIVE_MART].from_bronze(bronze)
-    return warehouse.replace_table(GOLD, EXECUTIVE_MART, summary, partition_by=MONTH)
+    if not merge.is_stored_by_month(warehouse):
+        merge.upsert(warehouse, local_table(warehouse.spark, [], TABLE_SCHEMAS["order_updates"]))
+    return _commit(warehouse, MARTS[EXECUTIVE_MART].from_bronze(warehouse.table(BRONZE, ORDERS_RAW)), {})
 
 
 def merge_and_refresh(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
-    """Merge `updates` into bronze, bring the stored summary up to date and return it.
-
-    The affected months are stored before the merge is committed and cleared after they have been
-    rewritten. Whichever run comes after a stop therefore finishes them, with any updates.
-    """
-    by_month = warehouse.partition_column(GOLD, EXECUTIVE_MART) == MONTH
-    if not (by_month and merge.is_merged(warehouse.table(BRONZE, ORDERS_RAW))):
-        store_summary(warehouse)
-
-    before = warehouse.table(BRONZE, ORDERS_RAW)
-    merged = warehouse.stage(BRONZE, ORDERS_RAW, merge.merge_updates(before, updates))
-    stale = affected_months(before, merged.rows, updates)
-    if warehouse.exists(GOLD, STALE_MONTHS):
-        stale = stale.union(warehouse.table(GOLD, STALE_MONTHS)).distinct()
-    stale = warehouse.replace_table(GOLD, STALE_MONTHS, stale)
-    after = warehouse.commit(merged)
-
-    if months := _months_in(stale):
-        _rewrite_months(warehouse, after, months)
-        warehouse.replace_table(GOLD, STALE_MONTHS, local_table(warehouse.spark, [], stale.schema))
-    log.info("Rewrote %d months of the executive summary", len(months))
-    return warehouse.table(GOLD, EXECUTIVE_MART)
-
-
-def affected_months(before: DataFrame, after: DataFrame, updates: DataFrame) -> DataFrame:
-    """The months whose summary a merge may change; null stands for undated items.
-
-    These are the old and the new month of every changed item, and all months of a buyer whom the
-    merge made a known customer or an unknown one.
-    """
-    ids = updates.select("order_item_id").distinct()
-    columns = ["order_item_id", "update_id", "customer_id", "order_date_dateorders"]
-    old, new = (side.join(ids, "order_item_id", "semi").select(*columns) for side in (before, after))
-    changed = materialize(_on_one_side(old, new).selectExpr("customer_id", _MONTH_OF_ROW).distinct())
-
-    named = changed.select("customer_id")
-    old, new = (side.select("customer_id").distinct().join(named, "customer_id", "semi") for side in (before, after))
-    flipped = _on_one_side(old, new).withColumnRenamed("customer_id", "order_customer_id")
-    purchases = after.selectExpr("order_customer_id", _MONTH_OF_ROW).distinct()
-    months = union_all([changed, purchases.join(flipped, "order_customer_id")])
-    return months.select(MONTH).distinct()
-
+    """Merge `updates` into bronze, bring the stored summary up to date and return it."""
+    merge.upsert(warehouse, updates)
+    return refresh_summary(warehouse)
 
-def _on_one_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The rows that only one of two frames without repeats has."""
-    return left.union(right).groupBy(*left.columns).count().where("count = 1").drop("count")
 
+def refresh_summary(warehouse: Warehouse) -> DataFrame:
+    """Rewrite the months whose items have changed, and those of buyers who became known or unknown customers.
 
-def _months_in(rows: DataFrame) -> set[str | None]:
-    return {row[MONTH] for row in collect_at_most(rows.select(MONTH).distinct(), _MOST_MONTHS, "months")}
-
+    If the partitions that the summary reflects are unknown or gone, it is rebuilt.
+    """
+    spark, noted = warehouse.spark, warehouse.note(GOLD, EXECUTIVE_MART)
+    if noted is None or not merge.is_stored_by_month(warehouse):
+        return store_summary(warehouse)
+    before, now = dict(noted), warehouse.partitions(BRONZE, ORDERS_RAW)
+    if not (changed := {month for month in before | now if before.get(month) != now.get(month)}):
+        return warehouse.table(GOLD, EXECUTIVE_MART)
+    replaced = [before[month] for month in changed & before.keys()]
+    if changed >= now.keys() or not all(storage.exists(spark, folder) for folder in replaced):
+        return store_summary(warehouse)
 
-def _rewrite_months(warehouse: Warehouse, bronze: DataFrame, months: set[str | None]) -> None:
-    mart = MARTS[EXECUTIVE_MART]
-    wanted = F.coalesce(F.col(MONTH), F.lit("")).isin(*(month or "" for month in months))
-    rows = materialize(mart.compute(where_computed(star.items_from_bronze(bronze, mart.attributes), wanted)))
-    warehouse.replace_partitions(GOLD, EXECUTIVE_MART, rows)
-    for month in months - _months_in(rows):
-        warehouse.empty_partition(GOLD, EXECUTIVE_MART, month)
+    bronze = warehouse.table(BRONZE, ORDERS_RAW)
+    new, others = merge.in_months(bronze, changed), merge.in_months(bronze, now.keys() - changed)
+    with scratch(spark) as store:
+        known, flipped = _customers(spark.read.parquet(*replaced) if replaced else new.limit(0), new, others, store)
+        if not flipped.isEmpty():
+            changed |= merge.months_of(others.join(flipped.toDF("order_customer_id"), "order_customer_id", "semi"))
+            known = bronze.select("customer_id")
+        customers = {"dim_customer": known.toDF("customer_key").distinct()}
+        rows = MARTS[EXECUTIVE_MART].from_bronze(merge.in_months(bronze, changed), dimensions=customers)
+        log.info("Rewriting %d months of the executive summary", len(changed))
+        stored = warehouse.partitions(GOLD, EXECUTIVE_MART)
+        return _commit(warehouse, rows, {month: folder for month, folder in stored.items() if month not in changed})
+
+
+def _customers(old: DataFrame, new: DataFrame, others: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The known customers that matter to the changed months, and those who are known only before or only now.
+
+    Of the other months, one column is read once and narrowed to the ids in question before any shuffle.
+    """
+    named_before, named_now = (rows.select("customer_id").dropna() for rows in (old, new))
+    named_once = named_before.subtract(named_now).union(named_now.subtract(named_before))
+    in_question = store(named_once.union(new.select("order_customer_id").dropna().subtract(named_now)))
+    elsewhere = in_question
+    if not in_question.isEmpty():
+        elsewhere = store(others.select("customer_id").join(in_question, "customer_id", "semi").distinct())
+    return named_now.union(elsewhere), store(named_once.subtract(elsewhere))
+
+
+def _commit(warehouse: Warehouse, rows: DataFrame, keeping: Partitions) -> DataFrame:
+    reflected = list(warehouse.partitions(BRONZE, ORDERS_RAW).items())
+    return warehouse.commit(warehouse.stage(GOLD, EXECUTIVE_MART, rows, MONTH, keeping, note=reflected))

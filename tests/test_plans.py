@@ -3,7 +3,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from quaymart.plans import build, daily, exports, incremental, queries
+from quaymart.ingest import merge, repair
+from quaymart.plans import build, daily, exports, incremental, queries, recovery
 from quaymart.plans.publish import publish
 from quaymart.sources.catalog import BRONZE, GOLD, ORDERS_RAW, SILVER, Warehouse
 from quaymart.warehouse.marts import EXECUTIVE_MART, FEATURE_MART, MARTS
@@ -130,9 +131,57 @@ def test_only_affected_months_are_rewritten(summarised, corrections):
     assert summary_files(summarised) == files
 
 
-@pytest.mark.parametrize("step", ["replace_partitions", "empty_partition"])
-def test_next_merge_finishes_a_stopped_refresh(spark, summarised, corrections, monkeypatch, step):
-    with stopping(monkeypatch, Warehouse, step), pytest.raises(Stop):
+def assert_is_current(summary, warehouse) -> None:
+    assert_same_rows(summary, MARTS[EXECUTIVE_MART].from_bronze(warehouse.table(BRONZE, ORDERS_RAW)))
+
+
+@pytest.mark.parametrize("commit", [1, 2])
+def test_next_merge_finishes_a_stopped_refresh(spark, summarised, corrections, monkeypatch, commit):
+    with stopping(monkeypatch, Warehouse, "commit", commit), pytest.raises(Stop):
         incremental.merge_and_refresh(summarised, corrections)
-    summary = incremental.merge_and_refresh(summarised, updates(spark, (9, 1, ordered_in(9, 9))))
-    assert_same_rows(summary, MARTS[EXECUTIVE_MART].from_bronze(summarised.table(BRONZE, ORDERS_RAW)))
+    assert_is_current(incremental.merge_and_refresh(summarised, updates(spark, (9, 1, ordered_in(9, 9)))), summarised)
+
+
+def test_refresh_notices_a_merge_that_it_did_not_make(spark, summarised):
+    batch = updates(spark, (1, 1, ordered_in(2, 2, sales_per_customer=500.0)))
+    merge.upsert(summarised, batch)
+    summary = incremental.merge_and_refresh(summarised, batch)
+    assert tuples(summary.where("order_year_month = '2022-02'"), "total_sales") == [(500.0,)]
+    assert_is_current(summary, summarised)
+
+
+def test_an_update_rewrites_only_its_old_and_its_new_month(spark, summarised):
+    before = summarised.partitions(BRONZE, ORDERS_RAW)
+    merged = merge.upsert(summarised, updates(spark, (5, 50, ordered_in(4, 3))))
+    after = summarised.partitions(BRONZE, ORDERS_RAW)
+    assert {month for month in before if after.get(month) != before[month]} == {None, "2022-04"}
+    assert tuples(merged.where("action != 'kept'"), "order_item_id", "action") == [(3, "updated")]
+    assert merged.count() == 6
+
+    merge.upsert(summarised, updates(spark, (6, 40, ordered_in(1, 3))))
+    assert summarised.partitions(BRONZE, ORDERS_RAW) == after
+
+
+SOURCE_HEADERS = {
+    "order_date_dateorders": "order date (DateOrders)",
+    "days_for_shipping_real": "Days for shipping (real)",
+}
+
+
+def test_recovery_from_files_with_the_source_headers_survives_a_stop(warehouse, tmp_path, monkeypatch):
+    content = extract(order(1), order(1), order(None), order(2, order_item_quantity="two"))
+    for name, spelling in SOURCE_HEADERS.items():
+        content = content.replace(name.replace("_", " ").title().encode(), spelling.encode())
+    (tmp_path / "raw.csv").write_bytes(content)
+    with stopping(monkeypatch, Warehouse, "commit", at_call=2), pytest.raises(Stop):
+        recovery.recover(f"{tmp_path}/raw.csv", warehouse)
+    assert set(tuples(recovery.recover(f"{tmp_path}/raw.csv", warehouse), "status")) == {("OK",)}
+    facts = tuples(read_model(warehouse, FACT), "order_item_id", "order_date_key", "delivery_delay_days")
+    assert facts == [(None, 20220307, 1), (1, 20220307, 1), (1, 20220307, 1)]
+
+
+def test_a_table_loaded_under_the_source_headers_is_repaired_and_staged(spark, warehouse):
+    warehouse.replace_table(BRONZE, ORDERS_RAW, orders(spark, order(1)).withColumnsRenamed(SOURCE_HEADERS))
+    repair.normalize_columns(warehouse, [ORDERS_RAW])
+    build.build_silver(warehouse, ["stg_orders"])
+    assert tuples(read_model(warehouse, "stg_orders"), "order_year_month", "delivery_delay_days") == [("2022-03", 1)]
