@@ -5,14 +5,16 @@ Reports go to a new folder below `spark.checkpoint.dir`; the command line takes
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.ml import cases, dataset, encoding, evaluation, explanation, logistic, scenarios, shapley, training
 from quaymart.ml.features import engineer
-from quaymart.ml.model import LINEAR, TREES, Model, load_models
+from quaymart.ml.model import LINEAR, TREES, with_models
 from quaymart.ml.scoring import distinct_items, score
-from quaymart.ml.split import TEST, TRAIN, stratified_split
+from quaymart.ml.split import SETS, TEST, TRAIN, split_by_order, stratified_split
 from quaymart.operators.concurrency import for_each
 from quaymart.operators.joins import lookup
 from quaymart.operators.sizing import materialize
@@ -36,7 +38,7 @@ def _stored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature mart's ids and labels, which need none of its joins."""
     raw = read_table(spark, data_dir, ORDERS_RAW)
-    return raw.selectExpr("order_item_id", f"late_delivery_risk AS {TARGET}").dropna(subset=TARGET)
+    return raw.selectExpr("order_item_id", "order_id", f"late_delivery_risk AS {TARGET}").dropna(subset=TARGET)
 
 
 def _new_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +49,9 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.usable_scores(read_table(spark, data_dir, "risk_scores"))
 
 
-def _models(spark: SparkSession, data_dir: str, family: str | None = None) -> list[Model]:
+def _models(spark: SparkSession, data_dir: str, family: str | None = None) -> DataFrame:
     table = read_table(spark, data_dir, "saved_models")
-    return load_models(table.where(F.col("model_family") == family) if family else table)
+    return table.where(F.col("model_family") == family) if family else table
 
 
 def _report(rows: DataFrame, name: str, one_per: str | None = None) -> DataFrame:
@@ -83,12 +85,22 @@ def engineered_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_labelled_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled item's set. Set sizes, class shares and class weight are written as JSON."""
-    labels = _labels(spark, data_dir).withColumnRenamed(TARGET, "target")
+    labels = _labels(spark, data_dir).withColumnRenamed(TARGET, "target").drop("order_id")
     split = stratified_split(labels.where("target IN (0, 1)").distinct())
     write_json(spark, f"{run_folder(spark, 'reports')}/split.json", split.report())
     return split.items
 
 
+def split_whole_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each labelled item's set if orders stay whole. Each set's orders, items and class shares are written as JSON."""
+    labels = _labels(spark, data_dir).withColumnRenamed(TARGET, "target")
+    split, orders = split_by_order(labels.where("target IN (0, 1)").distinct())
+    report = split.report()
+    report |= {name: {"orders": orders.size(name), **report[name]} for name in SETS}
+    write_json(spark, f"{run_folder(spark, 'reports')}/split.json", report)
+    return split.items
+
+
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-hot slot of every category."""
     return encoding.fit_vocabulary(engineered_features(spark, data_dir))
@@ -225,36 +237,41 @@ def representative_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new order item scored and labelled by every saved model."""
-    return _report(score(_new_items(spark, data_dir), _models(spark, data_dir)).drop("threshold"), "predictions")
+    scored = with_models(_models(spark, data_dir), partial(score, _new_items(spark, data_dir)))
+    return _report(scored.drop("threshold"), "predictions")
 
 
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every what-if order scored by every saved model."""
-    wanted = read_table(spark, data_dir, "order_scenarios")
-    scored = scenarios.score_scenarios(wanted, _stored_mart(spark, data_dir), _models(spark, data_dir))
+    wanted, mart = read_table(spark, data_dir, "order_scenarios"), _stored_mart(spark, data_dir)
+    scored = with_models(_models(spark, data_dir), partial(scenarios.score_scenarios, wanted, mart))
     return _report(scored, "scenario_predictions")
 
 
 def linear_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new item's contribution per term of each linear model."""
-    models = _models(spark, data_dir, LINEAR)
-    return shapley.contributions(_new_items(spark, data_dir), models, engineered_features(spark, data_dir))
+    items, background = _new_items(spark, data_dir), engineered_features(spark, data_dir)
+    return with_models(_models(spark, data_dir, LINEAR), partial(shapley.contributions, items, background=background))
 
 
 def tree_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new item's contribution per term of each tree model."""
-    return shapley.contributions(_new_items(spark, data_dir), _models(spark, data_dir, TREES)).drop("term_value")
+    explain = partial(shapley.contributions, _new_items(spark, data_dir))
+    return with_models(_models(spark, data_dir, TREES), explain).drop("term_value")
 
 
 def global_shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's terms by their mean absolute contribution over all new items."""
-    models = _models(spark, data_dir)
-    explained = shapley.contributions(_new_items(spark, data_dir), models, engineered_features(spark, data_dir))
-    return _report(shapley.global_importance(explained, models), "shapley_importance")
+    items, background = _new_items(spark, data_dir), engineered_features(spark, data_dir)
+    ranking = with_models(_models(spark, data_dir), partial(shapley.global_importance, items, background=background))
+    return _report(ranking, "shapley_importance")
 
 
 def explain_representative_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved model, telling labelled items and the main factors of their risk."""
-    mart, models = _stored_mart(spark, data_dir), _models(spark, data_dir)
+    mart = _stored_mart(spark, data_dir)
     labelled = engineer(training.labelled_items(mart))
-    return explanation.explain_cases(labelled, models, engineer(mart), run_folder(spark, "reports"))
+    return with_models(
+        _models(spark, data_dir),
+        lambda models: explanation.explain_cases(labelled, models, engineer(mart), run_folder(spark, "reports")),
+    )

@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaymart.operators.joins import lookup
+from quaymart.operators.sizing import materialize
+
 SEED = 42
 TRAIN, VALIDATION, TEST = SETS = ("train", "validation", "test")
 
@@ -44,13 +47,13 @@ class Split:
         return {**sets, "late_weight": self.late_weight}
 
 
-def stratified_split(items: DataFrame, seed: int = SEED) -> Split:
-    """Split distinct items (`order_item_id`, `target` of 0 or 1) with equal class balance.
+def stratified_split(items: DataFrame, seed: int = SEED, key: str = "order_item_id") -> Split:
+    """Split distinct items (`key`, `target` of 0 or 1) with equal class balance.
 
     A seeded hash of the id puts each item in a bucket, and each class's bucket counts say where to
     cut. Nothing is sorted or joined, and row order and partitioning have no influence.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "order_item_id"), F.lit(_BUCKETS))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(_BUCKETS))
     counts = items.groupBy("target", bucket.alias("bucket")).agg(F.count("*").alias("n"))
     of_class = Window.partitionBy("target")
     middle = (F.sum("n").over(of_class.orderBy("bucket")) - F.col("n") / 2) / F.sum("n").over(of_class)
@@ -63,3 +66,16 @@ def stratified_split(items: DataFrame, seed: int = SEED) -> Split:
         sizes[name, target] = size
         assigned = F.when((F.col("target") == target) & (bucket >= first_bucket), name).otherwise(assigned)
     return Split(items.withColumn("split", assigned), sizes)
+
+
+def split_by_order(items: DataFrame, seed: int = SEED) -> tuple[Split, Split]:
+    """The split of the items and that of their orders, which stay whole so that no label leaks through a sibling.
+
+    An order's class is the highest `target` of its items. An item without an `order_id` is an order by itself.
+    """
+    keyed = items.withColumn("_order", F.expr("struct(coalesce(order_id, order_item_id), int(order_id IS NULL))"))
+    classes = materialize(keyed.groupBy("_order").agg(F.max("target").alias("target")))
+    orders = stratified_split(classes, seed, key="_order")
+    assigned = materialize(lookup(keyed, orders.items.drop("target"), "_order").drop("_order"))
+    counts = {(name, target): size for name, target, size in assigned.groupBy("split", "target").count().collect()}
+    return Split(assigned, dict.fromkeys(orders.sizes, 0) | counts), orders

@@ -10,7 +10,7 @@ from quaymart.ml import explanation, queries, training
 from quaymart.ml.features import FEATURE_SETS
 from quaymart.ml.model import load_models
 from quaymart.ml.scoring import score
-from quaymart.ml.split import stratified_split
+from quaymart.ml.split import split_by_order, stratified_split
 from quaymart.sources.csv_files import read_csv
 from quaymart.sources.schemas import MissingColumnsError
 from quaymart.warehouse.marts import FEATURE_MART, MARTS, TARGET
@@ -50,6 +50,30 @@ def test_split_follows_the_seed_and_not_the_order(spark):
     assert all(abs(mean - 2000) < 150 for _, mean in split.groupBy("split").avg("order_item_id").collect())
 
 
+def test_orders_stay_whole_and_keep_the_shares_in_each_class(spark, either_size):
+    order_id = "CASE WHEN id < 1000 THEN 2950 WHEN id < 2900 THEN id div 2 END AS order_id"
+    items = spark.range(3000).selectExpr("id AS order_item_id", order_id, "int(id % 8 = 0) AS target")
+    split, orders_split = split_by_order(items)
+    rows = split.items.toPandas()
+    by_order = rows.groupby(rows["order_id"].fillna(-rows["order_item_id"]))
+    assert len(rows) == sum(split.sizes.values()) == 3000 and (by_order["split"].nunique() == 1).all()
+    assert Counter(zip(by_order["split"].first(), by_order["target"].max(), strict=True)) == orders_split.sizes
+    for target, size in by_order["target"].max().value_counts().items():
+        assert abs(orders_split.sizes["train", target] - 0.7 * size) <= 2
+    assert tuples(split_by_order(items.repartition(3))[0].items) == tuples(split.items)
+
+
+@pytest.mark.parametrize("query", [queries.split_labelled_items, queries.split_whole_orders])
+def test_split_queries_report_their_sets(spark, untidy_dir, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(queries, "run_folder", lambda *_: str(tmp_path))
+    rows = query(spark, untidy_dir).toPandas()
+    report = json.loads((tmp_path / "split.json").read_text())
+    assert rows["order_item_id"].is_unique and list(rows.columns[-2:]) == ["target", "split"]
+    for name, own in rows.groupby("split"):
+        assert report[name]["items"] == len(own)
+        assert report[name]["class_shares"][1] == pytest.approx(own["target"].mean())
+
+
 def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, medium_dir):
     mart = by_sql(medium_dir, FEATURE_MART).to_pandas()
     estimates = queries.approx_feature_quantiles(spark, medium_dir).collect()
