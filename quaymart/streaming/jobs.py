@@ -9,16 +9,17 @@ grows with the ids therefore lives in RocksDB, on disk, unless the session names
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quaymart.ml.features import engineer
-from quaymart.ml.model import Model
+from quaymart.ml.model import with_models
 from quaymart.ml.scoring import score
 from quaymart.quality.load_rules import failed_columns
+from quaymart.session import ship_package
 from quaymart.sources.catalog import BRONZE, GOLD, Warehouse
 from quaymart.streaming.sinks import batch_appender, start
 from quaymart.warehouse import marts, star
@@ -29,9 +30,26 @@ MARKET_MONTH_KPIS = "market_month_kpis"
 ALERTS = "late_risk_alerts"
 
 
+def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop repeats of a key within each Arrow batch, before any shuffle.
+
+    Spark's streaming deduplication combines nothing, so a flood of one id would all reach one task.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(keys, keys), pa.array(range(len(keys)), pa.int32()))
+
+    return rows.where(is_first.asNondeterministic()(key))
+
+
+def _once_each(rows: DataFrame, key: str) -> DataFrame:
+    return without_nearby_copies(rows, key).dropDuplicates([key])
+
+
 def load_validated(deliveries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each delivery once: to bronze if it keeps the row rules, else to the quarantine."""
-    checked = deliveries.dropDuplicates(["update_id"]).withColumn("failed_columns", failed_columns())
+    checked = _once_each(deliveries, "update_id").withColumn("failed_columns", failed_columns())
     accept = batch_appender(warehouse, BRONZE, ACCEPTED, deliveries.schema)
     reject = batch_appender(warehouse, BRONZE, QUARANTINE, checked.schema)
 
@@ -46,8 +64,13 @@ def load_validated(deliveries: DataFrame, warehouse: Warehouse, every: str | Non
     return start(checked, route, warehouse, ACCEPTED, every)
 
 
-def track_market_months(orders: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep a table of each month's and market's sales and delivery risk current."""
+def track_market_months(
+    orders: DataFrame, warehouse: Warehouse, every: str | None = None, kept_versions: int = 10
+) -> StreamingQuery:
+    """Keep a table of each month's and market's sales and delivery risk current.
+
+    Each batch commits a new version. The latest `kept_versions` of a run stay, for readers that are under way.
+    """
     figures = marts.summarise(
         star.items_from_bronze(orders, ["market"]),
         marts.MONTH,
@@ -61,18 +84,26 @@ def track_market_months(orders: DataFrame, warehouse: Warehouse, every: str | No
 
     def store(all_groups: DataFrame, batch_id: int) -> None:
         warehouse.replace_table(GOLD, MARKET_MONTH_KPIS, all_groups)
+        warehouse.retain(GOLD, MARKET_MONTH_KPIS, kept_versions)
 
     return start(figures, store, warehouse, MARKET_MONTH_KPIS, every, output_mode="complete")
 
 
-def raise_alerts(
-    items: DataFrame, models: Sequence[Model], warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Append one alert for each item and model that predicts it late. Only alerts enter the state."""
-    alerts = (
-        score(engineer(items), models, ["order_item_id", "order_id", "shipping_mode"])
-        .where("predicted_late = 1")
-        .select("order_item_id", "model_id", "order_id", "shipping_mode", "probability")
-        .dropDuplicates(["order_item_id", "model_id"])
-    )
-    return start(alerts, batch_appender(warehouse, GOLD, ALERTS, alerts.schema), warehouse, ALERTS, every)
+def raise_alerts(items: DataFrame, models: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Append one alert for each item and each of the saved `models` that predicts it late."""
+    ship_package(warehouse.spark)
+    shown = ["order_item_id", "order_id", "shipping_mode"]
+
+    def alerts(scored: DataFrame) -> DataFrame:
+        return scored.where("predicted_late = 1").select("order_item_id", "model_id", *shown[1:], "probability")
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        try:
+            batch.persist().count()
+            append(alerts(with_models(models, lambda some: score(batch, some, shown))), batch_id)
+        finally:
+            batch.unpersist()
+
+    fresh = engineer(_once_each(items, "order_item_id"))
+    append = batch_appender(warehouse, GOLD, ALERTS, alerts(score(fresh, [], shown)).schema)
+    return start(fresh, alert, warehouse, ALERTS, every)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymart.ml.model import load_models
 from quaymart.sources.catalog import BRONZE, GOLD, ORDERS_RAW, Warehouse
 from quaymart.sources.tables import read_table, stream_table
 from quaymart.streaming import jobs
@@ -35,6 +34,6 @@ def market_month_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the new orders past the saved models; the alerts raised."""
     warehouse = Warehouse.for_one_run(spark)
-    models = load_models(read_table(spark, data_dir, "saved_models"))
+    models = read_table(spark, data_dir, "saved_models")
     jobs.raise_alerts(stream_table(spark, data_dir, "new_orders"), models, warehouse).awaitTermination()
     return warehouse.table(GOLD, jobs.ALERTS).drop("batch_id")

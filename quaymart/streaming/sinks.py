@@ -20,13 +20,10 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 def batch_appender(warehouse: Warehouse, layer: str, name: str, schema: StructType) -> BatchWriter:
     """Append each batch as a partition of its own, which a replayed batch simply writes again."""
-
-    def labelled(rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-
     if not warehouse.exists(layer, name):
-        warehouse.replace_table(layer, name, labelled(local_table(warehouse.spark, [], schema), 0), "batch_id")
-    return lambda rows, batch_id: warehouse.replace_partitions(layer, name, labelled(rows, batch_id))
+        empty = local_table(warehouse.spark, [], schema).withColumn("batch_id", F.lit(0).cast("bigint"))
+        warehouse.replace_table(layer, name, empty, "batch_id")
+    return lambda rows, batch_id: warehouse.write_partition(layer, name, batch_id, rows)
 
 
 def start(

@@ -5,7 +5,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quaymart.ml.model import load_models
 from quaymart.sources.catalog import BRONZE, GOLD, Warehouse
 from quaymart.sources.tables import read_table, stream_files
 from quaymart.streaming import jobs, queries
@@ -30,7 +29,7 @@ def run_with_a_stop(spark, untidy_dir, tmp_path, monkeypatch):
 
 
 def test_validated_load(spark, warehouse, untidy_dir, run_with_a_stop):
-    run_with_a_stop("order_updates", lambda rows: jobs.load_validated(rows, warehouse), "replace_partitions", 4)
+    run_with_a_stop("order_updates", lambda rows: jobs.load_validated(rows, warehouse), "write_partition", 4)
     assert_same_rows(queries.delivery_destinations(warehouse), by_sql(untidy_dir, "delivery_destinations"))
     accepted = warehouse.table(BRONZE, jobs.ACCEPTED).drop("batch_id")
     assert accepted.exceptAll(read_table(spark, untidy_dir, "order_updates")).isEmpty()
@@ -42,6 +41,14 @@ def test_market_months(warehouse, untidy_dir, run_with_a_stop):
 
 
 def test_alerts(spark, warehouse, untidy_dir, run_with_a_stop):
-    models = load_models(read_table(spark, untidy_dir, "saved_models"))
-    run_with_a_stop("new_orders", lambda rows: jobs.raise_alerts(rows, models, warehouse), "replace_partitions", 2)
+    models = read_table(spark, untidy_dir, "saved_models")
+    run_with_a_stop("new_orders", lambda rows: jobs.raise_alerts(rows, models, warehouse), "write_partition", 2)
     assert_same_rows(warehouse.table(GOLD, jobs.ALERTS).drop("batch_id"), by_sql(untidy_dir, "late_risk_alerts"))
+
+
+def test_a_flood_of_one_id_is_thinned_before_the_shuffle(spark):
+    batch = spark.range(200_000, numPartitions=2).selectExpr("if(id % 100 = 0, nullif(id, 500), 7) AS key")
+    thinned = jobs.without_nearby_copies(batch, "key")
+    assert "Exchange" not in thinned._jdf.queryExecution().executedPlan().toString()
+    assert thinned.where("key = 7").count() <= 20
+    assert_same_rows(thinned.distinct(), batch.distinct())
