@@ -23,6 +23,7 @@ MONTH_STATUS = Bands({0.58: "Rủi ro", 0.50: "Cần theo dõi"}, "Ổn định"
 
 SCORECARD_MONTHS = 24
 NOT_AVAILABLE = "N/A"
+DAYS_UNIT = " ngày"
 
 CARD_FORMATS = {
     "total_orders": display.whole_number,
@@ -35,9 +36,9 @@ CARD_FORMATS = {
     "profit_margin": display.percent,
     "late_order_items": display.whole_number,
     "late_delivery_rate": display.percent,
-    "avg_shipping_days_real": partial(display.formatted, "%.2f ngày"),
-    "avg_shipping_days_scheduled": partial(display.formatted, "%.2f ngày"),
-    "avg_shipping_variance": partial(display.formatted, "%.2fd"),
+    "avg_shipping_days_real": partial(display.days, unit=DAYS_UNIT),
+    "avg_shipping_days_scheduled": partial(display.days, unit=DAYS_UNIT),
+    "avg_shipping_variance": partial(display.days, unit="d"),
 }
 
 
@@ -64,6 +65,10 @@ def market_figures(summary: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return summary.dropna(subset="market").groupBy(*within, "market").agg(*_business_figures())
 
 
+def month_figures(summary: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    return summary.groupBy(*within, MONTH).agg(*_business_figures())
+
+
 def market_summary(summary: DataFrame) -> DataFrame:
     """The markets compared on volume, share of sales, margin and lateness."""
     return market_figures(summary).select(
@@ -96,7 +101,7 @@ def health_flags(summary: DataFrame) -> DataFrame:
 
 def monthly_scorecard(summary: DataFrame, months: int = SCORECARD_MONTHS) -> DataFrame:
     """The latest months with their margin and a status for their late rate."""
-    figures = summary.groupBy(MONTH).agg(*_business_figures())
+    figures = month_figures(summary)
     return top(figures, months, F.desc(MONTH)).select(
         MONTH,
         "position",

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from quaymart.warehouse.marts import MONTH
 
 CHOICES = ("market", "shipping_mode", "customer_segment")
 
+# Up to so many different choices become part of the query itself; more are joined.
+LISTED_CHOICES = 64
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -32,13 +37,17 @@ class Selection:
     shipping_mode: str | None = None
     customer_segment: str | None = None
 
-    def keep(self, mart: DataFrame) -> DataFrame:
-        """The selected rows. The dashboard always has a date range, so undated rows never show."""
+    def keep(self, mart: DataFrame, is_stored: bool = True) -> DataFrame:
+        """The selected rows. The dashboard always has a date range, so undated rows never show.
+
+        The range reaches the scan of a stored mart. In any other it is applied to the months once they are parsed.
+        """
         if MONTH in mart.columns:
-            dated = F.col(MONTH).isNotNull()
+            month, dated = F.col(MONTH), F.col(MONTH).isNotNull()
             if self.date_from and self.date_to:
-                dated = F.expr(month_start(MONTH)).between(self.date_from, self.date_to)
-            mart = where_computed(mart, dated)
+                first, last = (day.isoformat()[:7] for day in (self.date_from, self.date_to))
+                dated = (month >= first if self.date_from.day == 1 else month > first) & (month <= last)
+            mart = mart.where(dated) if is_stored else where_computed(mart, dated)
         for name in CHOICES:
             if name in mart.columns and getattr(self, name) is not None:
                 mart = mart.where(F.col(name) == getattr(self, name))
@@ -66,9 +75,22 @@ def under_each_filter(rows: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def under_each_choice(items: DataFrame, filters: DataFrame) -> DataFrame:
-    """For rows that dates don't restrict: filters that differ only in dates share their `choices`."""
-    wanted = filters.select(choices(), F.lit(True).alias("wanted")).distinct()
-    return lookup(_with_matching_choices(items, CHOICES), wanted, "choices").where("wanted").drop("wanted")
+    """For rows that dates don't restrict: filters that differ only in dates share their `choices`.
+
+    While the choices are few, an item is repeated only for those that keep it.
+    """
+    wanted = filters.select(choices()).distinct()
+    listed = [row.choices.asDict() for row in wanted.limit(LISTED_CHOICES + 1).collect()]
+    if not 0 < len(listed) <= LISTED_CHOICES:
+        offered = _with_matching_choices(items, CHOICES)
+        return lookup(offered, wanted.withColumn("wanted", F.lit(True)), "choices").where("wanted").drop("wanted")
+
+    def if_kept(chosen: dict[str, str | None]) -> Column:
+        tests = (F.col(name) == value for name, value in chosen.items() if value is not None)
+        label = F.struct(*(F.lit(value).cast("string").alias(name) for name, value in chosen.items()))
+        return F.when(reduce(and_, tests, F.lit(True)), label)
+
+    return items.withColumn("choices", F.explode(F.array_compact(F.array(*map(if_kept, listed)))))
 
 
 def _with_matching_choices(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymart.dashboard import delivery, executive, filters, replies, risk, sales, selections
+from quaymart.dashboard import delivery, executive, filters, replies, risk, sales, selections, wording
 from quaymart.dashboard.refresh import OPENING_VIEW, refresh_panels
 from quaymart.operators.concurrency import for_each
+from quaymart.operators.sizing import materialize
 from quaymart.sources.catalog import GOLD, ORDERS_RAW, Warehouse
 from quaymart.sources.storage import run_folder
 from quaymart.sources.tables import read_table
@@ -21,16 +22,19 @@ from quaymart.warehouse.marts import (
     SALES_MART,
 )
 from quaymart.warehouse.queries import compute_mart
-from quaymart.warehouse.star import items_from_bronze
+from quaymart.warehouse.star import dimensions_from_bronze, items_from_bronze
 
 
 def _shown(spark: SparkSession, data_dir: str, mart: str, only: Sequence[str] | None = None) -> DataFrame:
-    return OPENING_VIEW.keep(compute_mart(spark, data_dir, mart, only))
+    return OPENING_VIEW.keep(compute_mart(spark, data_dir, mart, only), is_stored=False)
 
 
 def _marts(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several marts that share their dimensions."""
     raw = read_table(spark, data_dir, ORDERS_RAW)
-    return for_each(spark, lambda name: MARTS[name].from_bronze(raw), names)
+    needed = dimensions_from_bronze(raw, [attribute for name in names for attribute in MARTS[name].attributes])
+    shared = dict(zip(needed, for_each(spark, materialize, needed.values()), strict=True))
+    return for_each(spark, lambda name: MARTS[name].from_bronze(raw, dimensions=shared), names)
 
 
 def _filters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +70,8 @@ def kpi_badges(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's orders, customers and late rate as shown and as they truly are."""
     mart = MARTS[EXECUTIVE_MART]
-    items = OPENING_VIEW.keep(items_from_bronze(read_table(spark, data_dir, ORDERS_RAW), mart.attributes))
+    items = items_from_bronze(read_table(spark, data_dir, ORDERS_RAW), mart.attributes)
+    items = OPENING_VIEW.keep(items, is_stored=False)
     return executive.summary_bias(mart.compute(items), items)
 
 
@@ -82,6 +87,20 @@ def assistant_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return selections.assistant_context(mart, _filters(spark, data_dir))
 
 
+def assistant_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assistant's whole data briefing, in words, under every saved selection."""
+    summary, features, sales_mart = _marts(spark, data_dir, EXECUTIVE_MART, FEATURE_MART, SALES_MART)
+    saved = _filters(spark, data_dir)
+    kpis = selections.filtered_kpis(summary, features, saved)
+    return wording.assistant_briefing(kpis, selections.assistant_context(sales_mart, saved), saved)
+
+
+def display_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formatted service-level, market and scorecard tables under every saved selection."""
+    delivery_mart, summary = _marts(spark, data_dir, DELIVERY_MART, EXECUTIVE_MART)
+    return wording.display_tables(delivery_mart, materialize(summary), _filters(spark, data_dir))
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct orders and customers under every saved selection."""
     raw = read_table(spark, data_dir, ORDERS_RAW)

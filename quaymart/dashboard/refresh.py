@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaymart.dashboard import delivery, executive, risk, sales, selections
+from quaymart.dashboard import delivery, executive, risk, sales, selections, wording
 from quaymart.dashboard.filters import Selection, filter_options
 from quaymart.operators.concurrency import for_each
 from quaymart.sources.catalog import GOLD, Warehouse
@@ -50,6 +50,7 @@ SELECTION_PANELS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "dash_insight_summary": (selections.insight_summary, [DELIVERY_MART, SALES_MART, EXECUTIVE_MART, FEATURE_MART]),
     "dash_filtered_kpis": (selections.filtered_kpis, [EXECUTIVE_MART, FEATURE_MART]),
     "dash_assistant_context": (selections.assistant_context, [SALES_MART]),
+    "dash_display_tables": (wording.display_tables, [DELIVERY_MART, EXECUTIVE_MART]),
 }
 
 
@@ -70,8 +71,12 @@ def refresh_selections(warehouse: Warehouse, filters: DataFrame, folder: str) ->
         for name, (panel, marts) in SELECTION_PANELS.items()
     }
     sizes = _store(spark, panels, folder)
-    badges = partial(selections.kpi_badges, spark.read.parquet(f"{folder}/dash_filtered_kpis"))
-    return sizes.union(_store(spark, {"dash_kpi_badges": badges}, folder))
+    kpis, context = (spark.read.parquet(f"{folder}/dash_{name}") for name in ("filtered_kpis", "assistant_context"))
+    worded = {
+        "dash_kpi_badges": partial(selections.kpi_badges, kpis),
+        "dash_assistant_briefing": partial(wording.assistant_briefing, kpis, context, filters),
+    }
+    return sizes.union(_store(spark, worded, folder))
 
 
 def _store(spark: SparkSession, panels: dict[str, Callable[[], DataFrame]], folder: str) -> DataFrame:

@@ -1,32 +1,62 @@
-"""Numbers as the dashboard shows them. Null stays null."""
+"""Numbers as the dashboard shows them. Null stays null.
+
+A figure is first rounded to nine decimals, so that the order of summation changes neither its sign
+nor its last digit, and then half to even.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def formatted(pattern: str, value: Column) -> Column:
-    return F.when(value.isNotNull(), F.format_string(pattern, value))
+def _settled(value: Column) -> Column:
+    return value.try_cast("decimal(30, 9)")
+
+
+def _text(value: Column, decimals: int, scale: str = "1", plus: str = "", thousands: str = "") -> Column:
+    settled = _settled(value)
+    digits = F.format_number(F.bround(F.abs(settled) * F.expr(f"{scale}BD"), decimals), decimals)
+    return F.concat(F.when(settled < 0, "-").otherwise(plus), F.replace(digits, F.lit(","), F.lit(thousands)))
+
+
+def formatted(pattern: str, *texts: Column) -> Column:
+    """The texts in the places of the pattern's `%s`; null if any of them is."""
+    return F.when(F.concat(*texts).isNotNull(), F.format_string(pattern, *texts))
 
 
 def whole_number(value: Column) -> Column:
     """Like '12,345'."""
-    return formatted("%,.0f", value)
+    return _text(value, 0, thousands=",")
+
+
+def dollars(value: Column) -> Column:
+    """Like '$1,234,567' or '$-4,200'."""
+    return F.concat(F.lit("$"), whole_number(value))
 
 
 def money(value: Column) -> Column:
     """Like '$1.23M', '$12.3K' or '$-4,200'."""
     return (
-        F.when(value >= 1e6, formatted("$%.2fM", value / 1e6))
-        .when(value >= 1e3, formatted("$%.1fK", value / 1e3))
-        .otherwise(formatted("$%,.0f", value))
+        F.when(_settled(value) >= 10**6, formatted("$%sM", _text(value, 2, scale="0.000001")))
+        .when(_settled(value) >= 10**3, formatted("$%sK", _text(value, 1, scale="0.001")))
+        .otherwise(dollars(value))
     )
 
 
 def percent(value: Column) -> Column:
     """Like '51.2%'."""
-    return formatted("%.1f%%", value * 100)
+    return F.concat(_text(value, 1, scale="100"), F.lit("%"))
+
+
+def days(value: Column, unit: str = "") -> Column:
+    """Like '3.20' or '-0.40d'."""
+    return F.concat(_text(value, 2), F.lit(unit))
+
+
+def variance(value: Column, unit: str = "d") -> Column:
+    """Always signed, like '+0.57d', '+0.00d' or '-0.40d'."""
+    return F.concat(_text(value, 2, plus="+"), F.lit(unit))
 
 
 def signed_days(value: Column) -> Column:
     """Like '+0.6d', '0.0d' or '-1.2d'."""
-    return F.when(value > 0, formatted("+%.1fd", value)).otherwise(formatted("%.1fd", value))
+    return F.concat(F.when(_settled(value) > 0, "+").otherwise(""), _text(value, 1), F.lit("d"))

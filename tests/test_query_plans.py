@@ -6,11 +6,16 @@ from datetime import date
 import pytest
 
 from quaymart.dashboard import queries as dashboard
-from quaymart.dashboard.filters import Selection
+from quaymart.dashboard.filters import Selection, under_each_choice
 from quaymart.ml import queries as ml
+from quaymart.ml import shapley
+from quaymart.ml.model import load_models
+from quaymart.ml.scoring import distinct_items
+from quaymart.operators import joins
 from quaymart.plans import build
 from quaymart.plans.queries import loaded_warehouse
 from quaymart.session import session_setting
+from quaymart.sources.tables import read_table
 from quaymart.warehouse import queries as warehouse
 from quaymart.warehouse import star
 from quaymart.warehouse.marts import DELIVERY_MART
@@ -49,8 +54,36 @@ def test_panel_reads_its_columns_only_and_parses_each_date_once(spark, small_dir
 
 def test_selected_market_is_applied_before_the_first_shuffle(spark, small_dir):
     selection = Selection(date(2022, 1, 1), date(2022, 6, 1), market="Africa")
-    below_shuffles = plan(selection.keep(warehouse.compute_mart(spark, small_dir, DELIVERY_MART))).split("Exchange")[-1]
-    assert "Africa" in below_shuffles
+    selected = selection.keep(warehouse.compute_mart(spark, small_dir, DELIVERY_MART), is_stored=False)
+    assert "Africa" in plan(selected).split("Exchange")[-1]
+
+
+def test_date_range_reaches_the_scan_of_a_stored_mart(spark, small_dir):
+    stored = warehouse.mart_executive_summary(spark, small_dir)
+    selected = plan(Selection(date(2022, 1, 15), date(2022, 6, 1)).keep(stored))
+    assert "GreaterThan(order_year_month,2022-01), LessThanOrEqual(order_year_month,2022-06)" in selected
+
+
+@pytest.mark.parametrize(("busy_keys", "shuffle_joins"), [(2, 3), (10_000, 0)])
+def test_chained_lookups_scan_the_facts_once(spark, as_if_large, monkeypatch, busy_keys, shuffle_joins):
+    monkeypatch.setattr(joins, "BUSY_KEYS", busy_keys)
+    facts = spark.range(123).selectExpr("id AS order_item_id", "id % 5 AS a", "id % 7 AS b", "id % 9 AS c")
+    for key in "abc":
+        facts = joins.lookup(facts, spark.range(9).selectExpr(f"id AS {key}", f"-id AS found_{key}"), key)
+    assert plan(facts).count("Range (0, 123") == 1 and plan(facts).count("SortMergeJoin") == shuffle_joins
+
+
+def test_selections_scan_bronze_once_per_mart_and_repeat_items_only_for_wanted_choices(spark, small_dir):
+    assert plan(dashboard.insight_summary(spark, small_dir)).count("orders_raw.parquet") == 4
+    items = read_table(spark, small_dir, "new_orders")
+    repeated = plan(under_each_choice(items, read_table(spark, small_dir, "dashboard_filters")))
+    assert repeated.count("Generate") == 1 and "Join" not in repeated
+
+
+def test_global_importance_makes_no_row_per_item_and_term(spark, small_dir):
+    items = distinct_items(read_table(spark, small_dir, "new_orders"))
+    ranking = shapley.global_importance(items, load_models(read_table(spark, small_dir, "saved_models")), items)
+    assert not any("order_item_id" in node for node in re.findall("Generate .*", plan(ranking)))
 
 
 def test_stored_views_push_filters_down_and_drop_unused_joins(spark, small_dir):
