@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaymart.dashboard.filters import Selection
 from quaymart.dashboard.refresh import refresh_panels, refresh_selections
-from quaymart.functions.headers import PARENTHESISED_NAMES
 from quaymart.ingest import load, repair
 from quaymart.ml import dataset, evaluation, explanation, reports, scenarios, scoring, shapley, training
+from quaymart.ml.boosting import Fitting
 from quaymart.ml.features import engineer
-from quaymart.ml.model import Model, load_models
+from quaymart.ml.model import with_models
 from quaymart.ml.split import TEST, TRAIN
-from quaymart.plans import build, daily, exports, incremental
+from quaymart.plans import build, daily, exports, incremental, recovery
 from quaymart.plans.publish import publish
 from quaymart.quality import inspection, load_rules, model_tests, profile, reconcile
 from quaymart.session import get_session
 from quaymart.sources.catalog import BRONZE, ORDERS_RAW, Warehouse
-from quaymart.sources.csv_files import save_report
+from quaymart.sources.csv_files import save_report, write_csv
 from quaymart.sources.tables import stream_files
 from quaymart.streaming import jobs as streams
 from quaymart.warehouse.marts import FEATURE_MART, KPI_MART
@@ -45,7 +45,6 @@ _OPTIONS = {
     "--min-rows": {"type": int, "help": "fewest rows of a valid load"},
     "--max-rows": {"type": int, "help": "most rows of a valid load"},
     "--expected-rows": {"type": int, "help": "default: the rows of the bronze table"},
-    "--parenthesised-headers": {"action": "store_true", "help": "accept headers like 'Days for shipping (real)'"},
     "--stop-on-failure": {"action": "store_true", "help": "build nothing on a model whose tests fail"},
     "--execute": {"action": "store_true", "help": "copy; without it, only show the plan"},
     "--date-from": {"type": date.fromisoformat},
@@ -54,6 +53,9 @@ _OPTIONS = {
     "--shipping-mode": {},
     "--customer-segment": {},
     "--experiment": {"required": True, "choices": list(training.EXPERIMENTS)},
+    "--bins": {"type": int, "default": Fitting.bins, "help": "most split points of a number"},
+    "--sample-rows": {"type": int, "default": Fitting.sample_rows, "help": "most items that boosted trees learn from"},
+    "--whole-orders": {"action": "store_true", "help": "keep an order's items in one of the three sets"},
     "--explain": {"action": "store_true", "help": "also explain the model on the test items"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int},
@@ -91,22 +93,17 @@ def _bounds(args: Namespace, default: load_rules.RowBounds) -> load_rules.RowBou
     return load_rules.RowBounds(*(usual if own is None else own for own, usual in zip(given, default, strict=True)))
 
 
-def _aliases(args: Namespace) -> dict[str, str]:
-    return PARENTHESISED_NAMES if args.parenthesised_headers else {}
-
-
-def _models(spark: SparkSession, args: Namespace) -> list[Model]:
-    return load_models(spark.read.parquet(args.models))
+def _with_models(spark: SparkSession, args: Namespace, job: Callable[..., DataFrame]) -> DataFrame:
+    return with_models(spark.read.parquet(args.models), job)
 
 
 def _training_data(spark: SparkSession, args: Namespace) -> training.TrainingData:
     warehouse = Warehouse(spark, args.source, args.schema_prefix)
-    if warehouse.objects():
-        return training.prepare(read_model(warehouse, FEATURE_MART))
-    return training.prepare(exports.read_ml_dataset(spark, args.source))
+    mart = read_model(warehouse, FEATURE_MART) if warehouse.objects() else exports.read_ml_dataset(spark, args.source)
+    return training.prepare(mart, Fitting(args.bins, args.sample_rows), args.whole_orders)
 
 
-_LOAD_OPTIONS = ("source", "--warehouse", "--min-rows", "--max-rows", "--parenthesised-headers")
+_LOAD_OPTIONS = ("source", "--warehouse", "--min-rows", "--max-rows")
 
 
 @_job("daily", *_LOAD_OPTIONS, "--target", "--stop-on-failure")
@@ -114,7 +111,7 @@ def _daily(spark: SparkSession, args: Namespace) -> bool:
     """Load, build, test, reconcile and publish."""
     bounds = _bounds(args, load_rules.EXTRACT_ROWS)
     warehouse, target = _warehouse(spark, args), _target(spark, args)
-    run = daily.run_daily(args.source, warehouse, target, bounds, args.stop_on_failure, _aliases(args))
+    run = daily.run_daily(args.source, warehouse, target, bounds, args.stop_on_failure)
     return _show(run.summary) and run.succeeded
 
 
@@ -123,17 +120,23 @@ def _ingest(spark: SparkSession, args: Namespace) -> bool:
     """Replace bronze with the CSV extracts that pass every load rule."""
     mirror = Warehouse(spark, args.mirror, f"{args.schema_prefix}mirror_") if args.mirror else None
     bounds = _bounds(args, load_rules.EXTRACT_ROWS)
-    run = load.ingest(args.source, _warehouse(spark, args), bounds, mirror, _aliases(args))
+    run = load.ingest(args.source, _warehouse(spark, args), bounds, mirror)
     return _show(run.extracts) and run.succeeded
 
 
-@_job("restore", "source", "--warehouse", "--parenthesised-headers")
+@_job("restore", "source", "--warehouse")
 def _restore(spark: SparkSession, args: Namespace) -> bool:
     """Replace bronze with all readable rows of CSV or Parquet files, without validation."""
-    load.restore(args.source, _warehouse(spark, args), _aliases(args))
+    load.restore(args.source, _warehouse(spark, args))
     return True
 
 
+@_job("recover", "source", "--warehouse")
+def _recover(spark: SparkSession, args: Namespace) -> bool:
+    """Restore bronze from raw files, repair and verify it, and build every model."""
+    return _show(recovery.recover(args.source, _warehouse(spark, args)), "status = 'ERROR'")
+
+
 @_job("normalize-columns", "--warehouse", "--bronze")
 def _normalize(spark: SparkSession, args: Namespace) -> bool:
     """Give the bronze table's columns distinct normal names."""
@@ -254,7 +257,10 @@ def _selections(spark: SparkSession, args: Namespace) -> bool:
     return _show(refresh_selections(_warehouse(spark, args), spark.read.parquet(args.source), args.output))
 
 
-@_job("train", "source", "--output", "--explain")
+_TRAINING_OPTIONS = ("source", "--output", "--bins", "--sample-rows", "--whole-orders")
+
+
+@_job("train", *_TRAINING_OPTIONS, "--explain")
 def _train(spark: SparkSession, args: Namespace) -> bool:
     """Train, choose, save and test the late-delivery model, from a warehouse or an exported data set."""
     data = _training_data(spark, args)
@@ -264,7 +270,7 @@ def _train(spark: SparkSession, args: Namespace) -> bool:
     return _show(final.metrics)
 
 
-@_job("experiment", "source", "--output", "--experiment")
+@_job("experiment", *_TRAINING_OPTIONS, "--experiment")
 def _experiment(spark: SparkSession, args: Namespace) -> bool:
     """Run one of the comparisons that lead up to the final model."""
     return _show(training.EXPERIMENTS[args.experiment](_training_data(spark, args), args.output))
@@ -280,7 +286,7 @@ def _evaluate(spark: SparkSession, args: Namespace) -> bool:
 @_job("score", "source", "--models", "--output")
 def _score(spark: SparkSession, args: Namespace) -> bool:
     """Score new order items with saved models."""
-    scored = scoring.score(scoring.distinct_items(spark.read.parquet(args.source)), _models(spark, args))
+    scored = _with_models(spark, args, partial(scoring.score, scoring.distinct_items(spark.read.parquet(args.source))))
     return _show(save_report(scored, args.output, "predictions"))
 
 
@@ -288,17 +294,19 @@ def _score(spark: SparkSession, args: Namespace) -> bool:
 def _scenarios(spark: SparkSession, args: Namespace) -> bool:
     """Score what-if orders that are stated as changes to the typical order."""
     mart = read_model(_warehouse(spark, args), FEATURE_MART)
-    scored = scenarios.score_scenarios(spark.read.parquet(args.source), mart, _models(spark, args))
+    scored = _with_models(spark, args, partial(scenarios.score_scenarios, spark.read.parquet(args.source), mart))
     return _show(save_report(scored, args.output, "scenario_predictions"))
 
 
 @_job("explain", "source", "--warehouse", "--models", "--output")
 def _explain(spark: SparkSession, args: Namespace) -> bool:
     """Write the Shapley values of new order items, and the terms ranked by them."""
-    items, models = scoring.distinct_items(spark.read.parquet(args.source)), _models(spark, args)
+    items = scoring.distinct_items(spark.read.parquet(args.source))
     background = engineer(read_model(_warehouse(spark, args), FEATURE_MART))
-    explained = save_report(shapley.contributions(items, models, background), args.output, "contributions")
-    return _show(save_report(shapley.global_importance(explained, models), args.output, "shapley_importance"))
+    explained = _with_models(spark, args, partial(shapley.contributions, items, background=background))
+    write_csv(explained, args.output, "contributions")
+    ranking = _with_models(spark, args, partial(shapley.global_importance, items, background=background))
+    return _show(save_report(ranking, args.output, "shapley_importance"))
 
 
 _STREAM_OPTIONS = ("source", "--warehouse", "--every", "--files-per-batch")
@@ -324,7 +332,7 @@ def _stream_kpis(spark: SparkSession, args: Namespace) -> bool:
 def _stream_alerts(spark: SparkSession, args: Namespace) -> bool:
     """Raise an alert for each arriving item that a model predicts late."""
     items = stream_files(spark, args.source, "new_orders", args.files_per_batch)
-    streams.raise_alerts(items, _models(spark, args), _warehouse(spark, args), args.every).awaitTermination()
+    streams.raise_alerts(items, spark.read.parquet(args.models), _warehouse(spark, args), args.every).awaitTermination()
     return True
 
 
