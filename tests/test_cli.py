@@ -32,6 +32,7 @@ def test_warehouse_jobs(run, tmp_path, capsys):
     assert run("normalize-columns --warehouse ~/wh") == 0
     assert run("validate --warehouse ~/wh --min-rows 1") == 1
     assert run("test --warehouse ~/wh") == 1
+    assert run("recover ~/good.csv --warehouse ~/wh") == 0
     assert run("superseded --warehouse ~/wh") == 0
     assert "bronze/orders_raw/v000000002" in capsys.readouterr().out
 
