@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quaymart.llm.license_templates import TEMPLATES, LicenseTemplate
 from quaymart.llm.steps import text_key
 from quaymart.operators.joins import per_key
+from quaymart.operators.reshape import where_computed
 from quaymart.operators.sizing import materialize
 from quaymart.sources.tables import local_table
 
@@ -37,8 +38,9 @@ def scan_licenses(documents: DataFrame, templates: Sequence[LicenseTemplate] = T
     `similarity`. Every place of an exact phrase is a span. Of overlapping notices, such as two
     versions of one license, the one with the most agreeing words stays; ties go to the first template.
 
-    Words stand between ASCII white space and punctuation, and A-Z equal a-z. A null text is empty.
-    Repeated rows and null ids are scanned like any other row, and no other columns are read.
+    Words stand between ASCII white space and punctuation, and A-Z equal a-z. A null text is empty,
+    and a long one is scanned whole. Repeated rows and null ids are scanned like any other row, an
+    empty table gives no rows, and no other columns are read.
     """
     spellings, grams = _template_tables(documents.sparkSession, templates)
     hits = materialize(_hits(documents, grams, sorted({min(len(_words(own.text)), GRAM_WORDS) for own in templates})))
@@ -121,15 +123,20 @@ def _verified(bands: DataFrame) -> DataFrame:
         letters = F.substr("spelling", vote["offset"] + overlap + 1, F.col("width") - overlap)
         return F.concat(span, F.repeat(F.lit(_OTHER_WORD), gap), letters)
 
+    # Bands with too few votes, or too long for any allowed number of edits, needn't be spelt.
+    places, length = F.col("votes.position"), F.length("spelling")
+    could_match = (F.size(places) * F.col("width") >= F.col("min_similarity") * length) & (
+        (F.array_max(places) - places[0]) * F.col("min_similarity") < length
+    )
     spans = (
-        bands.where(F.size("votes") * F.col("width") >= F.col("min_similarity") * F.length("spelling"))
-        .withColumn("first_word", F.col("votes")[0]["position"].cast("long"))
+        where_computed(bands, could_match)
+        .withColumn("first_word", places[0].cast("long"))
         .withColumn("span", F.aggregate("votes", F.lit(""), extended))
         .withColumn("n_words", F.length("span").cast("long"))
         .withColumn("edits", F.levenshtein("span", "spelling"))
         .withColumn("similarity", 1 - F.col("edits") / F.greatest("n_words", F.length("spelling")))
     )
-    return spans.where(F.col("similarity") >= F.col("min_similarity") - 1e-9)
+    return where_computed(spans, F.col("similarity") >= F.col("min_similarity") - 1e-9)
 
 
 def _best_of_overlapping(spans: DataFrame) -> DataFrame:

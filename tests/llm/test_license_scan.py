@@ -49,6 +49,10 @@ def test_every_notice_beats_its_relatives(spark):
     ]
 
 
+def test_an_endlessly_repeated_fragment_is_no_notice(spark):
+    assert spans_by_id(scan_licenses(texts_table(spark, [(1, "free of charge " * 60_000)]))) == {1: []}
+
+
 def test_odd_rows(spark):
     twice = "MIT_license;mit\nLICENSE"
     rows = [(1, None), (2, ""), (3, twice), (3, twice), (None, "wtfpl"), (4, "MİT license, émit license, mit")]
