@@ -45,8 +45,8 @@ def budgeted_windows(
     points. No turn is ever cut, so a window is `over_budget` if one turn and the system turn are.
 
     Turns are ordered by `turn` with null last, then by role and a hash of the text. Repeated rows are
-    separate turns. A null text or role is empty, and null is a `conv_id` like any other. No other
-    columns are read.
+    separate turns. A null text or role is empty, and null is a `conv_id` like any other. An empty
+    table gives no windows, and no other columns are read.
     """
     if not 0 <= history < budget:
         raise ValueError("The history must be smaller than the budget")
@@ -110,6 +110,7 @@ def _layout(turns: DataFrame, budget: int, history: int) -> DataFrame:
         .withColumns({"room": room, "stride": F.greatest(room - history, F.ceil(room / 2))})
         .withColumn("end", F.col("running_tokens") - system_tokens)
         .withColumns({"start": F.col("end") - F.col("tokens"), "cell": _cell("end")})
+        .repartition("conversation", "cell")
     )
     # A turn that starts too far before its cell would push the cell's other turns over the budget.
     is_alone = F.col("start") < F.col("cell") * F.col("stride")
