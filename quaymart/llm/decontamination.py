@@ -10,7 +10,8 @@ broadcast; it keeps the corpus's other windows out of the join.
 
 Case and punctuation are ignored. The verdict depends on the text alone, so repeated rows and null
 ids are judged like any other row. Null and empty texts are clean, and as items they match nothing.
-Items with the same text count once, under their smallest id. No other columns are read.
+Items with the same text count once, under their smallest id. Texts of any length are searched
+whole, an empty benchmark leaves every text clean, and no other columns are read.
 """
 
 from __future__ import annotations
@@ -61,7 +62,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, leak: Leak = Leak(
     """For every row: `doc_id`, `contaminated`, `n_items`, and the best match, or nulls.
 
     A match is its `item_id`, its kind (`match`: verbatim or reparameterised), the `coverage` of the
-    item, and the number of `changed_slots`. The best covers most; ties go to fewer changes, then the smaller id.
+    item, and the number of `changed_slots`. The best covers most; ties go to fewer changes, then to
+    the smaller id. An empty table gives no rows.
     """
     keys = documents.select("doc_id", text_key(F.col("text")).alias("key"))
     return keys.join(_leaking_texts(documents, benchmark, leak), "key", "left").select(

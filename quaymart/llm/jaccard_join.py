@@ -6,8 +6,9 @@ prefix shingle under each of the other orders, and only then are the whole sets
 
 Words stand between ASCII white space and A-Z equal a-z. A text with fewer words than a shingle is
 one shingle; a null or wordless text has an empty set and no links. Every row is a document, so
-repeated rows are copies of each other. Columns other than `doc_id` and `text` are never read.
-Shingles and sets are told apart by 64-bit hashes.
+repeated rows are copies of each other. Texts of any length count whole, an empty table gives no
+rows, and columns other than `doc_id` and `text` play no part. Shingles and sets are told apart by
+64-bit hashes.
 """
 
 from __future__ import annotations

@@ -92,6 +92,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row, repeated or not: `doc_id`, `lang_pred` and `score`, from its whole text alone.
 
     A text that is null or has no letter is `und` with score 0. Ties go to the first language by name.
+    A null id is passed through, an empty table gives no rows, and no other columns are read.
     """
     prediction = _prediction(documents, model)
     return documents.select("doc_id", prediction["lang"].alias("lang_pred"), prediction["score"].alias("score"))

@@ -57,6 +57,7 @@ def plan_mix(
     times its source, and the excess goes to the others. A null source is a source like any other.
     A null or wordless text has size 0 and no copies. Repeated rows are rounded as one document, and
     so get equally many copies. The result depends on the rows and the seed, not on their order.
+    Long texts are counted whole, an empty table gives no rows, and other columns play no part.
     """
     plan = _plan(documents, weights, share, max_repeats, seed)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")

@@ -12,6 +12,7 @@
 No verbatim repeat is missed and nothing is cut unverified; near repeats are found with the
 probability that min-hashing gives. Words stand between ASCII white space and A-Z equal a-z.
 Repeats within one `doc_id`, and so repeated rows, are left alone, as are rows with a null id or text.
+Texts of any length are searched whole, an empty table gives no rows, and other columns play no part.
 """
 
 from __future__ import annotations

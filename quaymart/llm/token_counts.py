@@ -84,7 +84,8 @@ def length_histogram(documents: DataFrame, vocabulary: str | Path) -> DataFrame:
     """`n_tokens` and the number of `documents` whose whole text has that many, stored for reuse.
 
     The vocabulary file is sent to the executors. Every row counts, repeated or not; a null or empty
-    text has no tokens, and the names of special tokens are ordinary text. Only `text` is read.
+    text has no tokens, and the names of special tokens are ordinary text. Long texts are encoded
+    whole, an empty table gives an empty histogram, and only `text` is read.
     """
     spark, path = documents.sparkSession, Path(vocabulary)
     if path.suffix not in _COUNTERS or path.stat().st_size > MOST_VOCABULARY_BYTES:

@@ -57,7 +57,8 @@ def judge_urls(pages: DataFrame, is_bad: Column, rules: DataFrame, design: TreeD
     `is_bad` labels the rows of `pages`, with null for unlabelled ones. A host and path count once,
     with their mean label, however often they are repeated. `rules` has the columns `RULES`. A rule
     fits its host and all subdomains if the path starts with its own; the longest decides, on a tie
-    the blocking one. A null url, or one without "://", has an empty host and path.
+    the blocking one. A null url, or one without "://", has an empty host and path. Repeated rows and
+    null ids are judged like any other, an empty table gives no rows, and no other columns are read.
     """
     url = F.coalesce("url", F.lit(""))
     host = F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase).alias("host")

@@ -62,7 +62,7 @@ class Router:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`vectors` has `id`, `vector` and its `lists`. `sizes` counts each list's vectors, `homes` those nearest to it."""
+    """`vectors` has `id`, `vector` and `lists`. `sizes` counts each list's vectors, `homes` those nearest to it."""
 
     vectors: DataFrame
     router: Router
@@ -94,6 +94,7 @@ def build_index(embeddings: DataFrame, design: IndexDesign = IndexDesign()) -> V
 
     Rows with a null id take no part, nor do vectors that are null or zero, that hold a null or
     non-finite number, or that haven't the most common length. A repeated id keeps its greatest vector.
+    An empty table gives an index in which nothing is found.
     """
     spark = embeddings.sparkSession
     ship_package(spark)

@@ -36,7 +36,6 @@ def test_refilled_questions_count_only_with_consistent_slots(spark, either_size)
         (QUESTION.format("Ayumi", 7.5, "km", "nine", "Bo", "Ayumi", 7.5, "km"), "reparameterised"),
         (QUESTION.format("tom", 4, "yards", 5, "mary ann", "tom", 4, "yards"), "reparameterised"),
         (QUESTION.format("Ayumi", 7, "km", 9, "Bo", "Chidi", 2, "yards"), None),
-        (QUESTION.format("Bo", 7, "km", 9, "Bo", "Bo", 7, "km"), None),
         (" ".join(ORIGINAL.split()[:10]), None),
     ]
     rows = [(number, [*prose(number, 40), text, *prose(50 + number, 40)]) for number, (text, _) in enumerate(variants)]
@@ -45,6 +44,14 @@ def test_refilled_questions_count_only_with_consistent_slots(spark, either_size)
     assert tuples(found, "doc_id", "contaminated", "match", "item_id") == expected
 
 
+def test_different_names_must_stay_different(spark):
+    riddle = "{} is taller than {}, but {} is not as old as {}, so which of them can {} see first?"
+    casts = [("Ida", "Lev", "Ida", "Uma", "Lev"), ("Bo", "Bo", "Bo", "Bo", "Bo"), ("Ida", "Lev", "Uma", "Kai", "Lev")]
+    benchmark = items(spark, (1, riddle.format("Ann", "Ben", "Ann", "Cy", "Ben")))
+    kept = decontaminate(texts_table(spark, enumerate(riddle.format(*cast) for cast in casts)), benchmark)
+    assert tuples(kept, "doc_id") == [(1,), (2,)]
+
+
 def test_query_equals_a_search_for_thirteen_words(spark, medium_dir):
     def runs(text):
         words = re.findall(r"[^\W_]+", text.casefold())
