@@ -1,6 +1,11 @@
 """From raw documents to a training mix: identify, deduplicate, cut repeats, decontaminate, mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder.
+
+Null and letterless texts go in the first stage; rows without an id, and all but one of repeated rows,
+in the second. A null language teaches nothing, and a null source is a source like any other. Ties go
+to the smaller id. Long texts are processed whole, extra columns of any name are carried along
+unchanged (only `copy_no` is replaced, by the last stage), and an empty table stays empty.
 """
 
 from __future__ import annotations
