@@ -20,13 +20,15 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named in `spark.checkpoint.dir`. A local session without one gets a folder that goes with it."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = f"file:{tempfile.mkdtemp(prefix='quaymart-')}"
+        file_system, hadoop_path = _resolve(spark, folder)
+        file_system.deleteOnExit(hadoop_path)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -116,7 +116,8 @@ def test_briefing_and_badges(spark, folder):
     assert april[2] == "2022-03-15 → 2022-09-15" and april[11:13] == ("Stove ($100)", None)
     assert nothing[1:4] == ("europe", None, "Same Day") and nothing[10:12] == ("0.0% (0/0 đơn có rủi ro)", None)
     assert all(text in row[-1] for row in (everything, april, nothing) for text in row[1:] if text)
-    assert tuples(dashboard.kpi_badges(spark, folder))[0] == (1, "$200", "3", "-2087.5%", "53.3%", "TB", "+0.3d", "25.0%")
+    badges = tuples(dashboard.kpi_badges(spark, folder))
+    assert badges[0] == (1, "$200", "3", "-2087.5%", "53.3%", "TB", "+0.3d", "25.0%")
 
 
 @pytest.mark.parametrize(

@@ -187,3 +187,12 @@ def test_final_model_is_saved_tested_and_explained(spark, data, tmp_path):
     assert sections["order_item_id"].nunique() == 5
     leading = sections.query("section == 'mean_abs_shapley' and position == 1")["term"].item()
     assert "scheduled" in leading or "shipping_mode" in leading
+
+
+def test_explanation_query_trains_a_model_and_writes_its_reports(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "run_folder", lambda *_: str(tmp_path))
+    rows = queries.explain_final_model(spark, small_dir).toPandas()
+    assert set(rows["section"]) == {"importance", "mean_abs_shapley", "raises", "lowers"}
+    assert rows[rows["section"] == "mean_abs_shapley"].sort_values("position")["value"].round(9).is_monotonic_decreasing
+    written = {path.name for path in tmp_path.iterdir()}
+    assert {"model", "configuration.json", "shapley_importance", "case_summary", "case_contributions"} <= written
