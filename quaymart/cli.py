@@ -23,7 +23,7 @@ from quaymart.plans.publish import publish
 from quaymart.quality import inspection, load_rules, model_tests, profile, reconcile
 from quaymart.session import get_session
 from quaymart.sources.catalog import BRONZE, ORDERS_RAW, Warehouse
-from quaymart.sources.csv_files import save_report, write_csv
+from quaymart.sources.csv_files import save_numbers, save_report, write_csv
 from quaymart.sources.tables import stream_files
 from quaymart.streaming import jobs as streams
 from quaymart.warehouse.marts import FEATURE_MART, KPI_MART
@@ -287,7 +287,7 @@ def _evaluate(spark: SparkSession, args: Namespace) -> bool:
 def _score(spark: SparkSession, args: Namespace) -> bool:
     """Score new order items with saved models."""
     scored = _with_models(spark, args, partial(scoring.score, scoring.distinct_items(spark.read.parquet(args.source))))
-    return _show(save_report(scored, args.output, "predictions"))
+    return _show(save_numbers(scored, args.output, "predictions"))
 
 
 @_job("scenarios", "source", "--warehouse", "--models", "--output")

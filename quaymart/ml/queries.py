@@ -19,7 +19,7 @@ from quaymart.operators.concurrency import for_each
 from quaymart.operators.joins import lookup
 from quaymart.operators.sizing import materialize
 from quaymart.sources.catalog import ORDERS_RAW
-from quaymart.sources.csv_files import save_report
+from quaymart.sources.csv_files import save_numbers, save_report
 from quaymart.sources.storage import run_folder, write_json
 from quaymart.sources.tables import local_table, read_table
 from quaymart.warehouse.marts import FEATURE_MART, TARGET
@@ -238,7 +238,7 @@ def representative_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new order item scored and labelled by every saved model."""
     scored = with_models(_models(spark, data_dir), partial(score, _new_items(spark, data_dir)))
-    return _report(scored.drop("threshold"), "predictions")
+    return save_numbers(scored.drop("threshold"), run_folder(spark, "reports"), "predictions")
 
 
 def score_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,8 @@ def save_report(rows: DataFrame, folder: str, name: str, one_per: str | None = N
     stored = materialize(rows)
     write_csv(stored, folder, name, one_per)
     return stored
+
+
+def save_numbers(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Like `save_report` for a large table of numbers, which CSV keeps exactly and which so needs no second copy."""
+    return read_csv(rows.sparkSession, write_csv(rows, folder, name), rows.schema)
