@@ -10,12 +10,15 @@ unchanged (only `copy_no` is replaced, by the last stage), and an empty table st
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaymart.llm import decontamination, jaccard_join, language_id, mixing, substring_dedup
 from quaymart.llm.queries import SOURCE_WEIGHTS
 from quaymart.operators.sizing import materialize, scratch
+from quaymart.session import get_session
 from quaymart.sources.tables import read_table
 
 
@@ -61,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    run(get_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
