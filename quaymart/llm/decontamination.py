@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaymart.llm import arrays
-from quaymart.llm.steps import stored_steps, text_key
+from quaymart.llm.steps import stored_steps, text_key, without_keys
 from quaymart.llm.templates import LITERAL, NAME, Template, templates
 from quaymart.llm.words import decoded
 from quaymart.operators.sizing import materialize
@@ -80,7 +80,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, leak: Leak = Leak(
 def decontaminate(documents: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """The documents that leak no item, with all their columns."""
     leaking = _leaking_texts(documents, benchmark, leak)
-    return documents.join(leaking, text_key(documents["text"]) == leaking["key"], "left_anti")
+    return without_keys(documents, text_key(documents["text"]), leaking.select("key"))
 
 
 def _leaking_texts(documents: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:

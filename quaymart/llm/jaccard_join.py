@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quaymart.llm.components import connected_components
 from quaymart.llm.shingle_sets import shingle_sets
-from quaymart.llm.steps import columns_of, stored_steps
+from quaymart.llm.steps import columns_of, stored_steps, without_keys
 from quaymart.operators.joins import per_key
 from quaymart.operators.sizing import materialize
 
@@ -114,7 +114,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     ids = per_key(similarity_groups(documents, similarity), "doc_id", is_first=is_first, rows=F.count("*"))
     unusual = materialize(ids.where("doc_id IS NOT NULL AND (NOT is_first OR rows > 1)"))
     named = documents.where(documents["doc_id"].isNotNull())
-    kept = named.join(unusual, named["doc_id"] == unusual["doc_id"], "left_anti")
+    kept = without_keys(named, named["doc_id"], unusual.select("doc_id"))
     repeated = unusual.where("is_first")
     if repeated.isEmpty():
         return kept

@@ -64,10 +64,13 @@ def plan_mix(
 
 
 def mix(documents: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 3, seed: int = 0) -> DataFrame:
-    """The documents as often as `plan_mix` takes them. `copy_no`, from 1, replaces a column of that name."""
+    """The documents as often as `plan_mix` takes them. `copy_no`, from 1, replaces a column of that name.
+
+    They come sorted by a hash of the row, which is also the key of the join, so the sources are interleaved.
+    """
     plan = _plan(documents, weights, share, max_repeats, seed)
     chosen = materialize(plan.where("copies > 0").select("key", "copies").distinct())
-    joined = documents.join(chosen, _row_key(documents) == chosen["key"])
+    joined = documents.join(chosen.hint("merge"), _row_key(documents) == chosen["key"])
     return joined.select(columns_of(documents, copy_no=F.explode(F.sequence(F.lit(1), chosen["copies"]))))
 
 

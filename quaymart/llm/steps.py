@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaymart.operators.sizing import Store, scratch
+from quaymart.operators.sizing import Store, is_small, materialize, scratch
 from quaymart.session import session_setting, ship_package
 
+# A Bloom filter has a 64-bit cell for every four keys, but never more cells than this.
+_MOST_FILTER_CELLS = 2**22
+
 
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[Store]:
@@ -40,3 +44,30 @@ def columns_of(frame: DataFrame, **changed: Column) -> list[Column]:
     added = dict(changed)
     own = [added.pop(name.lower(), frame[f"`{name.replace('`', '``')}`"]).alias(name) for name in frame.columns]
     return [*own, *(column.alias(name) for name, column in added.items())]
+
+
+def sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer `key` may be in the one column of the stored `keys`, and those whose key isn't.
+
+    A broadcast Bloom filter of bounded size tells them apart. Only the former need a join, so most
+    texts are never shuffled.
+    """
+    cells = min(_MOST_FILTER_CELLS, keys.count() // 4 + 1)
+
+    def cell_and_bits(value: Column) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(value.cast("long")), F.lit(1).cast("long")
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+        bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+        return F.pmod(hashed, F.lit(cells)), bits
+
+    cell, bits = cell_and_bits(keys[0])
+    bloom = F.broadcast(materialize(keys.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))))
+    cell, bits = cell_and_bits(key)
+    passes = (cell == bloom["cell"]) & (bloom["bits"].bitwiseAND(bits) == bits)
+    return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
+
+
+def without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """An anti join that shuffles only the rows that `sift` can't clear, and none if the keys can be broadcast."""
+    suspect, clear = (rows, rows.limit(0)) if is_small(keys) else sift(rows, key, keys)
+    return suspect.join(keys, key == keys[0], "left_anti").union(clear)

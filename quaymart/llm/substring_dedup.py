@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from quaymart.llm import arrays
 from quaymart.llm.compact_windows import compact_windows, compare, overlaps, window_sums
-from quaymart.llm.steps import columns_of, stored_steps, text_key
+from quaymart.llm.steps import columns_of, sift, stored_steps, text_key
 from quaymart.llm.words import WORD_PATTERN, Words, decoded
 from quaymart.operators.joins import per_key
 from quaymart.operators.sizing import Store, materialize
@@ -54,7 +54,7 @@ _COMPARED = pa.schema(
         "asked_at": pa.list_(pa.int64()),
     }
 )
-_CUT = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "passages": _PASSAGES})
+_CUT = pa.struct({"rest": pa.string(), "removed_words": pa.int64(), "passages": _PASSAGES})
 
 
 @dataclass(frozen=True)
@@ -86,29 +86,25 @@ def cut_repeats(documents: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
 
     A passage is its `first_word` (from 0), its `n_words` and the `source_id` in which its beginning was found.
     """
-    joined, cut = _with_cuts(documents, repeat)
-    return joined.select(
-        documents["doc_id"],
-        cut["removed_words"].alias("removed_words"),
-        cut["passages"].alias("passages"),
-        F.coalesce(cut["text"], documents["text"]).alias("text"),
-    )
+    cuts = _with_cuts(documents.select("doc_id", "text"), repeat)
+    return cuts.select("row.doc_id", "removed_words", "passages", F.coalesce("rest", "row.text").alias("text"))
 
 
 def without_repeats(documents: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
     """The documents with all their columns and the remaining text. Those that lose every word go."""
-    joined, cut = _with_cuts(documents, repeat)
-    rows = joined.select(F.struct(*columns_of(documents)).alias("row"), F.explode(F.array(cut["text"])).alias("rest"))
-    kept = rows.where(F.isnull("rest") | F.col("rest").rlike(WORD_PATTERN))
+    kept = _with_cuts(documents, repeat).where(F.isnull("rest") | F.col("rest").rlike(WORD_PATTERN))
     return kept.select(F.col("row").withField("text", F.coalesce("rest", "row.text")).alias("row")).select("row.*")
 
 
-def _with_cuts(documents: DataFrame, repeat: Repeat) -> tuple[DataFrame, Column]:
+def _with_cuts(documents: DataFrame, repeat: Repeat) -> DataFrame:
+    """Each `row` with the fields of `_CUT`."""
     found = _repeated_passages(documents, repeat)
-    same_row = (documents["doc_id"] == found["id"]) & (text_key(documents["text"]) == found["key"])
-    cut = F.arrow_udf(_cut, from_arrow_type(_CUT))
-    affected = F.when(found["id"].isNotNull(), documents["text"])
-    return documents.join(found, same_row, "left"), cut(affected, found["passages"])
+    rows = documents.select(F.struct(*columns_of(documents)).alias("row"))
+    suspect, clear = sift(rows, F.col("row.doc_id"), found.select("id"))
+    same_row = (F.col("row.doc_id") == F.col("id")) & (text_key(F.col("row.text")) == F.col("key"))
+    cut = F.arrow_udf(_cut, from_arrow_type(_CUT))(F.when(F.isnotnull("id"), F.col("row.text")), "passages")
+    cuts = suspect.join(found, same_row, "left").select("row", F.inline(F.array(cut)))
+    return cuts.union(clear.select("row", F.lit(None), F.lit(0), F.array()))
 
 
 def _repeated_passages(documents: DataFrame, repeat: Repeat) -> DataFrame:
@@ -116,8 +112,8 @@ def _repeated_passages(documents: DataFrame, repeat: Repeat) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).dropna()
     with stored_steps(documents.sparkSession) as store:
         stretches = _stretches(texts, repeat, store)
-        involved = stretches.select(F.explode(F.array("id", "source")).alias("id"))
-        needed = store(texts.join(per_key(involved, "id"), "id", "left_semi"))
+        involved = store(stretches.select(F.explode(F.array("id", "source")).alias("id")).distinct())
+        needed = store(sift(texts, F.col("id"), involved)[0].join(involved, "id", "left_semi"))
 
         excerpts = _with_excerpts(stretches.where(F.col("kind") == _CANDIDATE), needed, repeat)
         work = excerpts.unionByName(stretches.where(F.col("kind") != _CANDIDATE), allowMissingColumns=True)
@@ -274,7 +270,7 @@ def _merged(passages: list[dict]) -> list[dict]:
 
 
 def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
-    """A passage goes with the white space behind it. The text is null where nothing is cut."""
+    """A passage goes with the white space behind it. The rest is null where nothing is cut."""
     results = []
     for rows in arrays.chunk_ranges(texts):
         chunk = decoded(texts[rows])

@@ -64,7 +64,7 @@ def test_query_equals_a_search_for_thirteen_words(spark, medium_dir):
     assert tuples(queries.benchmark_leaks(spark, medium_dir), "doc_id", "contaminated") == expected
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_size):
     short, unspaced = "which große river flows north", "这条河向哪个方向流入大海"
     benchmark = items(spark, (2, ORIGINAL), (1, ORIGINAL), (None, short), (3, None), (4, ""), (5, "no"), (6, unspaced))
     rows = [(1, None), (2, ""), (2, ""), (None, ORIGINAL), (None, "no"), (3, [*prose(1, 150_000), ORIGINAL, short])]

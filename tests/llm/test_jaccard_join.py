@@ -89,7 +89,7 @@ def test_odd_rows(spark):
     ]
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, either_size):
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (3, None), (4, None), (5, "c"), (5, "d"), (None, "e")]
     documents = with_columns_named(texts_table(spark, rows), "rows", "is_first", "row")
     kept = drop_near_duplicates(documents)
