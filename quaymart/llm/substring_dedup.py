@@ -144,11 +144,9 @@ def _stretches(texts: DataFrame, repeat: Repeat, keep: Store) -> DataFrame:
 def _with_excerpts(candidates: DataFrame, texts: DataFrame, repeat: Repeat) -> DataFrame:
     """Add the shingles of its source that each candidate may match. A text is fetched once per batch of them."""
     parts = per_key(candidates, "source", parts=F.ceil(F.count("*") / _CANDIDATES_PER_FETCH))
-    batches = (
-        candidates.join(parts, "source")
-        .groupBy("source", F.pmod(F.xxhash64("id", "begin"), "parts"))
-        .agg(F.collect_list(F.struct(*_STRETCH_COLUMNS)).alias("candidates"))
-    )
+    batch = F.struct("source", F.pmod(F.xxhash64("id", "begin"), "parts"))
+    dealt = candidates.join(parts, "source").withColumn("batch", batch)
+    batches = per_key(dealt, "batch", source=F.first("source"), candidates=F.collect_list(F.struct(*_STRETCH_COLUMNS)))
     fetched = batches.join(texts.withColumnRenamed("id", "source"), "source").select("candidates", "text")
     return fetched.mapInArrow(lambda rows: _excerpts(rows, repeat), f"{_STRETCHES}, excerpt binary")
 
