@@ -3,8 +3,9 @@
 Every document of a source should be taken `target / source_size` times. The whole part of that rate
 is certain. For the fraction, documents are paired, and expected words move at random from one to
 the other until one of them is in or out. That keeps each document's chance and the pair's sum.
-What stays open moves up a reduction tree, so no task holds more than a node of it. Only the
-source's last open document is rounded alone: the target is missed by at most half of one document.
+What stays open moves up a reduction tree, so no task holds more than a node of it. A source's last
+open document is rounded alone, and a few smaller ones make up for that as far as they can. So the
+target is missed by at most half of one document, and usually by a few words.
 """
 
 from __future__ import annotations
@@ -119,20 +120,23 @@ def _round_in_tree(units: DataFrame, nodes: int, seed: int, store: Store) -> Dat
     is_open = (F.col("mass") > 0) & (F.col("mass") < F.col("words"))
     levels: list[DataFrame] = []
     while True:
-        units = store(units.groupBy("source", "node").applyInArrow(_rounding(64 * seed + len(levels)), _UNITS))
-        if nodes == 1:
-            return reduce(DataFrame.union, [*levels, units]).where("mass > words / 2").select("key")
+        units = store(_in_groups(units, ["source", "node"], pivot, 64 * seed + len(levels)))
         levels.append(units.where(~is_open))
+        if nodes == 1:
+            break
         nodes = -(-nodes // ROWS_PER_NODE)
         units = units.where(is_open).withColumn("node", F.col("node") % nodes)
+    leaves, *higher = levels
+    finished = _in_groups(units.where(is_open).union(leaves.where("node = 0")), ["source"], settle, ~seed)
+    return reduce(DataFrame.union, [finished, leaves.where("node != 0"), *higher]).where("mass > 0").select("key")
 
 
-def _rounding(seed: int) -> Callable[[pa.Table], pa.Table]:
-    def round_node(units: pa.Table) -> pa.Table:
-        mass = pivot(*numbers(units, "key", "words", "mass"), seed)
-        return units.drop_columns("mass").append_column("mass", pa.array(mass))
+def _in_groups(units: DataFrame, keys: list[str], step: Callable[..., np.ndarray], seed: int) -> DataFrame:
+    def with_new_masses(group: pa.Table) -> pa.Table:
+        mass = step(*numbers(group, "key", "words", "mass"), seed)
+        return group.drop_columns("mass").append_column("mass", pa.array(mass))
 
-    return round_node
+    return units.groupBy(keys).applyInArrow(with_new_masses, _UNITS)
 
 
 def pivot(keys: np.ndarray, words: np.ndarray, mass: np.ndarray, seed: int) -> np.ndarray:
@@ -152,3 +156,14 @@ def pivot(keys: np.ndarray, words: np.ndarray, mass: np.ndarray, seed: int) -> n
         mass[first] = np.where(gains, first_full, first_empty)
         mass[second] = np.where(gains, total - first_full, second_full)
     return mass
+
+
+def settle(keys: np.ndarray, words: np.ndarray, mass: np.ndarray, seed: int) -> np.ndarray:
+    """Round the open unit to the nearer end. Then turn over, in random order, units that fit into the error."""
+    is_in = mass > words / 2
+    excess = (words * is_in - mass).sum()
+    for unit in np.argsort(scramble(keys, seed)):
+        if is_in[unit] == (excess > 0) and words[unit] <= abs(excess):
+            excess -= np.sign(excess) * words[unit]
+            is_in[unit] = not is_in[unit]
+    return (words * is_in).astype(np.float64)

@@ -57,6 +57,12 @@ def test_a_deep_tree_meets_capped_targets_in_any_row_order(spark, as_if_large, m
     assert tuples(plan) == tuples(mixing.plan_mix(documents.repartition(5), queries.SOURCE_WEIGHTS))
 
 
+def test_small_documents_make_up_for_a_large_last_one(spark):
+    rows = [(0, "a", 3_000), *((doc_id, "a", 20 + doc_id % 7) for doc_id in range(1, 200))]
+    plan = mixing.plan_mix(corpus(spark, rows), queries.SOURCE_WEIGHTS, share=0.4).collect()
+    assert abs(sum(row.taken for row in plan) - plan[0].target) < 27
+
+
 def test_query_meets_its_targets(spark, small_dir):
     assert_meets_targets(queries.source_mix(spark, small_dir))
 
