@@ -25,7 +25,7 @@ from quaymart.llm.steps import columns_of, stored_steps, without_keys
 from quaymart.operators.joins import per_key
 from quaymart.operators.sizing import materialize
 
-# A shingle's list is searched in parts of about this many sets, each in a task of its own.
+# A shingle's list is searched in parts of at most about this many sets, which go to different tasks.
 SETS_PER_PART = 1_000
 
 
@@ -68,7 +68,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     with stored_steps(documents.sparkSession) as store:
         sets = shingle_sets(documents, similarity.shingle_words, similarity.fraction, similarity.orders, store)
         postings = store(_postings(sets.prefixes, similarity)).withColumn("root", F.col("set_key"))
-        pairs = _verified(_across_groups(postings, similarity), sets.prefixes, similarity)
+        pairs = _verified(_across_groups(postings, similarity, store), sets.prefixes, similarity)
         members = sets.members.select("doc_id", F.col("size").alias("n_shingles"), "set_key")
         return Links(materialize(members), materialize(pairs))
 
@@ -87,7 +87,7 @@ def similarity_groups(documents: DataFrame, similarity: Similarity = Similarity(
         with_leaders = postings.where("set_key != leader").selectExpr("set_key AS left", "leader AS right").distinct()
         roots = connected_components(_verified(with_leaders, sets.prefixes, similarity).drop("jaccard"), store)
 
-        remaining = _across_groups(store(_with_root(postings, roots)), similarity)
+        remaining = _across_groups(_with_root(postings, roots), similarity, store)
         further = store(_verified(remaining, sets.prefixes, similarity).drop("jaccard"))
         if not further.isEmpty():
             roots = connected_components(roots.union(further), store)
@@ -146,27 +146,30 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return found.withColumn("root", F.coalesce("root", "set_key"))
 
 
-def _across_groups(postings: DataFrame, similarity: Similarity) -> DataFrame:
+def _across_groups(postings: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The pairs from one list that have different roots and whose positions allow a link.
 
-    The main group of a list stands on one side of the join only, so it never meets itself.
+    The main group of a list stands on one side of the join only, so it never meets itself. Sets of
+    equal size and position form a cell, which is ruled out as a whole before any pair is made.
     """
-    lists = per_key(
-        postings,
-        "shingle",
-        main=F.max(F.struct("commonness", "root"))["root"],
-        is_mixed=F.min("root") != F.max("root"),
-        parts=F.ceil(F.count("*") / SETS_PER_PART),
+    main = F.max(F.struct("commonness", "root"))["root"]
+    lists = per_key(postings, "shingle", main=main, is_mixed=F.min("root") != F.max("root"))
+    mixed = store(postings.join(lists.where("is_mixed"), "shingle"))
+    members = mixed.withColumn("cell", F.struct("shingle", "size", "position"))
+    cells = per_key(members, "cell", parts=F.ceil(F.count("*") / SETS_PER_PART))
+
+    most_shared = F.expr("least(size - position, cell.size - cell.position)")
+    outsiders = (
+        mixed.where("root != main")
+        .join(cells, F.col("shingle") == F.col("cell.shingle"))
+        .where(similarity.reached(most_shared, F.col("size") + F.col("cell.size") - most_shared))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
-    mixed = postings.join(lists.where("is_mixed"), "shingle")
-    outsiders = mixed.where("root != main").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    everyone = mixed.withColumn("part", F.pmod("set_key", "parts"))
-    most_shared = F.expr("least(a.size - a.position, b.size - b.position)")
+    everyone = members.join(cells, "cell").withColumn("part", F.pmod("set_key", "parts"))
     return (
         outsiders.alias("a")
-        .join(everyone.alias("b"), ["shingle", "part"])
+        .join(everyone.alias("b"), ["cell", "part"])
         .where("b.root = b.main OR a.root < b.root")
-        .where(similarity.reached(most_shared, F.col("a.size") + F.col("b.size") - most_shared))
         .selectExpr("least(a.set_key, b.set_key) AS left", "greatest(a.set_key, b.set_key) AS right")
         .distinct()
     )
