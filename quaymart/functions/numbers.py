@@ -1,4 +1,4 @@
-"""Numbers from columns of any type, as SQL text. Spark drops the branches that a column's type rules out."""
+"""Numbers from columns of other types, such as text or floating point, as SQL text."""
 
 from quaymart.functions.csv_fields import typed
 
@@ -6,27 +6,21 @@ from quaymart.functions.csv_fields import typed
 _EXACT = "decimal(38, 18)"
 
 
-def _unless_typed(column: str, data_type: str, converted: str) -> str:
-    return f"if(typeof({column}) = '{data_type}', CAST({column} AS {data_type}), {converted})"
-
-
 def is_blank(column: str) -> str:
-    return f"({column} IS NULL OR typeof({column}) = 'string' AND trim({column}) = '')"
+    return f"coalesce(trim({column}), '') = ''"
 
 
-def exact_number(column: str, data_type: str) -> str:
-    """The value as 'bigint', 'int' or 'double'; null if it is no number of that type, like 3.7 for an int."""
-    if data_type == "double":
-        return _unless_typed(column, data_type, typed(f"trim({column})", data_type))
+def exact_value(column: str, data_type: str) -> str:
+    """The value in another type; null if it is no number of that type, like 3.7 for an int."""
+    if data_type in ("string", "double"):
+        return typed(f"string({column})", data_type)
     value = f"try_cast({column} AS {_EXACT})"
-    return _unless_typed(column, data_type, f"if({value} % 1 = 0, try_cast({value} AS {data_type}), NULL)")
+    return f"if({value} % 1 = 0, try_cast({value} AS {data_type}), NULL)"
 
 
-def nearest_number(column: str, data_type: str) -> str:
-    """The nearest number of the type. Blank text is null, and other text that is no number fails the query."""
-    if data_type == "double":
-        converted = typed(f"trim({column})", data_type)
-    else:
-        converted = f"try_cast(round(try_cast({column} AS {_EXACT})) AS {data_type})"
+def nearest_value(column: str, data_type: str) -> str:
+    """The nearest value of another type. Blank text is null, and other text that is no number fails the query."""
+    is_whole = data_type in ("int", "bigint")
+    converted = exact_value(f"round(try_cast({column} AS {_EXACT}))" if is_whole else column, data_type)
     failure = f"raise_error('{column} holds a value that is no {data_type}: ' || {column})"
-    return _unless_typed(column, data_type, f"coalesce({converted}, if({is_blank(column)}, NULL, {failure}))")
+    return f"coalesce({converted}, if({is_blank(column)}, NULL, {failure}))"

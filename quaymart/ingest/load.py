@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaymart.functions.headers import SOURCE_ALIASES, Aliases, distinct_names, simple_names
-from quaymart.functions.numbers import exact_number, is_blank
+from quaymart.functions.numbers import exact_value, is_blank
 from quaymart.operators.concurrency import for_each
 from quaymart.operators.joins import lookup
 from quaymart.operators.sizing import materialize
@@ -126,13 +126,13 @@ def _warn_of_missing(present: Collection[str], where: str) -> None:
 
 
 def _as_bronze(rows: DataFrame) -> DataFrame:
-    values, readable = [], ["true"]
+    values, readable, given = [], ["true"], dict(rows.dtypes)
     for name, kind in ORDER_COLUMNS.items():
-        if name not in rows.columns:
+        if name not in given:
             values.append(f"CAST(NULL AS {kind})")
-        elif kind == "string":
-            values.append(f"string({name})")
+        elif given[name] == kind:
+            values.append(name)
         else:
-            values.append(exact_number(name, kind))
+            values.append(exact_value(name, kind))
             readable.append(f"({is_blank(name)} OR {values[-1]} IS NOT NULL)")
     return rows.where(" AND ".join(readable)).selectExpr(*values).toDF(*ORDER_COLUMNS)

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from quaymart.operators.concurrency import for_each, together
 from quaymart.operators.reshape import union_all
 from quaymart.quality.model_tests import DECLARED_TESTS, run_model_tests
-from quaymart.sources.catalog import GOLD, SILVER, Warehouse
+from quaymart.sources.catalog import GOLD, ORDERS_RAW, SILVER, Warehouse
 from quaymart.sources.csv_files import write_csv
 from quaymart.sources.tables import local_table
 from quaymart.warehouse import star
 from quaymart.warehouse.marts import MARTS
 from quaymart.warehouse.models import FACT, GOLD_TABLES, LAYER_OF, MODELS, SILVER_VIEWS, read_model
+from quaymart.warehouse.silver import with_casts
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +30,9 @@ class FailedTestsError(RuntimeError):
 
 
 def build_silver(warehouse: Warehouse, views: Sequence[str] = tuple(SILVER_VIEWS)) -> None:
+    bronze = read_model(warehouse, ORDERS_RAW)
     for view in views:
-        sql = SILVER_VIEWS[view]
+        sql = with_casts(SILVER_VIEWS[view], bronze)
         reads = {name: layer for name, layer in LAYER_OF.items() if f"{{{name}}}" in sql}
         warehouse.replace_view(SILVER, view, sql, reads)
 

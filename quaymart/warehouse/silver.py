@@ -7,13 +7,12 @@ column its type, so bronze may hold numbers as text or floating point.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from quaymart.functions import dates
-from quaymart.functions.numbers import nearest_number
+from quaymart.functions.numbers import nearest_value
 from quaymart.operators.concurrency import for_each
 from quaymart.operators.joins import lookup, lookup_sql
 from quaymart.operators.sizing import measured
@@ -44,27 +43,26 @@ PRODUCT_ATTRIBUTES = {
 }
 
 
-def _on_typed_bronze(query: str) -> str:
-    """Let a query read, as `typed`, the bronze columns that it names."""
-    columns = ", ".join(
-        f"{f'string({name})' if kind == 'string' else nearest_number(name, kind)} AS {name}"
-        for name, kind in ORDER_COLUMNS.items()
-        if re.search(rf"\b{name}\b", query)
-    )
-    return f"WITH typed AS (SELECT {columns} FROM {{orders_raw}}) {query}"
+def with_casts(query: str, raw: DataFrame) -> str:
+    """A staging query that first converts those columns of this bronze table that have another type."""
+    loose = {name: ORDER_COLUMNS[name] for name, kind in raw.dtypes if kind != ORDER_COLUMNS.get(name, kind)}
+    if not loose:
+        return query
+    casts = ", ".join(f"{nearest_value(name, kind)} AS {name}" for name, kind in loose.items())
+    return query.replace("{orders_raw}", f"(SELECT * EXCEPT ({', '.join(loose)}), {casts} FROM {{orders_raw}})")
 
 
 def _as_first_seen(key: str, attributes: Mapping[str, str]) -> str:
     """One row per key from its lowest order item. An aggregate shrinks a busy key in every task."""
     columns = ", ".join(f"min_by({sql}, order_item_id) AS {name}" for name, sql in attributes.items())
-    return _on_typed_bronze(f"SELECT {key}, {columns} FROM typed WHERE {key} IS NOT NULL GROUP BY {key}")
+    return f"SELECT {key}, {columns} FROM {{orders_raw}} WHERE {key} IS NOT NULL GROUP BY {key}"
 
 
 STG_CUSTOMERS = _as_first_seen("customer_id", CUSTOMER_ATTRIBUTES)
 
 STG_PRODUCTS = _as_first_seen("product_card_id", PRODUCT_ATTRIBUTES)
 
-STG_ORDERS = _on_typed_bronze(f"""
+STG_ORDERS = f"""
     SELECT order_id, order_item_id, order_customer_id, product_card_id, order_item_cardprod_id,
            order_date, shipping_date,
            {dates.year_month(dates.utc_day("order_date"))} AS order_year_month,
@@ -86,7 +84,7 @@ STG_ORDERS = _on_typed_bronze(f"""
     FROM (SELECT *,
                  {dates.parse_time("order_date_dateorders")} AS order_date,
                  {dates.parse_time("shipping_date_dateorders")} AS shipping_date
-          FROM typed)""")
+          FROM {{orders_raw}})"""
 
 _WITH_CUSTOMER = lookup_sql(
     facts="{stg_orders}",
@@ -122,17 +120,17 @@ INT_DELIVERY_METRICS = f"""
 
 def stg_orders(raw: DataFrame) -> DataFrame:
     """Every bronze row with parsed dates, trimmed text, its month and its delay in days."""
-    return raw.sparkSession.sql(STG_ORDERS, orders_raw=raw)
+    return raw.sparkSession.sql(with_casts(STG_ORDERS, raw), orders_raw=raw)
 
 
 def stg_customers(raw: DataFrame) -> DataFrame:
     """One row per customer, as described on the customer's lowest order item."""
-    return raw.sparkSession.sql(STG_CUSTOMERS, orders_raw=raw)
+    return raw.sparkSession.sql(with_casts(STG_CUSTOMERS, raw), orders_raw=raw)
 
 
 def stg_products(raw: DataFrame) -> DataFrame:
     """One row per product, as described on the product's lowest order item."""
-    return raw.sparkSession.sql(STG_PRODUCTS, orders_raw=raw)
+    return raw.sparkSession.sql(with_casts(STG_PRODUCTS, raw), orders_raw=raw)
 
 
 def int_order_enriched(raw: DataFrame) -> DataFrame:
