@@ -154,8 +154,9 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, repeat: Repeat) -> D
 def _verbatim_rest(compared: DataFrame, repeat: Repeat, store: Store) -> DataFrame:
     asked = store(compared.select("id", "key", F.inline(F.arrays_zip("asked", "asked_at"))))
     offered = compared.select("id", F.explode("offered").alias("asked"))
-    relevant = offered.join(store(asked.select("asked").distinct()), "asked", "left_semi")
-    found = asked.join(per_key(relevant, "asked", source_id=F.min("id")), "asked").where("source_id < id")
+    holders = offered.groupBy("asked").agg(F.min("id").alias("source_id"))
+    holders = store(holders.join(store(asked.select("asked").distinct()), "asked", "left_semi"))
+    found = asked.join(holders, "asked").where("source_id < id")
     return found.selectExpr("id", "key", "asked_at AS first_word", f"{repeat.min_words}L AS n_words", "source_id")
 
 
