@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -82,33 +82,36 @@ class Repeat:
 
 
 def cut_repeats(documents: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
-    """For every row: `doc_id`, `removed_words`, the `passages` that were cut, and the remaining `text`.
+    """For every row: `doc_id`, `shares_passage`, `removed_words`, the `passages` cut out, and the remaining `text`.
 
-    A passage is its `first_word` (from 0), its `n_words` and the `source_id` in which its beginning was found.
+    A document shares a passage if it loses one, or if a later one loses a passage to it. A passage is
+    its `first_word` (from 0), its `n_words` and the `source_id` in which its beginning was found.
     """
-    cuts = _with_cuts(documents.select("doc_id", "text"), repeat)
-    return cuts.select("row.doc_id", "removed_words", "passages", F.coalesce("rest", "row.text").alias("text"))
+    cuts = _with_cuts(documents.select("doc_id", "text"), _repeated_passages(documents, repeat))
+    text = F.coalesce("rest", "row.text").alias("text")
+    return cuts.select("row.doc_id", "shares_passage", "removed_words", "passages", text)
 
 
 def without_repeats(documents: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
     """The documents with all their columns and the remaining text. Those that lose every word go."""
-    kept = _with_cuts(documents, repeat).where(F.isnull("rest") | F.col("rest").rlike(WORD_PATTERN))
+    losers = _repeated_passages(documents, repeat).where(F.size("losses") > 0)
+    kept = _with_cuts(documents, losers).where(F.isnull("rest") | F.col("rest").rlike(WORD_PATTERN))
     return kept.select(F.col("row").withField("text", F.coalesce("rest", "row.text")).alias("row")).select("row.*")
 
 
-def _with_cuts(documents: DataFrame, repeat: Repeat) -> DataFrame:
-    """Each `row` with the fields of `_CUT`."""
-    found = _repeated_passages(documents, repeat)
+def _with_cuts(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """Each `row`, whether it `shares_passage`, and the fields of `_CUT`."""
     rows = documents.select(F.struct(*columns_of(documents)).alias("row"))
     suspect, clear = sift(rows, F.col("row.doc_id"), found.select("id"))
-    same_row = (F.col("row.doc_id") == F.col("id")) & (text_key(F.col("row.text")) == F.col("key"))
-    cut = F.arrow_udf(_cut, from_arrow_type(_CUT))(F.when(F.isnotnull("id"), F.col("row.text")), "passages")
-    cuts = suspect.join(found, same_row, "left").select("row", F.inline(F.array(cut)))
-    return cuts.union(clear.select("row", F.lit(None), F.lit(0), F.array()))
+    joined = suspect.withColumn("key", text_key(F.col("row.text"))).join(found, F.expr("row.doc_id = id"), "left")
+    passages = F.filter("losses", lambda loss: loss["key"] == F.col("key"))["passage"]
+    cut = F.arrow_udf(_cut, from_arrow_type(_CUT))(F.when(F.size("losses") > 0, F.col("row.text")), passages)
+    cuts = joined.select("row", F.isnotnull("id").alias("shares_passage"), F.inline(F.array(cut)))
+    return cuts.union(clear.select("row", F.lit(False), F.lit(None), F.lit(0), F.array()))
 
 
 def _repeated_passages(documents: DataFrame, repeat: Repeat) -> DataFrame:
-    """`id`, the text's `key` and the possibly overlapping `passages` of every text that has some."""
+    """Every `id` that shares a passage, with its `losses`: possibly overlapping passages, each with its text's key."""
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).dropna()
     with stored_steps(documents.sparkSession) as store:
         stretches = _stretches(texts, repeat, store)
@@ -125,8 +128,9 @@ def _repeated_passages(documents: DataFrame, repeat: Repeat) -> DataFrame:
         )
         verified = compared.select("id", "key", F.inline("passages"))
         passages = verified.unionByName(_verbatim_rest(compared, repeat, store))
-        passage = F.struct("first_word", "n_words", "source_id")
-        return materialize(passages.groupBy("id", "key").agg(F.collect_set(passage).alias("passages")))
+        loss = F.struct("key", F.struct("first_word", "n_words", "source_id").alias("passage"))
+        both_sides = passages.select("id", loss.alias("loss")).union(passages.select("source_id", F.lit(None)))
+        return materialize(both_sides.groupBy("id").agg(F.collect_set("loss").alias("losses")))
 
 
 def _stretches(texts: DataFrame, repeat: Repeat, keep: Store) -> DataFrame:

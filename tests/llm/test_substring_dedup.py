@@ -64,6 +64,7 @@ def test_near_repeats_go_and_shorter_or_looser_ones_stay(spark):
     assert [list(map(tuple, found[number].passages)) for number in range(5)] == [
         [], [(30, 121, 0)], [], [], [(30, 50, 0)],
     ]
+    assert [found[number].shares_passage for number in range(5)] == [True, True, False, False, True]
     assert found[1].text == " ".join(prose(11, 30) + prose(21, 30)) and found[1].removed_words == 121
     assert found[3].text == " ".join(rows[3][1]) and found[3].removed_words == 0
 
