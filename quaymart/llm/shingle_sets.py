@@ -37,7 +37,7 @@ _REPORTED_FROM_SETS = 4
 _FEWEST_BUCKETS = 64
 
 _CENSUS = "is_document boolean, doc_id long, key long, size long"
-_POSTINGS = "bucket long, shingle binary, set_key binary"
+_POSTINGS = "bucket int, shingle binary, set_key binary"
 _PREFIXES = pa.schema(
     {
         "set_key": pa.int64(),
@@ -76,10 +76,11 @@ def shingle_sets(documents: DataFrame, width: int, threshold: Fraction, orders:
 
     shared = (
         texts.mapInArrow(lambda batches: _deal_postings(batches, width, buckets, busy.value), _POSTINGS)
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda rows: _count_shared(rows, buckets, busy.value), f"{_POSTINGS}, frequency binary")
     )
-    sizes = members.select(F.pmod("set_key", F.lit(buckets)).alias("bucket"), "set_key", "size").distinct()
+    sizes = members.select(F.pmod("set_key", F.lit(buckets)).cast("int").alias("bucket"), "set_key", "size").distinct()
     prefixes = shared.groupBy("bucket").cogroup(sizes.groupBy("bucket")).applyInArrow(
         lambda found, known: _prefixes(found, known, threshold, orders), from_arrow_schema(_PREFIXES)
     )
@@ -210,7 +211,7 @@ def _pack(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
         name: pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values[order])])
         for name, values in columns.items()
     }
-    return pa.record_batch({"bucket": bucket[starts], **packed})
+    return pa.record_batch({"bucket": bucket[starts].astype(np.int32), **packed})
 
 
 def _unpack(rows: pa.Table, *names: str) -> list[np.ndarray]:
