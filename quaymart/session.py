@@ -70,5 +70,5 @@ def ship_package(spark: SparkSession) -> None:
                 zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         path = f"{storage.temporary_folder(spark, 'code')}/{package.name}_modules.zip"
         storage.write_bytes(spark, path, archive.getvalue())
-        context.addPyFile(storage.qualified(spark, path))
+        context.addPyFile(storage.uri(spark, path))
         _shipped_to.add(context.applicationId)
