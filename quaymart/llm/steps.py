@@ -22,10 +22,12 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
 
     A written step survives lost executors and never needs its shuffle files again, so Spark is told
     to drop those at once. An operator's disk is then that of its largest step, not of all of them.
+    Texts reach Python in small batches, which bounds the memory that a task needs outside the heap.
     """
     ship_package(spark)
     with (
         session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"),
         scratch(spark) as store,
     ):
         yield store
