@@ -13,7 +13,7 @@ from quaymart.operators.sizing import Store, is_small, materialize, scratch
 from quaymart.session import session_setting, ship_package
 
 # A Bloom filter has a 64-bit cell for every four keys, but never more cells than this.
-_MOST_FILTER_CELLS = 2**22
+_MOST_FILTER_CELLS = 2**20
 
 
 @contextmanager
