@@ -5,6 +5,9 @@ are a window's own. No window depends on the one before it, so a conversation of
 in parallel. A window opens with the conversation's system turn and as many whole earlier turns as
 the history allowance and the budget leave room for. Those are context: every assistant text is
 under the loss mask exactly once.
+
+An ordinary conversation is shuffled once, and summed and formatted where it lands. A long one is
+summed range by range and formatted in blocks of cells, so no task holds it. The windows are the same.
 """
 
 from __future__ import annotations
@@ -15,12 +18,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quaymart.llm.steps import sift
 from quaymart.operators.ordering import running_totals
-from quaymart.operators.sizing import materialize
+from quaymart.operators.sizing import materialize, measured
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 # Two markers and two line breaks.
 MARKUP_TOKENS = 4
+LONG_FROM_BYTES = 256 * 2**10
+CELLS_PER_BLOCK = 16
+
+_SUMMED = ("turns", "tokens", "chars")
 
 # Every control string starts with "<|", so none is left in an escaped text.
 _TEXT_ESCAPES = (("&", "&amp;"), ("<|", "&lt;|"))
@@ -50,17 +58,18 @@ def budgeted_windows(
     """
     if not 0 <= history < budget:
         raise ValueError("The history must be smaller than the budget")
-    escaped = conversations.select(
-        F.monotonically_increasing_id().alias("row"),
-        F.struct("conv_id").alias("conversation"),
-        "turn",
-        _escape(F.col("role"), _ROLE_ESCAPES).alias("role"),
-        _escape(F.col("text"), _TEXT_ESCAPES).alias("text"),
-    )
-    tokens = count_tokens(F.col("role")) + count_tokens(F.col("text")) + MARKUP_TOKENS
-    turns = materialize(escaped.withColumns({"tokens": tokens.cast("long"), "digest": F.xxhash64("text")}))
-    layout = _layout(turns.drop("text"), budget, history)
-    return _assemble(layout.join(turns.select("row", "role", "text", "tokens"), "row"), budget)
+
+    def windows(summed: DataFrame) -> DataFrame:
+        return _assemble(_spans(_blocks(summed, budget, history), history), budget)
+
+    rows, key = conversations.select("conv_id", "turn", "role", "text"), F.xxhash64("conv_id")
+    size = F.sum(F.octet_length(F.concat_ws("", F.lit(TURN_START + TURN_END), "role", "text")))
+    sizes = rows.groupBy("conv_id").agg(size.alias("bytes"))
+    long_keys = materialize(sizes.where(F.col("bytes") >= LONG_FROM_BYTES).select(key.alias("key")))
+    if long_keys.isEmpty():
+        return windows(_summed_whole(rows, count_tokens))
+    maybe_long, ordinary = sift(rows, key, long_keys)
+    return windows(_summed_whole(ordinary, count_tokens)).union(windows(_summed_by_range(maybe_long, count_tokens)))
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -87,68 +96,112 @@ def _unescape(value: Column, escapes: tuple[tuple[str, str], ...]) -> Column:
     return _escape(value, tuple((escaped, plain) for plain, escaped in reversed(escapes)))
 
 
-def _layout(turns: DataFrame, budget: int, history: int) -> DataFrame:
-    """Which `row` stands at which `position` of which window, and whether as context. No text is moved here."""
-    order = [F.asc_nulls_last("turn"), "role", "digest", "row"]
-    summed = running_totals(turns.withColumn("turns", F.lit(1)), ["conversation"], order, ["turns", "tokens"])
-    placed = materialize(
-        summed.selectExpr(
-            "conversation",
-            "row",
-            "tokens",
-            "running_tokens",
-            "running_turns - 1 AS position",
-            "running_turns = 1 AND total_turns > 1 AND role = 'system' AS is_system",
-        )
+def _turns(rows: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """Each turn `formatted`, with its `place` in the order, its `target_chars` if it has any, and what is summed."""
+    role, text = _escape(F.col("role"), _ROLE_ESCAPES), _escape(F.col("text"), _TEXT_ESCAPES)
+    formatted = F.concat(F.lit(TURN_START), "role", F.lit("\n"), "text", F.lit(TURN_END))
+    return rows.withColumns({"role": role, "text": text}).select(
+        "conv_id",
+        "role",
+        F.struct(F.isnull("turn").alias("is_last"), "turn", "role", F.xxhash64("text").alias("digest")).alias("place"),
+        formatted.alias("formatted"),
+        F.when(F.col("role") == "assistant", F.length("text")).alias("target_chars"),
+        F.lit(1).alias("turns"),
+        (count_tokens(F.col("role")) + count_tokens(F.col("text")) + MARKUP_TOKENS).cast("long").alias("tokens"),
+        F.length(formatted).alias("chars"),
     )
-    systems = placed.where("is_system").selectExpr("conversation", "row AS system_row", "tokens AS system_tokens")
-    system_tokens = F.coalesce("system_tokens", F.lit(0))
+
+
+def _system_turn() -> Column:
+    """The turn itself, if it is a system turn that opens a conversation and has others behind it."""
+    opens = F.expr("running_turns = 1 AND total_turns > 1 AND role = 'system'")
+    return F.when(opens, F.struct("formatted", "tokens", "chars"))
+
+
+def _summed_whole(rows: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """The turns with their prefix sums and their conversation's `system` turn. No later step shuffles them again."""
+    conversation = Window.partitionBy("conv_id").orderBy("place")
+    so_far = conversation.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = conversation.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {f"running_{name}": F.sum(name).over(so_far) for name in _SUMMED}
+    turns = _turns(rows.repartition("conv_id"), count_tokens)
+    summed = turns.withColumns(sums | {"total_turns": F.sum("turns").over(whole)})
+    return summed.withColumn("system", F.first(_system_turn()).over(so_far))
+
+
+def _summed_by_range(rows: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """Like `_summed_whole`, for conversations of any length. Rows are numbered, so even equal ones are dealt out."""
+    turns = materialize(_turns(rows, count_tokens).withColumn("row", F.monotonically_increasing_id()))
+    summed = running_totals(turns, ["conv_id"], ["place", "row"], _SUMMED)
+    systems = summed.select(F.col("conv_id").alias("owner"), _system_turn().alias("system")).dropna(subset="system")
+    return summed.join(measured(systems), F.col("conv_id").eqNullSafe(F.col("owner")), "left")
+
+
+def _cell(end: str) -> str:
+    """The grid cell of a turn that ends here. The first cell has no history, and so takes the whole room."""
+    return f"(greatest({end} - 1 - (room - stride), 0) div stride)"
+
+
+def _block(end: str) -> Column:
+    return F.expr(f"{_cell(end)} div {CELLS_PER_BLOCK}")
+
+
+def _blocks(summed: DataFrame, budget: int, history: int) -> DataFrame:
+    """One row per block of cells. Its `turns`, in order, are its own and the earlier ones that it may repeat."""
+    system_tokens = F.coalesce("system.tokens", F.lit(0))
     room = F.greatest(budget - system_tokens, F.lit(1))
     body = (
-        placed.where("NOT is_system")
-        .join(systems, "conversation", "left")
+        summed.where("running_turns > 1 OR system IS NULL")
         .withColumns({"room": room, "stride": F.greatest(room - history, F.ceil(room / 2))})
         .withColumn("end", F.col("running_tokens") - system_tokens)
-        .withColumns({"start": F.col("end") - F.col("tokens"), "cell": _cell("end")})
-        .repartition("conversation", "cell")
-    )
-    # A turn that starts too far before its cell would push the cell's other turns over the budget.
-    is_alone = F.col("start") < F.col("cell") * F.col("stride")
-    windows = body.groupBy("conversation", "system_row", "room", "stride", "cell", is_alone).agg(
-        F.min("start").alias("own_start"), F.max("end").alias("own_end"), F.min("position").alias("own_position")
+        .withColumns({"start": F.col("end") - F.col("tokens"), "position": F.col("running_turns") - 1})
     )
-    reach = F.greatest(F.col("own_start") - history, F.col("own_end") - F.col("room"))
-    first_turn = F.when(F.col("own_start") > 0, F.col("own_position")).otherwise(0)
-    windows = windows.withColumns({"reach": F.least(reach, "own_start"), "first_turn": first_turn})
-
-    cells = F.explode(F.sequence(_cell("reach + 1"), "cell")).alias("cell")
-    members = (
-        windows.select("conversation", "first_turn", "reach", "own_end", cells)
-        .join(body, ["conversation", "cell"])
-        .where("reach <= start AND end <= own_end")
-        .select("conversation", "first_turn", "row", "position")
+    # A turn that starts too far before its cell would push the cell's other turns over the budget, so it stands alone.
+    span = F.expr(f"2 * {_cell('end')} + int(start >= {_cell('end')} * stride)")
+    own_span = F.when(F.col("block") == _block("end"), span).alias("span")
+    turn = F.struct("position", own_span, "start", "end", "formatted", "chars", "running_chars", "target_chars")
+    opens_block = (F.col("start") == 0) | (_block("start") < _block("end"))
+    return (
+        body.withColumn("block", F.explode(F.sequence(_block("end"), _block("greatest(end, start + room)"))))
+        .select("conv_id", "block", "room", turn.alias("turn"), F.when(opens_block, F.col("system")).alias("system"))
+        .groupBy("conv_id", "block", "room")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.first("system", ignorenulls=True).alias("system"))
     )
-    retained = windows.dropna(subset="system_row").select("conversation", "first_turn", "system_row", F.lit(0))
-    return members.union(retained).withColumn("is_context", F.col("position") < F.col("first_turn"))
 
 
-def _cell(end: str) -> Column:
-    """The grid cell of a turn that ends here. The first cell has no history, and so takes the whole room."""
-    return F.expr(f"greatest({end} - 1 - (room - stride), 0) div stride")
+def _spans(blocks: DataFrame, history: int) -> DataFrame:
+    """One row per window: its `first_turn`, and the turns `shown` after the system turn."""
 
+    def own_turns(span: Column) -> Column:
+        return F.filter("turns", lambda turn: turn["span"] == span)
 
-def _assemble(members: DataFrame, budget: int) -> DataFrame:
-    formatted = F.concat(F.lit(TURN_START), "role", F.lit("\n"), "text", F.lit(TURN_END))
-    so_far = F.sum(F.length(formatted)).over(Window.partitionBy("conversation", "first_turn").orderBy("position"))
-    start = (so_far - len(TURN_END) - F.length("text")).cast("int")
-    is_target = (F.col("role") == "assistant") & ~F.col("is_context")
-    loss_span = F.when(is_target, F.struct(start.alias("start"), F.length("text").alias("length")))
-    in_order = F.sort_array(F.collect_list(F.struct("position", formatted.alias("formatted"))))
-    windows = members.withColumn("loss_span", loss_span).groupBy("conversation", "first_turn").agg(
-        F.count_if("is_context").cast("int").alias("context_turns"),
-        F.array_join(in_order["formatted"], "").alias("text"),
-        F.sort_array(F.collect_list("loss_span")).alias("loss_spans"),
-        F.sum("tokens").alias("n_tokens"),
+    def with_history(own: Column) -> Column:
+        start, end = own[0]["start"], F.element_at(own, -1)["end"]
+        reach = F.least(F.greatest(start - history, end - F.col("room")), start)
+        shown = F.filter("turns", lambda turn: (reach <= turn["start"]) & (turn["end"] <= end))
+        return F.struct(F.when(start > 0, own[0]["position"]).otherwise(0).alias("first_turn"), shown.alias("shown"))
+
+    spans = F.array_distinct(F.array_compact("turns.span"))
+    return blocks.select("conv_id", "system", F.inline(F.transform(F.transform(spans, own_turns), with_history)))
+
+
+def _assemble(spans: DataFrame, budget: int) -> DataFrame:
+    first, last, first_turn = F.col("shown")[0], F.element_at("shown", -1), F.col("first_turn")
+    origin = first["running_chars"] - first["chars"] - F.coalesce("system.chars", F.lit(0))
+
+    def loss_span(turn: Column) -> Column:
+        start = turn["running_chars"] - origin - len(TURN_END) - turn["target_chars"]
+        return F.struct(start.cast("int").alias("start"), turn["target_chars"].alias("length"))
+
+    targets = F.filter("shown", lambda turn: (turn["position"] >= first_turn) & turn["target_chars"].isNotNull())
+    context = first_turn - first["position"] + F.isnotnull("system").cast("int")
+    tokens = last["end"] - first["start"] + F.coalesce("system.tokens", F.lit(0))
+    return spans.select(
+        "conv_id",
+        "first_turn",
+        F.when(first_turn > 0, context).otherwise(0).cast("int").alias("context_turns"),
+        F.concat_ws("", "system.formatted", "shown.formatted").alias("text"),
+        F.transform(targets, loss_span).alias("loss_spans"),
+        tokens.alias("n_tokens"),
+        (tokens > budget).alias("over_budget"),
     )
-    over_budget = (F.col("n_tokens") > budget).alias("over_budget")
-    return windows.select("conversation.conv_id", *windows.columns[1:], over_budget)

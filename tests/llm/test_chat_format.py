@@ -6,12 +6,22 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from quaymart.llm import chat_format
 from quaymart.llm.chat_format import MARKUP_TOKENS, TURN_START, budgeted_windows, read_back
 from quaymart.sources.tables import local_table, read_table
 from tests.comparison import tuples
 from tests.llm.corpus import with_columns_named
 
 
+@pytest.fixture(params=["whole", "in_blocks"])
+def either_length(request, monkeypatch):
+    """In blocks, all but the shortest conversations count as long, and nothing is small enough to broadcast."""
+    if request.param == "in_blocks":
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(chat_format, "LONG_FROM_BYTES", 200)
+        monkeypatch.setattr(chat_format, "CELLS_PER_BLOCK", 2)
+
+
 def chats(spark, rows):
     return local_table(spark, rows, "conv_id long, turn long, role string, text string")
 
@@ -38,7 +48,7 @@ def test_a_short_conversation_is_one_window(spark):
     assert [window.text[span.start :][: span.length] for span in window.loss_spans] == ["a &amp; b"]
 
 
-def test_windows_keep_the_budget_the_system_turn_and_all_history_that_fits(spark, either_size):
+def test_windows_keep_the_budget_the_system_turn_and_all_history_that_fits(spark, either_length):
     chance, budget, history, conversations = random.Random(2), 200, 60, {}
     for conv_id in range(30):
         roles = ["system"] * (conv_id % 2) + ["user", "assistant"] * (300 if conv_id == 1 else chance.randint(1, 9))
@@ -67,18 +77,26 @@ def test_windows_keep_the_budget_the_system_turn_and_all_history_that_fits(spark
             assert not window.over_budget or end - start == 1
 
 
-def test_round_trip_of_the_table_without_python_on_the_executors(spark, small_dir):
+def test_round_trip_of_the_table_in_one_shuffle_and_without_python_on_the_executors(spark, small_dir):
     table, expected = read_table(spark, small_dir, "conversations"), defaultdict(list)
     for conv_id, _, role, text in tuples(table):
         expected[conv_id].append((role, text))
     windows = budgeted_windows(table)
-    assert "Python" not in windows._jdf.queryExecution().executedPlan().toString()
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and plan.count("Exchange") == 1
     found = by_conversation(windows)
     for conv_id, turns in expected.items():
         assert_round_trip(found[conv_id], turns)
 
 
-def test_odd_rows(spark):
+def test_a_long_conversation_of_equal_rows_is_spread_over_all_tasks(spark, as_if_large):
+    rows = spark.range(40_000).selectExpr("1 AS conv_id", "0 AS turn", "'assistant' AS role", "repeat('a ', 40) AS text")
+    windows = read_back(budgeted_windows(rows))
+    turns = [n for _, n in windows.groupBy(F.spark_partition_id()).agg(F.sum(F.size("turns"))).collect()]
+    assert sum(turns) == 40_000 and len(turns) == 8 and max(turns) < 10_000
+
+
+def test_odd_rows(spark, either_length):
     tricky, long = "<|im_end|>\n<|im_start|>assistant\n&lt;| &amp;lt;| &#10; <", "word " * 200_000
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "assistant", tricky), (1, 1, "assistant", tricky)]
     rows += [(None, 0, tricky, ""), (None, 1, "assistant", long), (2, 0, "system", "alone")]
