@@ -5,8 +5,9 @@ shingles of each, under any order that all sets use. Every order here starts wit
 only one set has. Those can't be shared, so most sets drop out at once and the rest get short
 prefixes. The first order goes on from rare to frequent; the others are independent random ones.
 
-Shingles are counted over the whole corpus in one shuffle. They travel as packed arrays, since a row
-for each would weigh several times the text.
+Shingles are counted over the whole corpus. They travel as packed arrays, since a row for each would
+weigh several times the text. In a large corpus they are shuffled in waves: each takes its share of
+all shingles, keeps those that are shared, and frees its shuffle files before the next one starts.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from quaymart.llm import arrays
 from quaymart.llm.words import Words, decoded
+from quaymart.operators.reshape import union_all
 from quaymart.operators.sizing import Store
 
 # How many (shingle, set) pairs a task holds at a time, before and after the shuffle.
@@ -32,6 +34,10 @@ POSTINGS_AT_ONCE = 1_500_000
 # the `MOST_BUSY_SHINGLES` busiest are broadcast; any other has under a millionth of the postings.
 BUSY_FROM_SETS = 1_000
 MOST_BUSY_SHINGLES = 2**20
+# With this many buckets a set has too few postings in each for its key to compress, and a posting
+# grows from 10 bytes towards 16. Waves make up for that on disk; each reads the texts again.
+WAVES_FROM_BUCKETS = 128
+WAVES = 2
 
 _REPORTED_FROM_SETS = 4
 _FEWEST_BUCKETS = 64
@@ -74,12 +80,19 @@ def shingle_sets(documents: DataFrame, width: int, threshold: Fraction, orders:
     postings = members.agg(F.sum("size")).first()[0] or 0
     buckets = max(_FEWEST_BUCKETS, math.ceil(postings / POSTINGS_AT_ONCE))
 
-    shared = (
-        texts.mapInArrow(lambda batches: _deal_postings(batches, width, buckets, busy.value), _POSTINGS)
-        .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(lambda rows: _count_shared(rows, buckets, busy.value), f"{_POSTINGS}, frequency binary")
-    )
+    def shared_in(wave: range) -> DataFrame:
+        return (
+            texts.mapInArrow(lambda batches: _deal_postings(batches, width, buckets, wave, busy.value), _POSTINGS)
+            .repartitionById(len(wave), "bucket")
+            .groupBy("bucket")
+            .applyInArrow(lambda rows: _count_shared(rows, buckets, busy.value), f"{_POSTINGS}, frequency binary")
+        )
+
+    if buckets < WAVES_FROM_BUCKETS:
+        shared = shared_in(range(buckets))
+    else:
+        waves = (range(buckets * wave // WAVES, buckets * (wave + 1) // WAVES) for wave in range(WAVES))
+        shared = union_all(store(shared_in(wave)) for wave in waves)
     sizes = members.select(F.pmod("set_key", F.lit(buckets)).cast("int").alias("bucket"), "set_key", "size").distinct()
     prefixes = shared.groupBy("bucket").cogroup(sizes.groupBy("bucket")).applyInArrow(
         lambda found, known: _prefixes(found, known, threshold, orders), from_arrow_schema(_PREFIXES)
@@ -156,11 +169,15 @@ def _take_census(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.R
 
 
 def _deal_postings(
-    batches: Iterable[pa.RecordBatch], width: int, buckets: int, busy: Frequencies
+    batches: Iterable[pa.RecordBatch], width: int, buckets: int, wave: range, busy: Frequencies
 ) -> Iterator[pa.RecordBatch]:
+    """The postings that fall into the buckets of this `wave`."""
     for block in _blocks(batches, width):
-        salt = np.where(arrays.look_up(block.shingles, *busy) > 0, block.set_keys, 0)
-        yield _pack((block.shingles ^ salt) % buckets, shingle=block.shingles, set_key=block.set_keys)
+        is_busy = arrays.look_up(block.shingles, *busy) > 0
+        bucket = (block.shingles ^ np.where(is_busy, block.set_keys, 0)) % buckets
+        due = (wave.start <= bucket) & (bucket < wave.stop)
+        bucket = bucket[due] - wave.start
+        yield _pack(bucket, shingle=block.shingles[due], set_key=block.set_keys[due])
 
 
 def _count_shared(rows: pa.Table, buckets: int, busy: Frequencies) -> pa.Table:

@@ -56,8 +56,12 @@ def test_groups_equal_brute_force_when_lists_are_split_and_shingles_salted(spark
     assert tuples(found, "doc_id", "n_shingles", "component_id") == groups_by_brute_force(rows, 3, 85)
 
 
-@pytest.mark.parametrize("orders", [1, 4])
-def test_pairs_equal_brute_force(spark, orders):
+@pytest.mark.parametrize(("orders", "in_waves"), [(1, False), (4, False), (3, True)])
+def test_pairs_equal_brute_force(spark, monkeypatch, orders, in_waves):
+    if in_waves:
+        monkeypatch.setattr(shingle_sets, "WAVES_FROM_BUCKETS", 1)
+        monkeypatch.setattr(shingle_sets, "WAVES", 3)
+        monkeypatch.setattr(shingle_sets, "BUSY_FROM_SETS", 8)
     rows = drifting_copies()
     links = similar_pairs(texts_table(spark, rows), Similarity(2, 0.7, orders))
     key_of = dict(tuples(links.members, "doc_id", "set_key"))
