@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -51,6 +52,20 @@ def window_sums(flags: np.ndarray, width: int) -> np.ndarray:
     return sums[width:] - sums[: max(len(sums) - width, 0)]
 
 
+def matches_needed(shortest: int, similarity: float) -> int:
+    """How many tokens two windows of `shortest` must share to reach the Jaccard `similarity`."""
+    return math.ceil(2 * shortest * similarity / (1 + similarity) - 1e-9)
+
+
+def dense_matches(matched: np.ndarray, shortest: int, similarity: float) -> Iterator[np.ndarray]:
+    """The matched places of each chain of windows with enough matches, if they span a window's length."""
+    first, stop = true_runs(window_sums(matched, shortest) >= matches_needed(shortest, similarity))
+    for _, begin, end in zip(*overlaps(np.zeros_like(first), first, stop + shortest - 1, 1), strict=True):
+        hits = begin + np.flatnonzero(matched[begin:end])
+        if hits[-1] - hits[0] + 1 >= shortest:
+            yield hits
+
+
 def compare(
     own: np.ndarray, source: np.ndarray, shifts: tuple[int, int], shortest: int, similarity: float
 ) -> tuple[list[tuple[int, int]], np.ndarray]:
@@ -67,15 +82,12 @@ def compare(
     partner = keys.take(np.searchsorted(keys, own & ~_LOW | np.maximum(lowest, 0)), mode="clip") & _LOW
     matched = (source[partner] == own) & (lowest <= partner) & (partner <= highest)
 
-    needed = math.ceil(2 * shortest * similarity / (1 + similarity) - 1e-9)
-    first, stop = true_runs(window_sums(matched, shortest) >= needed)
     spans = []
-    for _, begin, end in zip(*overlaps(np.zeros_like(first), first, stop + shortest - 1, 1), strict=True):
-        hits = begin + np.flatnonzero(matched[begin:end])
+    for hits in dense_matches(matched, shortest, similarity):
         partners = np.sort(partner[hits])
         both = 1 + np.count_nonzero(np.diff(partners))
         length, source_length = hits[-1] - hits[0] + 1, partners[-1] - partners[0] + 1
-        if length >= shortest and both >= similarity * (length + source_length - both) - 1e-9:
+        if both >= similarity * (length + source_length - both) - 1e-9:
             spans.append((int(hits[0]), int(hits[-1]) + 1))
     in_step = matched[1:] & matched[:-1] & (np.diff(partner) == 1)
     return spans, np.flatnonzero(window_sums(in_step, shortest - 1) == shortest - 1)

@@ -8,6 +8,10 @@
 4. Those are compared shingle by shingle.
 5. The first document with a signature may hold only a part of the passage. So passages that remain
    although all their signatures occurred earlier are looked up by the hash of their whole content.
+6. What still remains, although enough of its signatures occurred earlier, is sought in all other holders
+   and places, of which verbatim copies count once. It is joined to them by its rarest shingles, which
+   loses no source and keeps a frequent line from pairing all its holders. These come in growing waves,
+   until the passage is cut or has met them all.
 
 No verbatim repeat is missed and nothing is cut unverified; near repeats are found with the
 probability that min-hashing gives. Words stand between ASCII white space and A-Z equal a-z.
@@ -27,23 +31,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from quaymart.llm import arrays
-from quaymart.llm.compact_windows import compact_windows, compare, overlaps, window_sums
+from quaymart.llm.compact_windows import compact_windows, compare, matches_needed, overlaps, window_sums
+from quaymart.llm.rare_shingles import probe_places
 from quaymart.llm.steps import columns_of, sift, stored_steps, text_key
 from quaymart.llm.words import WORD_PATTERN, Words, decoded
 from quaymart.operators.joins import per_key
 from quaymart.operators.sizing import Store, materialize
 
 # What a stretch of a document is: linked to one source, or a range of passage starts whose
-# signatures all occur in other documents, or all in earlier ones.
-_CANDIDATE, _SHARED, _SEEN_BEFORE = range(3)
+# signatures all occur in other documents, or all in earlier ones, or of which enough do either.
+_CANDIDATE, _SHARED, _SEEN_BEFORE, _PARTLY_SHARED, _PARTLY_SEEN = range(5)
 # Links belong together if insertions and deletions have moved them by no more than this many words.
 _DRIFT = 8
 _CANDIDATES_PER_FETCH = 500
+# The first wave has about this many holders of a shingle, and each further one as many times more.
+_WAVE_GROWTH = 24
 
 _WINDOWS = "signature long, id long, place long, is_first boolean"
 _STRETCH_COLUMNS = ("id", "kind", "begin", "end", "source", "least_shift", "most_shift")
 _STRETCHES = ", ".join(f"{name} long" for name in _STRETCH_COLUMNS)
 _PASSAGES = pa.list_(pa.struct({"first_word": pa.int64(), "n_words": pa.int64(), "source_id": pa.int64()}))
+_PROBES = "id long, place long, shingle long, holders long, first_holder long"
+_PIECES = pa.list_(pa.struct({"begin": pa.int64(), "shingles": pa.list_(pa.int64())}))
 _COMPARED = pa.schema(
     {
         "id": pa.int64(),
@@ -52,6 +61,8 @@ _COMPARED = pa.schema(
         "offered": pa.list_(pa.int64()),
         "asked": pa.list_(pa.int64()),
         "asked_at": pa.list_(pa.int64()),
+        "held": _PIECES,
+        "sought": _PIECES,
     }
 )
 _CUT = pa.struct({"rest": pa.string(), "removed_words": pa.int64(), "passages": _PASSAGES})
@@ -115,19 +126,11 @@ def _repeated_passages(documents: DataFrame, repeat: Repeat) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).dropna()
     with stored_steps(documents.sparkSession) as store:
         stretches = _stretches(texts, repeat, store)
-        involved = store(stretches.select(F.explode(F.array("id", "source")).alias("id")).distinct())
-        needed = store(sift(texts, F.col("id"), involved)[0].join(involved, "id", "left_semi"))
-
-        excerpts = _with_excerpts(stretches.where(F.col("kind") == _CANDIDATE), needed, repeat)
-        work = excerpts.unionByName(stretches.where(F.col("kind") != _CANDIDATE), allowMissingColumns=True)
-        work = work.groupBy("id").agg(F.collect_list(F.struct(*_STRETCH_COLUMNS[1:], "excerpt")).alias("stretches"))
-        compared = store(
-            needed.join(work, "id")
-            .withColumn("key", text_key(F.col("text")))
-            .mapInArrow(lambda batches: _compare_all(batches, repeat), from_arrow_schema(_COMPARED))
-        )
+        needed = _texts_of(stretches, texts, store)
+        compared = store(_compared(stretches, needed, repeat))
         verified = compared.select("id", "key", F.inline("passages"))
-        passages = verified.unionByName(_verbatim_rest(compared, repeat, store))
+        passages = verified.unionByName(store(_verbatim_rest(compared, repeat, store)))
+        passages = _with_near_rest(passages, compared, needed, repeat, store)
         loss = F.struct("key", F.struct("first_word", "n_words", "source_id").alias("passage"))
         both_sides = passages.select("id", loss.alias("loss")).union(passages.select("source_id", F.lit(None)))
         return materialize(both_sides.groupBy("id").agg(F.collect_set("loss").alias("losses")))
@@ -145,6 +148,24 @@ def _stretches(texts: DataFrame, repeat: Repeat, keep: Store) -> DataFrame:
         return keep(by_document.mapInArrow(lambda batches: _join_intervals(batches, repeat), _STRETCHES))
 
 
+def _texts_of(stretches: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    involved = store(stretches.select(F.explode(F.array("id", "source")).alias("id")).distinct())
+    return store(sift(texts, F.col("id"), involved)[0].join(involved, "id", "left_semi"))
+
+
+def _compared(stretches: DataFrame, texts: DataFrame, repeat: Repeat, parts: int = 1) -> DataFrame:
+    """Rows of `_COMPARED`, one for each text and each of the `parts` into which its sources are dealt."""
+    excerpts = _with_excerpts(stretches.where(F.col("kind") == _CANDIDATE), texts, repeat)
+    work = excerpts.unionByName(stretches.where(F.col("kind") != _CANDIDATE), allowMissingColumns=True)
+    dealt = work.groupBy("id", F.pmod(F.xxhash64("source"), F.lit(parts))) if parts > 1 else work.groupBy("id")
+    work = dealt.agg(F.collect_list(F.struct(*_STRETCH_COLUMNS[1:], "excerpt")).alias("stretches"))
+    return (
+        texts.join(work.select("id", "stretches"), "id")
+        .withColumn("key", text_key(F.col("text")))
+        .mapInArrow(lambda batches: _compare_all(batches, repeat), from_arrow_schema(_COMPARED))
+    )
+
+
 def _with_excerpts(candidates: DataFrame, texts: DataFrame, repeat: Repeat) -> DataFrame:
     """Add the shingles of its source that each candidate may match. A text is fetched once per batch of them."""
     parts = per_key(candidates, "source", parts=F.ceil(F.count("*") / _CANDIDATES_PER_FETCH))
@@ -164,6 +185,76 @@ def _verbatim_rest(compared: DataFrame, repeat: Repeat, store: Store) -> DataFra
     return found.selectExpr("id", "key", "asked_at AS first_word", f"{repeat.min_words}L AS n_words", "source_id")
 
 
+def _with_near_rest(
+    passages: DataFrame, compared: DataFrame, texts: DataFrame, repeat: Repeat, keep: Store
+) -> DataFrame:
+    """Add the passages that repeat another holder, or another place, than the first of their signatures."""
+    held = _shingles_in(compared, "held").selectExpr("shingle", "id AS source", "place AS source_place")
+    seeking, reach = keep(_seen_shingles(_shingles_in(compared, "sought"), held, repeat, keep)), 1
+    while True:
+        reach *= _WAVE_GROWTH
+        with stored_steps(texts.sparkSession) as store:
+            cuts = passages.groupBy("id", "key").agg(F.collect_set(F.struct("first_word", "n_words")).alias("cuts"))
+            uncut = seeking.join(cuts, ["id", "key"], "left")
+            probes = store(uncut.mapInArrow(lambda batches: _probes(batches, repeat), _PROBES))
+            most_holders = probes.agg(F.max("holders")).first()[0]
+            if most_holders is None:
+                return passages
+            candidates = store(_wave(probes, held, reach, repeat, store))
+            parts = min(reach, most_holders) // _CANDIDATES_PER_FETCH + 1
+            found = _compared(candidates, _texts_of(candidates, texts, store), repeat, parts)
+            passages = passages.unionByName(keep(found.select("id", "key", F.inline("passages"))))
+            if most_holders <= reach:
+                return passages
+            unfinished = probes.where(F.col("holders") > reach).select("id").distinct()
+            seeking = keep(seeking.join(unfinished, "id", "left_semi"))
+
+
+def _shingles_in(compared: DataFrame, pieces: str) -> DataFrame:
+    rows = compared.select("id", "key", F.inline(pieces)).selectExpr("*", "posexplode(shingles) AS (step, shingle)")
+    return rows.selectExpr("id", "key", "begin + step AS place", "shingle")
+
+
+def _seen_shingles(sought: DataFrame, held: DataFrame, repeat: Repeat, store: Store) -> DataFrame:
+    """Per text, the sought shingles that an earlier document holds, if they are enough for a repeat."""
+    counts = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("source").alias("first_holder"), F.max("source").alias("last")
+    )
+    seen = sought.join(store(counts.where("first_holder != last").drop("last")), "shingle").where("first_holder < id")
+    shingles = F.collect_list(F.struct("place", "shingle", "holders", "first_holder")).alias("seen")
+    enough = F.size("seen") >= matches_needed(repeat.min_shingles, repeat.similarity)
+    return seen.groupBy("id", "key").agg(shingles).where(enough)
+
+
+def _wave(probes: DataFrame, held: DataFrame, reach: int, repeat: Repeat, store: Store) -> DataFrame:
+    """Candidates from each probe's first holder and about `reach` others: from all, if it has no more."""
+    probed = store(probes.select("shingle", "holders", "first_holder").distinct())
+    holders = sift(held, F.col("shingle"), probed.select("shingle"))[0].join(probed, "shingle")
+    turn = F.pmod(F.xxhash64("source"), F.lit(2**32)) / 2**32 * F.col("holders")
+    due = holders.where((turn < reach) | (F.col("source") == F.col("first_holder")))
+    links = probes.join(store(due.select(*held.columns)), "shingle").where("source < id")
+    by_pair = links.select("id", "place", "source", "source_place").repartition("id", "source")
+    return by_pair.sortWithinPartitions("id").mapInArrow(lambda batches: _join_probes(batches, repeat), _STRETCHES)
+
+
+def _probes(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        seen = pa.RecordBatch.from_struct_array(batch["seen"].flatten())
+        places, counts = arrays.numbers(seen, "place", "holders")
+        bounds, chosen = arrays.bounds_of(batch["seen"].value_lengths().to_numpy()), np.zeros(len(seen), bool)
+        for row, cuts in enumerate(batch["cuts"].to_pylist()):
+            own = slice(bounds[row], bounds[row + 1])
+            holders = np.zeros(places[own].max() + repeat.min_shingles, np.int64)
+            holders[places[own]] = counts[own]
+            remains = np.ones(len(holders) + repeat.shingle_words - 1, bool)
+            for cut in cuts or []:
+                remains[cut["first_word"] : cut["first_word"] + cut["n_words"]] = False
+            is_cut = window_sums(remains, repeat.shingle_words) == 0
+            chosen[own] = np.isin(places[own], probe_places(holders, is_cut, repeat.min_shingles, repeat.similarity))
+        ids = np.repeat(batch["id"].to_numpy(), np.diff(bounds))
+        yield seen.add_column(0, "id", pa.array(ids)).filter(chosen)
+
+
 def _windows(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.RecordBatch]:
     """A window's `place` packs its centre and how far before that its first and last shortest passage start."""
     shortest = repeat.min_shingles
@@ -194,20 +285,38 @@ def _join_intervals(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterat
 
         new_document = arrays.run_starts(ids)
         document = np.cumsum(new_document) - 1
-        for kind, rows in ((_SHARED, slice(None)), (_SEEN_BEFORE, earlier)):
-            found, first, stop = overlaps(document[rows], begin[rows], end[rows], repeat.hashes)
+        for kind, rows, depth in (
+            (_SHARED, slice(None), repeat.hashes),
+            (_SEEN_BEFORE, earlier, repeat.hashes),
+            (_PARTLY_SHARED, slice(None), repeat.enough_hashes),
+            (_PARTLY_SEEN, earlier, repeat.enough_hashes),
+        ):
+            found, first, stop = overlaps(document[rows], begin[rows], end[rows], depth)
             own = ids[new_document][found]
             yield _stretch_rows(own, kind, first, stop, own, 0, 0)
+        yield _candidates(np.stack((ids, source, shift, begin, end))[:, earlier], repeat.enough_hashes, repeat)
+
+
+def _join_probes(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.RecordBatch]:
+    for links in arrays.whole_groups(batches, "id", 200_000):
+        ids, place, source, source_place = arrays.numbers(links, "id", "place", "source", "source_place")
+        shift, begin = source_place - place, np.maximum(place - repeat.min_shingles + 1, 0)
+        order = np.lexsort((shift, source, ids))
+        yield _candidates(np.stack((ids, source, shift, begin, place + 1))[:, order], 1, repeat)
 
-        new_alignment = arrays.run_starts(ids, source) | (np.diff(shift, prepend=0) > _DRIFT)
-        alignment, heads = np.cumsum(new_alignment) - 1, np.flatnonzero(np.append(new_alignment, True))
-        found, first, stop = overlaps(alignment[earlier], begin[earlier], end[earlier], repeat.enough_hashes)
-        # The comparison looks a passage further on both sides, to find where the repeat really ends.
-        margin = repeat.min_shingles
-        found, first, stop = overlaps(found, np.maximum(first - margin, 0), stop + 2 * margin, 1)
-        head, tail = heads[found], heads[found + 1] - 1
-        shifts = shift[head] - _DRIFT, shift[tail] + _DRIFT
-        yield _stretch_rows(ids[head], _CANDIDATE, first, stop, source[head], *shifts)
+
+def _candidates(links: np.ndarray, depth: int, repeat: Repeat) -> pa.RecordBatch:
+    """The stretches around the passage starts that `depth` of the sorted links put at one place of a source."""
+    ids, source, shift, begin, end = links
+    new_alignment = arrays.run_starts(ids, source) | (np.diff(shift, prepend=0) > _DRIFT)
+    alignment, heads = np.cumsum(new_alignment) - 1, np.flatnonzero(np.append(new_alignment, True))
+    found, first, stop = overlaps(alignment, begin, end, depth)
+    # The comparison looks a passage further on both sides, to find where the repeat really ends.
+    margin = repeat.min_shingles
+    found, first, stop = overlaps(found, np.maximum(first - margin, 0), stop + 2 * margin, 1)
+    head, tail = heads[found], heads[found + 1] - 1
+    shifts = shift[head] - _DRIFT, shift[tail] + _DRIFT
+    return _stretch_rows(ids[head], _CANDIDATE, first, stop, source[head], *shifts)
 
 
 def _stretch_rows(*columns: np.ndarray | int) -> pa.RecordBatch:
@@ -236,9 +345,10 @@ def _compare_all(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[
 
 
 def _compare_document(shingles: np.ndarray, stretches: list[dict], repeat: Repeat) -> dict:
-    """A text's verified passages, and the content hashes that it offers to later texts and asks of earlier ones."""
+    """A text's verified passages, and the hashes and shingles that it offers to later texts or asks of earlier."""
     shortest, passages = repeat.min_shingles, []
-    marks = {kind: np.zeros(max(len(shingles) - shortest + 1, 0), bool) for kind in (_SHARED, _SEEN_BEFORE)}
+    kinds = _SHARED, _SEEN_BEFORE, _PARTLY_SHARED, _PARTLY_SEEN
+    marks = {kind: np.zeros(max(len(shingles) - shortest + 1, 0), bool) for kind in kinds}
     is_cut, is_copy = np.zeros(len(shingles), bool), np.zeros_like(marks[_SHARED])
     for stretch in stretches:
         begin, end = stretch["begin"], stretch["end"]
@@ -254,11 +364,29 @@ def _compare_document(shingles: np.ndarray, stretches: list[dict], repeat: Repea
             is_cut[begin + first : begin + stop] = True
             passages.append((begin + first, stop - first + repeat.shingle_words - 1, stretch["source"]))
 
+    remains = window_sums(is_cut, shortest) < shortest
     offered = np.flatnonzero(marks[_SHARED] & ~is_copy)
-    asked = np.flatnonzero(marks[_SEEN_BEFORE] & (window_sums(is_cut, shortest) < shortest))
+    asked = np.flatnonzero(marks[_SEEN_BEFORE] & remains)
     starts = np.concatenate((offered, asked))
     offers, questions = np.split(arrays.range_hashes(shingles, starts, starts + shortest), [len(offered)])
-    return {"passages": passages, "offered": offers, "asked": questions, "asked_at": asked}
+    sought = marks[_PARTLY_SEEN] & remains
+    return {
+        "passages": passages,
+        "offered": offers,
+        "asked": questions,
+        "asked_at": asked,
+        "held": _pieces(shingles, sought | (marks[_PARTLY_SHARED] & ~is_copy), shortest),
+        "sought": _pieces(shingles, sought, shortest),
+    }
+
+
+def _pieces(shingles: np.ndarray, is_start: np.ndarray, shortest: int) -> list[tuple[int, np.ndarray]]:
+    """The shingles of the marked passages and as far as those may drift, in runs with their first place."""
+    if not is_start.any():
+        return []
+    first, stop = arrays.true_runs(is_start)
+    _, first, stop = overlaps(np.zeros_like(first), np.maximum(first - _DRIFT, 0), stop + shortest - 1 + _DRIFT, 1)
+    return [(begin, shingles[begin:end]) for begin, end in zip(first.tolist(), stop.tolist(), strict=True)]
 
 
 def _merged(passages: list[dict]) -> list[dict]:

@@ -5,8 +5,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quaymart.llm import queries
-from quaymart.llm.compact_windows import compact_windows
+from quaymart.llm.compact_windows import compact_windows, compare
 from quaymart.llm.substring_dedup import Repeat, cut_repeats, without_repeats
+from quaymart.llm.words import Words
 from quaymart.sources.tables import read_table
 from tests.comparison import tuples
 from tests.llm.corpus import prose, texts_table, with_columns_named
@@ -22,6 +23,25 @@ def verbatim_repeats(rows, length):
     return places
 
 
+def near_repeats(rows):
+    """Per document, the places of the words that go if it is compared with every smaller id at every shift."""
+    shingles = {doc_id: Words.of([" ".join(words)]).shingles(5)[0] for doc_id, words in sorted(rows)}
+    seen, places = {}, {doc_id: set() for doc_id in shingles}
+    for doc_id, own in shingles.items():
+        shifts = {(source, at - place) for place, shingle in enumerate(own) for source, at in seen.get(shingle, [])}
+        for source, shift in shifts:
+            for first, stop in compare(own, shingles[source], (shift - 8, shift + 8), 46, 0.8)[0]:
+                places[doc_id].update(range(first, stop + 4))
+        for place, shingle in enumerate(own):
+            seen.setdefault(shingle, []).append((doc_id, place))
+    return places
+
+
+def with_edits(words, *places, edit="changed"):
+    # The edits are made up for the tests.
+    return [edit if place in places else word for place, word in enumerate(words)]
+
+
 def cut_places(result):
     return {
         row.doc_id: {cut.first_word + step for cut in row.passages for step in range(cut.n_words)}
@@ -69,6 +89,33 @@ def test_near_repeats_go_and_shorter_or_looser_ones_stay(spark):
     assert found[3].text == " ".join(rows[3][1]) and found[3].removed_words == 0
 
 
+def test_near_repeats_behind_partial_and_loose_holders_equal_brute_force(spark, as_if_large):
+    rows = []
+    for case in range(90):
+        passage = prose(case, 80)
+        parts = [passage[start : start + 20] + prose(500 + 100 * case + start, 30) for start in range(0, 70, 10)]
+        earlier = [
+            [*parts, passage],
+            [with_edits(passage, *range(7, 80, 15), edit="loose"), passage],
+            [[word for part in parts for word in part] + passage],
+        ][case % 3]
+        rows += [(100 * case + number, words) for number, words in enumerate(earlier)]
+        rows.append((100 * case + 99, prose(-case - 20_000, 30) + with_edits(passage, 40)))
+    found, expected = cut_places(cut_repeats(texts_table(spark, rows))), near_repeats(rows)
+    copies = [doc_id for doc_id, places in expected.items() if places]
+    assert len(copies) == 90
+    assert all(places <= expected[doc_id] for doc_id, places in found.items())
+    assert sum(found[doc_id] == expected[doc_id] for doc_id in copies) / len(copies) >= 0.97
+
+
+def test_the_one_source_among_many_holders_of_every_shingle_is_found(spark):
+    passage = prose(1, 80)
+    contents = [passage[:30], passage[20:60], passage[50:]] * 250 + [passage, with_edits(passage, 40)]
+    rows = [(number, prose(10 + number, 30) + words) for number, words in enumerate(contents)]
+    found = cut_repeats(texts_table(spark, rows)).where("removed_words > 0").collect()
+    assert [(row.doc_id, list(map(tuple, row.passages))) for row in found] == [(751, [(30, 80, 750)])]
+
+
 def test_query_cuts_every_verbatim_repeat_and_little_else(spark, small_dir):
     documents = tuples(read_table(spark, small_dir, "documents"), "doc_id", "text")
     rows = [(doc_id, text.encode().lower().split()) for doc_id, text in documents]
