@@ -71,9 +71,9 @@ def compare(
 ) -> tuple[list[tuple[int, int]], np.ndarray]:
     """The spans of `own` that repeat `source`, and the starts of its windows that do so verbatim.
 
-    Token i can match an equal one between i + shifts[0] and i + shifts[1]. A span is made of windows
-    of `shortest` tokens with enough matches. It begins and ends with a match, is at least as long as
-    a window, and as a whole reaches the Jaccard `similarity` with its counterpart.
+    Token i can match an equal one between i + shifts[0] and i + shifts[1]. A span lies in a chain of
+    windows of `shortest` tokens with enough matches. It begins and ends with a match, is at least as long
+    as a window, reaches the Jaccard `similarity` with its counterpart, and is not part of another such span.
     """
     if min(len(own), len(source)) == 0:
         return [], np.empty(0, np.int64)
@@ -82,12 +82,32 @@ def compare(
     partner = keys.take(np.searchsorted(keys, own & ~_LOW | np.maximum(lowest, 0)), mode="clip") & _LOW
     matched = (source[partner] == own) & (lowest <= partner) & (partner <= highest)
 
-    spans = []
-    for hits in dense_matches(matched, shortest, similarity):
-        partners = np.sort(partner[hits])
-        both = 1 + np.count_nonzero(np.diff(partners))
-        length, source_length = hits[-1] - hits[0] + 1, partners[-1] - partners[0] + 1
-        if both >= similarity * (length + source_length - both) - 1e-9:
-            spans.append((int(hits[0]), int(hits[-1]) + 1))
+    chains = dense_matches(matched, shortest, similarity)
+    spans = [span for hits in chains for span in _similar_spans(hits, partner[hits], shortest, similarity)]
     in_step = matched[1:] & matched[:-1] & (np.diff(partner) == 1)
     return spans, np.flatnonzero(window_sums(in_step, shortest - 1) == shortest - 1)
+
+
+def _similar_spans(
+    hits: np.ndarray, partners: np.ndarray, shortest: int, similarity: float
+) -> Iterator[tuple[int, int]]:
+    """The maximal spans from one hit to another that are long and similar enough. They may overlap."""
+    order, same_partner = np.argsort(partners, kind="stable"), np.full(len(hits), -1)
+    again = np.diff(partners[order]) == 0
+    same_partner[order[1:][again]] = order[:-1][again]
+    # A similar span's surplus falls by 1 - similarity at most, which bounds how far each start can reach.
+    surplus = (1 + similarity) * np.arange(len(hits)) - similarity * (hits + partners)
+    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1]
+    limits, reached = np.searchsorted(-best_ahead, 1 - similarity + 1e-6 - surplus, "right"), 0
+    for first in np.flatnonzero(hits[limits - 1] - hits + 1 >= shortest).tolist():
+        if limits[first] <= reached:
+            continue
+        ahead = slice(first, limits[first])
+        length, both = hits[ahead] - hits[first] + 1, np.cumsum(same_partner[ahead] < first)
+        source_length = np.maximum.accumulate(partners[ahead]) - np.minimum.accumulate(partners[ahead]) + 1
+        is_similar = (length >= shortest) & (both >= similarity * (length + source_length - both) - 1e-9)
+        if (stop := (first + 1 + np.flatnonzero(is_similar)).max(initial=0)) > reached:
+            reached = stop
+            yield int(hits[first]), int(hits[stop - 1]) + 1
+        if reached == len(hits):
+            return

@@ -116,6 +116,31 @@ def test_the_one_source_among_many_holders_of_every_shingle_is_found(spark):
     assert [(row.doc_id, list(map(tuple, row.passages))) for row in found] == [(751, [(30, 80, 750)])]
 
 
+def test_similar_parts_of_a_looser_copy_go(spark):
+    passage = prose(1, 89)
+    rows = [(1, passage), (2, prose(2, 30) + with_edits(passage, 29, 59) + prose(3, 30))]
+    assert cut_places(cut_repeats(texts_table(spark, rows))) == {1: set(), 2: set(range(30, 119))}
+
+
+def test_spans_are_all_the_maximal_similar_ones():
+    chance, source = random.Random(1), np.arange(150) << 32
+    for _ in range(30):
+        own = source.copy()
+        for place in np.cumsum([chance.randint(28, 33) for _ in range(4)]):
+            own[place - 4 : place + 1] = -1
+        hits = np.flatnonzero(own == source).tolist()
+        dense = [start for start in range(105) if (own == source)[start : start + 46].sum() >= 41]
+        covered = {start + step for start in dense for step in range(46)}
+        similar = [
+            (first, last + 1)
+            for number, first in enumerate(hits)
+            for both, last in enumerate(hits[number:], start=1)
+            if 46 <= last + 1 - first <= both * 9 / 8 and covered.issuperset(range(first, last + 1))
+        ]
+        maximal = [(a, b) for a, b in similar if sum(c <= a and b <= d for c, d in similar) == 1]
+        assert maximal and compare(own, source, (-8, 8), 46, 0.8)[0] == maximal
+
+
 def test_query_cuts_every_verbatim_repeat_and_little_else(spark, small_dir):
     documents = tuples(read_table(spark, small_dir, "documents"), "doc_id", "text")
     rows = [(doc_id, text.encode().lower().split()) for doc_id, text in documents]
