@@ -3,7 +3,8 @@
 Corpus and benchmark become templates, and the hashes of their windows are joined. Windows that put
 an item at about the same place of a text form an alignment. It counts if it covers enough of the
 item and fills the slots consistently: one value of the item is one value in the text throughout,
-and different names stay different.
+and different names stay different. Windows of almost only slots start no alignment, but count for
+one that others have started, where they lie in step with those.
 
 The benchmark may have any size. A Bloom filter of its windows, of at most 32 MB, is all that is
 broadcast; it keeps the corpus's other windows out of the join.
@@ -36,7 +37,7 @@ _PROBE_SHIFTS = (0, 18, 36)
 # Windows belong to one alignment if insertions and deletions moved them by at most this many tokens.
 _DRIFT = 4
 # Placeholders alone match any table of figures or list of names, so some words must be literal.
-_LITERALS_PER_WINDOW = 2
+_LITERALS_PER_ANCHOR = 2
 _LITERALS_PER_ALIGNMENT = 5
 
 _WINDOWS = "key long, view byte, window long, position long, length long, kinds array<byte>, values array<long>"
@@ -93,7 +94,8 @@ def _leaking_texts(documents: DataFrame, benchmark: DataFrame, leak: Leak) -> Da
         found = documents.select(text_key(text).alias("key"), text.alias("text")).mapInArrow(
             lambda batches: _corpus_windows(batches, widths, bits.value), _WINDOWS
         )
-        leaks = _leaks(_aligned_tokens(found, wanted), leak).join(items.selectExpr("key AS item", "item_id"), "item")
+        tokens = _aligned_tokens(store(found), wanted)
+        leaks = _leaks(tokens, leak).join(items.selectExpr("key AS item", "item_id"), "item")
         rank = F.struct(-F.col("coverage"), "changed_slots", "item_id")
         best = leaks.groupBy("key").agg(
             F.count_distinct("item").alias("n_items"),
@@ -103,9 +105,24 @@ def _leaking_texts(documents: DataFrame, benchmark: DataFrame, leak: Leak) -> Da
         return materialize(best.select("key", "n_items", "best.*", kind.alias("match")))
 
 
+def _matching_windows(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Equal windows `t` of a text and `i` of an item: anchors anywhere, and the others on an anchor's diagonal."""
+    is_anchor = F.size(F.filter("kinds", lambda kind: kind == LITERAL)) >= _LITERALS_PER_ANCHOR
+
+    def side(windows: DataFrame, name: str, where: Column) -> DataFrame:
+        return windows.where(where).select("view", "window", F.struct("*").dropFields("view", "window").alias(name))
+
+    anchors = side(found, "t", is_anchor).join(side(wanted, "i", is_anchor), ["view", "window"])
+    diagonals = anchors.selectExpr("t.key", "i.key AS item", "view", "t.position - i.position AS diagonal").distinct()
+    expected = diagonals.join(side(wanted, "i", ~is_anchor).withColumn("item", F.col("i.key")), ["item", "view"])
+    expected = expected.selectExpr("key", "view", "window", "i.position + diagonal AS position", "i")
+    present = side(found, "t", ~is_anchor).select("t.key", "view", "window", "t.position", "t")
+    return anchors.unionByName(present.join(expected, ["key", "view", "window", "position"]).drop("key", "position"))
+
+
 def _aligned_tokens(found: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row for each token of an item that a text matches, numbered by `alignment`."""
-    matches = found.alias("t").join(wanted.alias("i"), ["view", "window"])
+    matches = _matching_windows(found, wanted)
     tokens = matches.selectExpr("*", "posexplode(i.kinds) AS (offset, kind)").selectExpr(
         "t.key",
         "i.key AS item",
@@ -178,10 +195,9 @@ def _corpus_windows(
 
 
 def _window_rows(keys: pa.Array, template: Template, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
-    """The given windows, as far as they lie within one text and have enough literal words."""
+    """The given windows, as far as they lie within one text."""
     text = np.searchsorted(template.bounds, begin, side="right") - 1
-    literals = arrays.bounds_of(template.kinds == LITERAL)
-    usable = (end <= template.bounds[text + 1]) & (literals[end] - literals[begin] >= _LITERALS_PER_WINDOW)
+    usable = end <= template.bounds[text + 1]
     text, begin, end = text[usable], begin[usable], end[usable]
     window, offset = arrays.enumerate_pieces(end - begin)
     return pa.record_batch(

@@ -52,6 +52,20 @@ def test_different_names_must_stay_different(spark):
     assert tuples(kept, "doc_id") == [(1,), (2,)]
 
 
+def test_runs_of_slots_count_where_literal_words_anchor_them(spark, either_size):
+    # The question and its figures are made up for the test.
+    opening, refilled = "What is the total weight of", "13 g, 15 g, 18 g, 12 g, 19 g, 14 g, 17 g, 16 g?"
+    benchmark = items(spark, (1, f"{opening} 3 kg, 5 kg, 8 kg, 2 kg, 9 kg, 4 kg, 7 kg, 6 kg?"))
+    texts = [
+        [*prose(1, 20), opening, refilled, *prose(2, 20)],
+        [opening, "13 g, 15 lb, 18 oz, 12 mg, 19 g, 14 lb, 17 oz, 16 mg?"],
+        [*prose(1, 20), refilled],
+        [opening, "1 g, 2 g, 3 g", *prose(2, 20), refilled],
+    ]
+    found = contamination(texts_table(spark, enumerate(texts)), benchmark).where("contaminated")
+    assert tuples(found, "doc_id", "match", "coverage", "changed_slots") == [(0, "reparameterised", 1.0, 16)]
+
+
 def test_query_equals_a_search_for_thirteen_words(spark, medium_dir):
     def runs(text):
         words = re.findall(r"[^\W_]+", text.casefold())
