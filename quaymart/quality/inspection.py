@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from quaymart.operators.concurrency import for_each
+from quaymart.operators.reshape import union_all
 from quaymart.sources.catalog import BRONZE, GOLD, ORDERS_RAW, MissingObjectError, Warehouse
 from quaymart.sources.tables import local_table
 from quaymart.warehouse.models import FACT, LAYER_OF
@@ -60,22 +60,32 @@ def describe_bronze(warehouse: Warehouse) -> DataFrame:
 
 
 def list_columns(warehouse: Warehouse) -> DataFrame:
-    """Every column of every table and view, with its type and how many of its rows are null."""
-
-    def describe(stored: tuple[str, str, str]) -> list[tuple]:
-        rows = warehouse.table(*stored[:2])
-        numbered = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
-        total, *filled = numbered.selectExpr("count(*)", *(f"count({name})" for name in numbered.columns)).first()
-        return [(*stored, at + 1, *column, total, total - filled[at]) for at, column in enumerate(rows.dtypes)]
+    """Every column of every table and view, with its type and how many of its rows are null.
 
+    All are counted in one query, so that Spark runs a shuffle or broadcast once for all views that share it.
+    """
+    objects = warehouse.objects()
+    tables = for_each(warehouse.spark, lambda stored: warehouse.table(*stored[:2]), objects)
+    counted = [_counts(number, rows) for number, rows in enumerate(tables)]
     return local_table(
         warehouse.spark,
-        chain.from_iterable(for_each(warehouse.spark, describe, warehouse.objects())),
+        [
+            (*objects[number], at + 1, *column, total, total - filled[at])
+            for number, (total, *filled) in sorted(union_all(counted).collect() if counted else [])
+            for at, column in enumerate(tables[number].dtypes)
+        ],
         """layer string, object_name string, stored_as string, position int, column_name string,
            data_type string, row_count bigint, null_count bigint""",
     )
 
 
+def _counts(number: int, rows: DataFrame) -> DataFrame:
+    """One row: `number`, and the count of all rows followed by that of each column's values."""
+    numbered = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
+    counts = ", ".join(f"count({name})" for name in ("*", *numbered.columns))
+    return numbered.selectExpr(f"{number} AS number", f"array({counts}) AS counts")
+
+
 def check_objects(warehouse: Warehouse, objects: Sequence[str] = ALL_OBJECTS) -> DataFrame:
     """Count each `layer.name`, and the fact rows without date keys; record what can't be read."""
 

@@ -101,6 +101,24 @@ def test_profile_needs_the_staging_view(warehouse, tmp_path):
         profile.profile_staging(warehouse, str(tmp_path))
 
 
+def test_a_shuffle_that_views_share_runs_once_when_columns_are_listed(spark, warehouse):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        calls.add(1)
+        return value
+
+    spark.udf.register("counted", counted, "long")
+    keys = spark.range(10).selectExpr("counted(id % 5) AS key").distinct()
+    views = {"keys": keys, "odd_keys": keys.selectExpr("nullif(key % 2, 0) AS odd")}
+    warehouse.objects = lambda: [(GOLD, name, "view") for name in views]
+    warehouse.table = lambda _, name: views[name]
+    assert tuples(inspection.list_columns(warehouse), "column_name", "row_count", "null_count") == [
+        ("key", 5, 0), ("odd", 5, 3),
+    ]
+    assert calls.value == 10
+
+
 def test_columns_of_tables_and_views_are_listed(spark, warehouse):
     warehouse.replace_table(BRONZE, "raw", local_table(spark, [(1, None), (2, "")], "`Item.Id` int, note string"))
     warehouse.replace_view(GOLD, "notes", "SELECT nullif(note, '') AS note FROM {raw}", {"raw": BRONZE})
