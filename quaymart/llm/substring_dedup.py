@@ -11,7 +11,8 @@
 6. What still remains, although enough of its signatures occurred earlier, is sought in all other holders
    and places, of which verbatim copies count once. It is joined to them by its rarest shingles, which
    loses no source and keeps a frequent line from pairing all its holders. These come in growing waves,
-   until the passage is cut or has met them all.
+   until the passage is cut or has met them all. A run of one word is joined as a whole, and only to runs
+   with a like neighbour, unless it could be a repeat by itself.
 
 No verbatim repeat is missed and nothing is cut unverified; near repeats are found with the
 probability that min-hashing gives. Words stand between ASCII white space and A-Z equal a-z.
@@ -34,6 +35,7 @@ from quaymart.llm import arrays
 from quaymart.llm.compact_windows import compact_windows, compare, matches_needed, overlaps, window_sums
 from quaymart.llm.rare_shingles import probe_places
 from quaymart.llm.steps import columns_of, sift, stored_steps, text_key
+from quaymart.llm.word_runs import run_keys, tagged, word_runs
 from quaymart.llm.words import WORD_PATTERN, Words, decoded
 from quaymart.operators.joins import per_key
 from quaymart.operators.sizing import Store, materialize
@@ -51,7 +53,9 @@ _WINDOWS = "signature long, id long, place long, is_first boolean"
 _STRETCH_COLUMNS = ("id", "kind", "begin", "end", "source", "least_shift", "most_shift")
 _STRETCHES = ", ".join(f"{name} long" for name in _STRETCH_COLUMNS)
 _PASSAGES = pa.list_(pa.struct({"first_word": pa.int64(), "n_words": pa.int64(), "source_id": pa.int64()}))
-_PROBES = "id long, place long, shingle long, holders long, first_holder long"
+_PROBES = pa.schema(dict.fromkeys(("id", "place", "shingle", "holders", "first_holder", "last_place"), pa.int64()))
+_RUNS = pa.list_(pa.struct(dict.fromkeys(("shingle", "source_place", "source_last"), pa.int64())))
+_OUTSIDE_RUNS = "(shingle & 1) = 0"
 _PIECES = pa.list_(pa.struct({"begin": pa.int64(), "shingles": pa.list_(pa.int64())}))
 _COMPARED = pa.schema(
     {
@@ -63,6 +67,7 @@ _COMPARED = pa.schema(
         "asked_at": pa.list_(pa.int64()),
         "held": _PIECES,
         "sought": _PIECES,
+        "runs": _RUNS,
     }
 )
 _CUT = pa.struct({"rest": pa.string(), "removed_words": pa.int64(), "passages": _PASSAGES})
@@ -91,6 +96,11 @@ class Repeat:
     def min_shingles(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def widest_step(self) -> int:
+        """How far apart two successive matches of a repeat can lie."""
+        return 2 * (self.min_shingles - matches_needed(self.min_shingles, self.similarity)) + 1
+
 
 def cut_repeats(documents: DataFrame, repeat: Repeat = Repeat()) -> DataFrame:
     """For every row: `doc_id`, `shares_passage`, `removed_words`, the `passages` cut out, and the remaining `text`.
@@ -191,12 +201,16 @@ def _with_near_rest(
     """Add the passages that repeat another holder, or another place, than the first of their signatures."""
     held = _shingles_in(compared, "held").selectExpr("shingle", "id AS source", "place AS source_place")
     seeking, reach = keep(_seen_shingles(_shingles_in(compared, "sought"), held, repeat, keep)), 1
+    runs = compared.select(F.col("id").alias("source"), F.inline("runs"))
+    held = held.where(_OUTSIDE_RUNS).withColumn("source_last", F.col("source_place")).unionByName(runs)
+    shared_runs = keep(_shared_shingles(runs))
     while True:
         reach *= _WAVE_GROWTH
         with stored_steps(texts.sparkSession) as store:
             cuts = passages.groupBy("id", "key").agg(F.collect_set(F.struct("first_word", "n_words")).alias("cuts"))
             uncut = seeking.join(cuts, ["id", "key"], "left")
-            probes = store(uncut.mapInArrow(lambda batches: _probes(batches, repeat), _PROBES))
+            probes = uncut.mapInArrow(lambda batches: _probes(batches, repeat), from_arrow_schema(_PROBES))
+            probes = store(_with_run_holders(probes, shared_runs))
             most_holders = probes.agg(F.max("holders")).first()[0]
             if most_holders is None:
                 return passages
@@ -215,12 +229,23 @@ def _shingles_in(compared: DataFrame, pieces: str) -> DataFrame:
     return rows.selectExpr("id", "key", "begin + step AS place", "shingle")
 
 
-def _seen_shingles(sought: DataFrame, held: DataFrame, repeat: Repeat, store: Store) -> DataFrame:
-    """Per text, the sought shingles that an earlier document holds, if they are enough for a repeat."""
+def _shared_shingles(held: DataFrame) -> DataFrame:
     counts = held.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("source").alias("first_holder"), F.max("source").alias("last")
     )
-    seen = sought.join(store(counts.where("first_holder != last").drop("last")), "shingle").where("first_holder < id")
+    return counts.where("first_holder != last").drop("last")
+
+
+def _with_run_holders(probes: DataFrame, shared_runs: DataFrame) -> DataFrame:
+    """Fill in who holds the keys of runs, and drop those that no earlier document holds."""
+    known = probes.join(shared_runs.toDF("shingle", "run_holders", "run_first_holder"), "shingle", "left")
+    filled = known.withColumns({name: F.coalesce(name, f"run_{name}") for name in ("holders", "first_holder")})
+    return filled.where("first_holder < id").select(*probes.columns)
+
+
+def _seen_shingles(sought: DataFrame, held: DataFrame, repeat: Repeat, store: Store) -> DataFrame:
+    """Per text, the sought shingles that an earlier document holds, if they are enough for a repeat."""
+    seen = sought.join(store(_shared_shingles(held)), "shingle").where("first_holder < id")
     shingles = F.collect_list(F.struct("place", "shingle", "holders", "first_holder")).alias("seen")
     enough = F.size("seen") >= matches_needed(repeat.min_shingles, repeat.similarity)
     return seen.groupBy("id", "key").agg(shingles).where(enough)
@@ -233,15 +258,16 @@ def _wave(probes: DataFrame, held: DataFrame, reach: int, repeat: Repeat, store:
     turn = F.pmod(F.xxhash64("source"), F.lit(2**32)) / 2**32 * F.col("holders")
     due = holders.where((turn < reach) | (F.col("source") == F.col("first_holder")))
     links = probes.join(store(due.select(*held.columns)), "shingle").where("source < id")
-    by_pair = links.select("id", "place", "source", "source_place").repartition("id", "source")
+    by_pair = links.drop("shingle", "holders", "first_holder").repartition("id", "source")
     return by_pair.sortWithinPartitions("id").mapInArrow(lambda batches: _join_probes(batches, repeat), _STRETCHES)
 
 
 def _probes(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seen = pa.RecordBatch.from_struct_array(batch["seen"].flatten())
-        places, counts = arrays.numbers(seen, "place", "holders")
+        places, shingles, counts = arrays.numbers(seen, "place", "shingle", "holders")
         bounds, chosen = arrays.bounds_of(batch["seen"].value_lengths().to_numpy()), np.zeros(len(seen), bool)
+        ids, runs = np.repeat(batch["id"].to_numpy(), np.diff(bounds)), []
         for row, cuts in enumerate(batch["cuts"].to_pylist()):
             own = slice(bounds[row], bounds[row + 1])
             holders = np.zeros(places[own].max() + repeat.min_shingles, np.int64)
@@ -251,8 +277,23 @@ def _probes(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.Re
                 remains[cut["first_word"] : cut["first_word"] + cut["n_words"]] = False
             is_cut = window_sums(remains, repeat.shingle_words) == 0
             chosen[own] = np.isin(places[own], probe_places(holders, is_cut, repeat.min_shingles, repeat.similarity))
-        ids = np.repeat(batch["id"].to_numpy(), np.diff(bounds))
-        yield seen.add_column(0, "id", pa.array(ids)).filter(chosen)
+            runs += _run_probes(ids[own.start], places[own], shingles[own], chosen[own], is_cut, repeat)
+        yield pa.record_batch([ids, *seen.columns, places], _PROBES).filter(chosen & (shingles & 1 == 0))
+        yield pa.RecordBatch.from_pylist(runs, _PROBES)
+
+
+def _run_probes(
+    doc_id: int, places: np.ndarray, seen: np.ndarray, chosen: np.ndarray, is_cut: np.ndarray, repeat: Repeat
+) -> Iterator[dict]:
+    """The keys of each run with a chosen place. A repeat inside a run matters only if that is long and uncut."""
+    shingles, is_chosen = np.zeros(len(is_cut), np.int64), np.zeros(len(is_cut), bool)
+    shingles[places], is_chosen[places] = seen, chosen
+    for run in word_runs(shingles, repeat.widest_step):
+        if len(probed := run[is_chosen[run]]):
+            cut = is_cut[run[0] : run[-1] + 1]
+            keys = run_keys(shingles, run, repeat.widest_step, len(cut) >= repeat.min_shingles and not cut.all())
+            for close in np.split(probed, np.flatnonzero(np.diff(probed) > _DRIFT) + 1):
+                yield from ({"id": doc_id, "place": close[0], "shingle": key, "last_place": close[-1]} for key in keys)
 
 
 def _windows(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.RecordBatch]:
@@ -299,10 +340,27 @@ def _join_intervals(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterat
 
 def _join_probes(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.RecordBatch]:
     for links in arrays.whole_groups(batches, "id", 200_000):
-        ids, place, source, source_place = arrays.numbers(links, "id", "place", "source", "source_place")
-        shift, begin = source_place - place, np.maximum(place - repeat.min_shingles + 1, 0)
-        order = np.lexsort((shift, source, ids))
-        yield _candidates(np.stack((ids, source, shift, begin, place + 1))[:, order], 1, repeat)
+        ids, place, last = arrays.numbers(links, "id", "place", "last_place")
+        source, source_place, source_last = arrays.numbers(links, "source", "source_place", "source_last")
+        # Two runs meet at a range of shifts. One link for every `_DRIFT` of them keeps the range together.
+        least, most = source_place - last, source_last - place
+        link, step = arrays.enumerate_pieces((most - least + _DRIFT - 1) // _DRIFT + 1)
+        shift = np.minimum(least[link] + step * _DRIFT, most[link])
+        begin = np.maximum(place - repeat.min_shingles + 1, 0)
+        spread = np.stack((ids[link], source[link], shift, begin[link], last[link] + 1))
+        yield _candidates(spread[:, np.lexsort(spread[2::-1])], 1, repeat)
+        yield _along_runs(np.stack((ids, place, last, source, source_place, source_last - source_place + 1)), repeat)
+
+
+def _along_runs(links: np.ndarray, repeat: Repeat) -> pa.RecordBatch:
+    """A run a little shorter than a passage is similar to every part of a longer one, so it is tried all along it."""
+    nearly_long = (links[-1] >= repeat.similarity * repeat.min_shingles) & (links[-1] < repeat.min_shingles)
+    ids, place, last, source, source_place, length = np.unique(links[:, nearly_long], axis=1)
+    first = np.maximum(place - repeat.min_shingles, 0)
+    link, step = arrays.enumerate_pieces((last - first) // _DRIFT + 3)
+    at = first[link] + step * _DRIFT
+    edges, shift = (np.maximum(at - _DRIFT, 0), at + length[link] + _DRIFT), source_place[link] - at
+    return _stretch_rows(ids[link], _CANDIDATE, *edges, source[link], shift - _DRIFT, shift + _DRIFT)
 
 
 def _candidates(links: np.ndarray, depth: int, repeat: Repeat) -> pa.RecordBatch:
@@ -337,14 +395,16 @@ def _excerpts(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.
 
 def _compare_all(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.text_chunks(batches):
-        shingles, bounds = Words.of(decoded(chunk["text"])).shingles(repeat.shingle_words)
+        words = Words.of(decoded(chunk["text"]))
+        shingles, bounds = words.shingles(repeat.shingle_words)
         rows = chunk.select(["id", "key", "stretches"]).to_pylist()
-        for row, own in zip(rows, np.split(shingles, bounds[1:-1]), strict=True):
-            row |= _compare_document(own, row.pop("stretches"), repeat)
+        texts = map(tagged, np.split(shingles, bounds[1:-1]), np.split(words.hashes, words.bounds[1:-1]))
+        for row, own, marked in zip(rows, np.split(shingles, bounds[1:-1]), texts, strict=True):
+            row |= _compare_document(own, marked, row.pop("stretches"), repeat)
         yield pa.RecordBatch.from_pylist(rows, _COMPARED)
 
 
-def _compare_document(shingles: np.ndarray, stretches: list[dict], repeat: Repeat) -> dict:
+def _compare_document(shingles: np.ndarray, marked: np.ndarray, stretches: list[dict], repeat: Repeat) -> dict:
     """A text's verified passages, and the hashes and shingles that it offers to later texts or asks of earlier."""
     shortest, passages = repeat.min_shingles, []
     kinds = _SHARED, _SEEN_BEFORE, _PARTLY_SHARED, _PARTLY_SEEN
@@ -370,13 +430,20 @@ def _compare_document(shingles: np.ndarray, stretches: list[dict], repeat: Repea
     starts = np.concatenate((offered, asked))
     offers, questions = np.split(arrays.range_hashes(shingles, starts, starts + shortest), [len(offered)])
     sought = marks[_PARTLY_SEEN] & remains
+    held = _pieces(marked, sought | (marks[_PARTLY_SHARED] & ~is_copy), shortest)
     return {
         "passages": passages,
         "offered": offers,
         "asked": questions,
         "asked_at": asked,
-        "held": _pieces(shingles, sought | (marks[_PARTLY_SHARED] & ~is_copy), shortest),
-        "sought": _pieces(shingles, sought, shortest),
+        "held": held,
+        "sought": _pieces(marked, sought, shortest),
+        "runs": [
+            (key, begin + run[0], begin + run[-1])
+            for begin, piece in held
+            for run in word_runs(piece, _DRIFT)
+            for key in run_keys(marked, begin + run, repeat.widest_step + 2 * _DRIFT)
+        ],
     }
 
 

@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quaymart.llm import queries
+from quaymart.llm import queries, substring_dedup
 from quaymart.llm.compact_windows import compact_windows, compare
 from quaymart.llm.substring_dedup import Repeat, cut_repeats, without_repeats
 from quaymart.llm.words import Words
@@ -116,6 +116,34 @@ def test_the_one_source_among_many_holders_of_every_shingle_is_found(spark):
     assert [(row.doc_id, list(map(tuple, row.passages))) for row in found] == [(751, [(30, 80, 750)])]
 
 
+def test_texts_that_share_only_runs_of_a_word_are_not_paired(spark, monkeypatch):
+    wave, candidates = substring_dedup._wave, []
+
+    def counted(*arguments):
+        found = wave(*arguments)
+        candidates.append(found.count())
+        return found
+
+    monkeypatch.setattr(substring_dedup, "_wave", counted)
+    # Made-up stuttering texts: every word is in many of them, but a pair of words in only two.
+    pairs = [(first, second) for first in prose(1, 12) for second in prose(2, 12)]
+    texts = [[first] * length + [second] * (50 - length) for first, second in pairs for length in (6, 35)]
+    assert not any(cut_places(cut_repeats(texts_table(spark, enumerate(texts)))).values())
+    assert sum(candidates) == len(pairs)
+
+
+def test_long_runs_that_nearly_repeat_a_shorter_one_equal_brute_force(spark):
+    rows = []
+    # The stuttering texts are made up. The broken runs give each run's signatures an earlier holder.
+    for case, word in enumerate(prose(1, 16)):
+        source = prose(100 + case, 20) + [word] * (42 + case % 8) + prose(200 + case, 20)
+        rows += enumerate([source, source, [word] * (50 + 9 * case)], start=10 * case)
+        rows.append((10 * case - 1, [part for other in prose(300 + case, 30) for part in ([word] * 5 + [other]) * 10]))
+    expected = near_repeats(rows)
+    assert all(expected[10 * case + 2] for case in range(16))
+    assert cut_places(cut_repeats(texts_table(spark, rows))) == expected
+
+
 def test_similar_parts_of_a_looser_copy_go(spark):
     passage = prose(1, 89)
     rows = [(1, passage), (2, prose(2, 30) + with_edits(passage, 29, 59) + prose(3, 30))]
