@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from quaymart.llm.arrays import ranges_by_bytes, scramble, true_runs
+from quaymart.llm.arrays import ranges_by_bytes, run_sizes, run_starts, scramble, true_runs
 from quaymart.llm.compact_windows import dense_matches, matches_needed, window_sums
 
 
@@ -34,3 +34,33 @@ def probe_places(holders: np.ndarray, is_cut: np.ndarray, shortest: int, similar
         chosen[rarest[by_rarity]] = True
         chosen[places[may_go[places] & ~by_rarity[:, None]]] = True
     return np.flatnonzero(chosen & seen)
+
+
+def companions(
+    places: np.ndarray,
+    shingles: np.ndarray,
+    first_holders: np.ndarray,
+    chosen: np.ndarray,
+    shortest: int,
+    similarity: float,
+) -> list[np.ndarray]:
+    """For each chosen one of a text's seen shingles, some of which every similar window that matches it matches one.
+
+    Such a window outgrows a stretch that is too short for a repeat by more shingles than it may miss, so it
+    matches one of those on either side. The stretch is centred on the shingle's phrase, its neighbours with the
+    same first holder, so that holding this phrase alone isn't enough. If that holder has one of them too, most
+    others will, and would be met once for each. Then the shingle is its own only companion.
+    """
+    if not chosen.any():
+        return []
+    core, order, probed = matches_needed(shortest, similarity) - 1, np.argsort(places), places[chosen]
+    places, shingles, first_holders, flank = places[order], shingles[order], first_holders[order], shortest - core
+    starts = run_starts(places - np.arange(len(places)), first_holders)
+    centred = places[starts] + (run_sizes(starts) - core) // 2
+    begin = np.clip(centred[places[starts].searchsorted(probed, "right") - 1], probed - core + 1, probed)
+    edges = places.searchsorted(begin[:, None] + [-flank, 0, core, core + flank]).tolist()
+    found = []
+    for own, (first, left, right, stop) in zip(places.searchsorted(probed), edges, strict=True):
+        beside = [*range(first, left), *range(right, stop)]
+        found.append(np.unique(shingles[[own] if first_holders[own] in first_holders[beside] else beside]))
+    return found

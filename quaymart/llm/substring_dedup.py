@@ -12,7 +12,8 @@
    and places, of which verbatim copies count once. It is joined to them by its rarest shingles, which
    loses no source and keeps a frequent line from pairing all its holders. These come in growing waves,
    until the passage is cut or has met them all. A run of one word is joined as a whole, and only to runs
-   with a like neighbour, unless it could be a repeat by itself.
+   with a like neighbour, unless it could be a repeat by itself. After the first wave, a holder must also
+   have one of the shingle's companions, which lie outside the line that it belongs to.
 
 No verbatim repeat is missed and nothing is cut unverified; near repeats are found with the
 probability that min-hashing gives. Words stand between ASCII white space and A-Z equal a-z.
@@ -27,13 +28,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from quaymart.llm import arrays
 from quaymart.llm.compact_windows import compact_windows, compare, matches_needed, overlaps, window_sums
-from quaymart.llm.rare_shingles import probe_places
+from quaymart.llm.rare_shingles import companions, probe_places
 from quaymart.llm.steps import columns_of, sift, stored_steps, text_key
 from quaymart.llm.word_runs import run_keys, tagged, word_runs
 from quaymart.llm.words import WORD_PATTERN, Words, decoded
@@ -53,7 +54,8 @@ _WINDOWS = "signature long, id long, place long, is_first boolean"
 _STRETCH_COLUMNS = ("id", "kind", "begin", "end", "source", "least_shift", "most_shift")
 _STRETCHES = ", ".join(f"{name} long" for name in _STRETCH_COLUMNS)
 _PASSAGES = pa.list_(pa.struct({"first_word": pa.int64(), "n_words": pa.int64(), "source_id": pa.int64()}))
-_PROBES = pa.schema(dict.fromkeys(("id", "place", "shingle", "holders", "first_holder", "last_place"), pa.int64()))
+_PROBE_COLUMNS = ("id", "place", "shingle", "holders", "first_holder", "last_place")
+_PROBES = pa.schema(dict.fromkeys(_PROBE_COLUMNS, pa.int64()) | {"companions": pa.list_(pa.int64())})
 _RUNS = pa.list_(pa.struct(dict.fromkeys(("shingle", "source_place", "source_last"), pa.int64())))
 _OUTSIDE_RUNS = "(shingle & 1) = 0"
 _PIECES = pa.list_(pa.struct({"begin": pa.int64(), "shingles": pa.list_(pa.int64())}))
@@ -137,7 +139,7 @@ def _repeated_passages(documents: DataFrame, repeat: Repeat) -> DataFrame:
     with stored_steps(documents.sparkSession) as store:
         stretches = _stretches(texts, repeat, store)
         needed = _texts_of(stretches, texts, store)
-        compared = store(_compared(stretches, needed, repeat))
+        compared = store(_compared(stretches, needed, needed, repeat))
         verified = compared.select("id", "key", F.inline("passages"))
         passages = verified.unionByName(store(_verbatim_rest(compared, repeat, store)))
         passages = _with_near_rest(passages, compared, needed, repeat, store)
@@ -163,9 +165,9 @@ def _texts_of(stretches: DataFrame, texts: DataFrame, store: Store) -> DataFrame
     return store(sift(texts, F.col("id"), involved)[0].join(involved, "id", "left_semi"))
 
 
-def _compared(stretches: DataFrame, texts: DataFrame, repeat: Repeat, parts: int = 1) -> DataFrame:
+def _compared(stretches: DataFrame, texts: DataFrame, sources: DataFrame, repeat: Repeat, parts: int = 1) -> DataFrame:
     """Rows of `_COMPARED`, one for each text and each of the `parts` into which its sources are dealt."""
-    excerpts = _with_excerpts(stretches.where(F.col("kind") == _CANDIDATE), texts, repeat)
+    excerpts = _with_excerpts(stretches.where(F.col("kind") == _CANDIDATE), sources, repeat)
     work = excerpts.unionByName(stretches.where(F.col("kind") != _CANDIDATE), allowMissingColumns=True)
     dealt = work.groupBy("id", F.pmod(F.xxhash64("source"), F.lit(parts))) if parts > 1 else work.groupBy("id")
     work = dealt.agg(F.collect_list(F.struct(*_STRETCH_COLUMNS[1:], "excerpt")).alias("stretches"))
@@ -199,10 +201,9 @@ def _with_near_rest(
     passages: DataFrame, compared: DataFrame, texts: DataFrame, repeat: Repeat, keep: Store
 ) -> DataFrame:
     """Add the passages that repeat another holder, or another place, than the first of their signatures."""
-    held = _shingles_in(compared, "held").selectExpr("shingle", "id AS source", "place AS source_place")
+    held = _shingles_in(compared, "held").withColumnRenamed("id", "source")
     seeking, reach = keep(_seen_shingles(_shingles_in(compared, "sought"), held, repeat, keep)), 1
     runs = compared.select(F.col("id").alias("source"), F.inline("runs"))
-    held = held.where(_OUTSIDE_RUNS).withColumn("source_last", F.col("source_place")).unionByName(runs)
     shared_runs = keep(_shared_shingles(runs))
     while True:
         reach *= _WAVE_GROWTH
@@ -214,9 +215,15 @@ def _with_near_rest(
             most_holders = probes.agg(F.max("holders")).first()[0]
             if most_holders is None:
                 return passages
-            candidates = store(_wave(probes, held, reach, repeat, store))
+            if reach == _WAVE_GROWTH:
+                sides = probes.drop("companions"), _holders(held, runs, F.col("shingle"))
+            else:
+                sides = _keyed_with_companions(probes, held, runs, repeat)
+            candidates = store(_wave(*sides, reach, repeat, store))
             parts = min(reach, most_holders) // _CANDIDATES_PER_FETCH + 1
-            found = _compared(candidates, _texts_of(candidates, texts, store), repeat, parts)
+            sources = _texts_of(candidates, texts, store)
+            seekers = sift(sources, F.col("id"), probes.select("id"))[0]
+            found = _compared(candidates, seekers, sources, repeat, parts)
             passages = passages.unionByName(keep(found.select("id", "key", F.inline("passages"))))
             if most_holders <= reach:
                 return passages
@@ -226,7 +233,26 @@ def _with_near_rest(
 
 def _shingles_in(compared: DataFrame, pieces: str) -> DataFrame:
     rows = compared.select("id", "key", F.inline(pieces)).selectExpr("*", "posexplode(shingles) AS (step, shingle)")
-    return rows.selectExpr("id", "key", "begin + step AS place", "shingle")
+    return rows.withColumn("place", F.col("begin") + F.col("step"))
+
+
+def _holders(held: DataFrame, runs: DataFrame, key: Column) -> DataFrame:
+    """The places outside runs under their join `key`, and the runs under their own."""
+    places = F.col("place").alias("source_place"), F.col("place").alias("source_last")
+    return held.where(_OUTSIDE_RUNS).select(key.alias("shingle"), "source", *places).unionByName(runs)
+
+
+def _keyed_with_companions(
+    probes: DataFrame, held: DataFrame, runs: DataFrame, repeat: Repeat
+) -> tuple[DataFrame, DataFrame]:
+    """Probes and holders that meet only if a companion of the probe stands near the holder's place."""
+    pair = F.xxhash64("shingle", "companion")
+    asking = probes.withColumn("companion", F.explode_outer("companions"))
+    asking = asking.withColumn("shingle", F.when(F.expr(_OUTSIDE_RUNS), pair).otherwise(F.col("shingle")))
+    far = repeat.min_shingles - 1 + 2 * _DRIFT
+    near = F.expr(f"array_distinct(slice(shingles, greatest(step - {far}, 0) + 1, least(step, {far}) + {far + 1}))")
+    offering = sift(held, F.col("shingle"), probes.select("shingle"))[0].withColumn("companion", F.explode(near))
+    return asking.select(*_PROBE_COLUMNS), _holders(offering, runs, pair)
 
 
 def _shared_shingles(held: DataFrame) -> DataFrame:
@@ -265,9 +291,9 @@ def _wave(probes: DataFrame, held: DataFrame, reach: int, repeat: Repeat, store:
 def _probes(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         seen = pa.RecordBatch.from_struct_array(batch["seen"].flatten())
-        places, shingles, counts = arrays.numbers(seen, "place", "shingle", "holders")
+        places, shingles, counts, first_holders = arrays.numbers(seen, "place", "shingle", "holders", "first_holder")
         bounds, chosen = arrays.bounds_of(batch["seen"].value_lengths().to_numpy()), np.zeros(len(seen), bool)
-        ids, runs = np.repeat(batch["id"].to_numpy(), np.diff(bounds)), []
+        ids, runs, beside = np.repeat(batch["id"].to_numpy(), np.diff(bounds)), [], []
         for row, cuts in enumerate(batch["cuts"].to_pylist()):
             own = slice(bounds[row], bounds[row + 1])
             holders = np.zeros(places[own].max() + repeat.min_shingles, np.int64)
@@ -278,7 +304,11 @@ def _probes(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.Re
             is_cut = window_sums(remains, repeat.shingle_words) == 0
             chosen[own] = np.isin(places[own], probe_places(holders, is_cut, repeat.min_shingles, repeat.similarity))
             runs += _run_probes(ids[own.start], places[own], shingles[own], chosen[own], is_cut, repeat)
-        yield pa.record_batch([ids, *seen.columns, places], _PROBES).filter(chosen & (shingles & 1 == 0))
+            chosen[own] &= shingles[own] & 1 == 0
+            columns = (column[own] for column in (places, shingles, first_holders, chosen))
+            beside += companions(*columns, repeat.min_shingles, repeat.similarity)
+        probes = pa.record_batch([ids, *seen.columns, places], names=_PROBE_COLUMNS).filter(chosen)
+        yield probes.append_column("companions", pa.array(beside, pa.list_(pa.int64())))
         yield pa.RecordBatch.from_pylist(runs, _PROBES)
 
 

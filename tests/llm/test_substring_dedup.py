@@ -5,7 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quaymart.llm import queries, substring_dedup
-from quaymart.llm.compact_windows import compact_windows, compare
+from quaymart.llm.compact_windows import compact_windows, compare, matches_needed
+from quaymart.llm.rare_shingles import companions
 from quaymart.llm.substring_dedup import Repeat, cut_repeats, without_repeats
 from quaymart.llm.words import Words
 from quaymart.sources.tables import read_table
@@ -132,6 +133,41 @@ def test_texts_that_share_only_runs_of_a_word_are_not_paired(spark, monkeypatch)
     assert sum(candidates) == len(pairs)
 
 
+def test_texts_that_share_only_a_frequent_line_are_not_paired_after_the_first_wave(spark, monkeypatch):
+    wave, pairs = substring_dedup._wave, []
+
+    def recorded(*arguments):
+        found = wave(*arguments)
+        pairs.append(set(tuples(found, "id", "source")))
+        return found
+
+    monkeypatch.setattr(substring_dedup, "_wave", recorded)
+    # Made-up texts: a footer stands in many of them, and after a long run of one word in a few.
+    footer = prose(1, 40)
+    contents = [prose(100 + number, 20) + footer + prose(1_000 + number, 20) for number in range(150)]
+    for word in prose(2, 8):
+        contents += [[word] * 2_000, [word] * 100 + footer]
+    rows = list(enumerate(contents))
+    assert cut_places(cut_repeats(texts_table(spark, rows))) == verbatim_repeats(rows, 50)
+    assert pairs[0] and pairs[1:] == [set()]
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 2), min_size=12, max_size=40), st.integers(2, 12), st.floats(0.05, 1))
+def test_no_similar_window_can_miss_all_companions(first_holders, shortest, similarity):
+    places, may_miss = np.arange(len(first_holders))[::-1], shortest - matches_needed(shortest, similarity)
+    found = companions(places, places, np.array(first_holders), places >= 0, shortest, similarity)
+    for place, beside in zip(places, found, strict=True):
+        for start in range(max(place - shortest + 1, 0), min(place, len(places) - shortest) + 1):
+            within = np.count_nonzero((start <= beside) & (beside < start + shortest))
+            assert beside.tolist() == [place] or within > may_miss
+
+
+def test_a_shingle_inside_a_long_passage_is_looked_up_once():
+    places = np.arange(100)
+    assert [own.tolist() for own in companions(places, places, places * 0, places == 50, 46, 0.8)] == [[50]]
+
+
 def test_long_runs_that_nearly_repeat_a_shorter_one_equal_brute_force(spark):
     rows = []
     # The stuttering texts are made up. The broken runs give each run's signatures an earlier holder.
