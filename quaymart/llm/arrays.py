@@ -45,7 +45,9 @@ def range_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.n
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these sizes begin, and where the last one ends."""
-    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    bounds[1:] = sizes
+    return bounds.cumsum(out=bounds)
 
 
 def enumerate_pieces(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +71,9 @@ def run_sizes(starts: np.ndarray) -> np.ndarray:
 
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of true values begins and ends."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    padded = np.zeros(len(flags) + 2, bool)
+    padded[1:-1] = flags
+    edges = (padded[1:] != padded[:-1]).nonzero()[0]
     return edges[::2], edges[1::2]
 
 

@@ -46,6 +46,17 @@ def overlaps(group: np.ndarray, begin: np.ndarray, end: np.ndarray, depth: int)
     return opening[real] >> 33, opening[real] >> 1 & _LOW, closing[real] >> 1 & _LOW
 
 
+def widened_runs(flags: np.ndarray, before: int, after: int) -> list[list[int]]:
+    """Where the runs of true values begin and end once they are widened. Those that then touch are one."""
+    runs: list[list[int]] = []
+    for first, stop in zip(*(edges.tolist() for edges in true_runs(flags)), strict=True):
+        if runs and first - before <= runs[-1][1]:
+            runs[-1][1] = stop + after
+        else:
+            runs.append([max(first - before, 0), stop + after])
+    return runs
+
+
 def window_sums(flags: np.ndarray, width: int) -> np.ndarray:
     """The number of true values in every window of `width` that fits."""
     sums = bounds_of(flags)
@@ -59,8 +70,8 @@ def matches_needed(shortest: int, similarity: float) -> int:
 
 def dense_matches(matched: np.ndarray, shortest: int, similarity: float) -> Iterator[np.ndarray]:
     """The matched places of each chain of windows with enough matches, if they span a window's length."""
-    first, stop = true_runs(window_sums(matched, shortest) >= matches_needed(shortest, similarity))
-    for _, begin, end in zip(*overlaps(np.zeros_like(first), first, stop + shortest - 1, 1), strict=True):
+    is_dense = window_sums(matched, shortest) >= matches_needed(shortest, similarity)
+    for begin, end in widened_runs(is_dense, 0, shortest - 1):
         hits = begin + np.flatnonzero(matched[begin:end])
         if hits[-1] - hits[0] + 1 >= shortest:
             yield hits
@@ -81,6 +92,8 @@ def compare(
     keys = np.sort(source & ~_LOW | np.arange(len(source)))
     partner = keys.take(np.searchsorted(keys, own & ~_LOW | np.maximum(lowest, 0)), mode="clip") & _LOW
     matched = (source[partner] == own) & (lowest <= partner) & (partner <= highest)
+    if np.count_nonzero(matched) < matches_needed(shortest, similarity):
+        return [], np.empty(0, np.int64)
 
     chains = dense_matches(matched, shortest, similarity)
     spans = [span for hits in chains for span in _similar_spans(hits, partner[hits], shortest, similarity)]
@@ -92,6 +105,10 @@ def _similar_spans(
     hits: np.ndarray, partners: np.ndarray, shortest: int, similarity: float
 ) -> Iterator[tuple[int, int]]:
     """The maximal spans from one hit to another that are long and similar enough. They may overlap."""
+    union = hits[-1] - hits[0] + partners[-1] - partners[0] + 2 - len(hits)
+    if len(hits) >= similarity * union and (partners[1:] > partners[:-1]).all():
+        yield int(hits[0]), int(hits[-1]) + 1
+        return
     order, same_partner = np.argsort(partners, kind="stable"), np.full(len(hits), -1)
     again = np.diff(partners[order]) == 0
     same_partner[order[1:][again]] = order[:-1][again]

@@ -20,6 +20,8 @@ def probe_places(holders: np.ndarray, is_cut: np.ndarray, shortest: int, similar
     for hits in dense_matches(seen, shortest, similarity):
         may_go[hits[0] : hits[-1] + 1] = True
     may_go &= ~is_cut
+    if not may_go.any():
+        return np.empty(0, np.int64)
     for begin, end in zip(*true_runs(~is_cut), strict=True):
         in_gap[begin:end] = begin > 0 and end < len(is_cut) and end - begin <= 2 * slack
 

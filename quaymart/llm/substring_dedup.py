@@ -13,7 +13,8 @@
    loses no source and keeps a frequent line from pairing all its holders. These come in growing waves,
    until the passage is cut or has met them all. A run of one word is joined as a whole, and only to runs
    with a like neighbour, unless it could be a repeat by itself. After the first wave, a holder must also
-   have one of the shingle's companions, which lie outside the line that it belongs to.
+   have one of the shingle's companions, which lie outside the line that it belongs to. A shingle whose
+   holders have all been met can't help any other holder to a repeat, so from the third wave on it counts as missing.
 
 No verbatim repeat is missed and nothing is cut unverified; near repeats are found with the
 probability that min-hashing gives. Words stand between ASCII white space and A-Z equal a-z.
@@ -25,15 +26,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from quaymart.llm import arrays
-from quaymart.llm.compact_windows import compact_windows, compare, matches_needed, overlaps, window_sums
+from quaymart.llm.compact_windows import compact_windows, compare, matches_needed, overlaps, widened_runs, window_sums
 from quaymart.llm.rare_shingles import companions, probe_places
 from quaymart.llm.steps import columns_of, sift, stored_steps, text_key
 from quaymart.llm.word_runs import run_keys, tagged, word_runs
@@ -49,13 +51,17 @@ _DRIFT = 8
 _CANDIDATES_PER_FETCH = 500
 # The first wave has about this many holders of a shingle, and each further one as many times more.
 _WAVE_GROWTH = 24
+# So many of a wave's most frequent keys are broadcast. The holders of all others are sorted out by a join.
+_BUSY_KEYS = 50_000
+# Going through more companions of a shingle than this costs a holder more than offering all its neighbours.
+_MOST_LISTED_COMPANIONS = 1_000
 
 _WINDOWS = "signature long, id long, place long, is_first boolean"
 _STRETCH_COLUMNS = ("id", "kind", "begin", "end", "source", "least_shift", "most_shift")
 _STRETCHES = ", ".join(f"{name} long" for name in _STRETCH_COLUMNS)
 _PASSAGES = pa.list_(pa.struct({"first_word": pa.int64(), "n_words": pa.int64(), "source_id": pa.int64()}))
 _PROBE_COLUMNS = ("id", "place", "shingle", "holders", "first_holder", "last_place")
-_PROBES = pa.schema(dict.fromkeys(_PROBE_COLUMNS, pa.int64()) | {"companions": pa.list_(pa.int64())})
+_PROBES = pa.schema(dict.fromkeys((*_PROBE_COLUMNS, "key"), pa.int64()) | {"companions": pa.list_(pa.int64())})
 _RUNS = pa.list_(pa.struct(dict.fromkeys(("shingle", "source_place", "source_last"), pa.int64())))
 _OUTSIDE_RUNS = "(shingle & 1) = 0"
 _PIECES = pa.list_(pa.struct({"begin": pa.int64(), "shingles": pa.list_(pa.int64())}))
@@ -161,8 +167,9 @@ def _stretches(texts: DataFrame, repeat: Repeat, keep: Store) -> DataFrame:
 
 
 def _texts_of(stretches: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """The texts on both sides of the stretches, without a shuffle. The few others fall away in later joins."""
     involved = store(stretches.select(F.explode(F.array("id", "source")).alias("id")).distinct())
-    return store(sift(texts, F.col("id"), involved)[0].join(involved, "id", "left_semi"))
+    return store(sift(texts, F.col("id"), involved)[0])
 
 
 def _compared(stretches: DataFrame, texts: DataFrame, sources: DataFrame, repeat: Repeat, parts: int = 1) -> DataFrame:
@@ -184,7 +191,8 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, repeat: Repeat) -> D
     batch = F.struct("source", F.pmod(F.xxhash64("id", "begin"), "parts"))
     dealt = candidates.join(parts, "source").withColumn("batch", batch)
     batches = per_key(dealt, "batch", source=F.first("source"), candidates=F.collect_list(F.struct(*_STRETCH_COLUMNS)))
-    fetched = batches.join(texts.withColumnRenamed("id", "source"), "source").select("candidates", "text")
+    # With their columns unchanged, the texts are shuffled once for this join and any other on their id.
+    fetched = batches.join(texts, F.expr("source = id")).select("candidates", "text")
     return fetched.mapInArrow(lambda rows: _excerpts(rows, repeat), f"{_STRETCHES}, excerpt binary")
 
 
@@ -215,10 +223,11 @@ def _with_near_rest(
             most_holders = probes.agg(F.max("holders")).first()[0]
             if most_holders is None:
                 return passages
+            in_turn = _without_waiting((held, runs), probes, reach, store)
             if reach == _WAVE_GROWTH:
-                sides = probes.drop("companions"), _holders(held, runs, F.col("shingle"))
+                sides = probes.select(*_PROBE_COLUMNS), _holders(*in_turn, F.col("shingle"))
             else:
-                sides = _keyed_with_companions(probes, held, runs, repeat)
+                sides = _keyed_with_companions(probes, *in_turn, repeat, store)
             candidates = store(_wave(*sides, reach, repeat, store))
             parts = min(reach, most_holders) // _CANDIDATES_PER_FETCH + 1
             sources = _texts_of(candidates, texts, store)
@@ -227,8 +236,19 @@ def _with_near_rest(
             passages = passages.unionByName(keep(found.select("id", "key", F.inline("passages"))))
             if most_holders <= reach:
                 return passages
-            unfinished = probes.where(F.col("holders") > reach).select("id").distinct()
-            seeking = keep(seeking.join(unfinished, "id", "left_semi"))
+            seeking = keep(_still_seeking(seeking, probes, reach, repeat, store))
+
+
+def _still_seeking(seeking: DataFrame, probes: DataFrame, reach: int, repeat: Repeat, store: Store) -> DataFrame:
+    """The texts with holders yet to meet, without the places that have met all of theirs."""
+    is_done = F.col("holders") <= reach
+    # The second wave is small enough to keep them, and may then turn up earlier sources of what is cut.
+    is_dropped = is_done & F.expr(_OUTSIDE_RUNS) & F.lit(reach > _WAVE_GROWTH)
+    done = F.collect_set(F.when(is_dropped, F.struct("key", "place"))).alias("done")
+    unfinished = store(probes.groupBy("id").agg(done, F.every(is_done).alias("is_done")).where("NOT is_done"))
+    rest = F.filter("seen", lambda seen: ~F.array_contains("done", F.struct("key", seen["place"].alias("place"))))
+    texts = sift(seeking, F.col("id"), unfinished.select("id"))[0].join(unfinished, "id")
+    return _with_enough_seen(texts.select("id", "key", rest.alias("seen")), repeat)
 
 
 def _shingles_in(compared: DataFrame, pieces: str) -> DataFrame:
@@ -242,17 +262,46 @@ def _holders(held: DataFrame, runs: DataFrame, key: Column) -> DataFrame:
     return held.where(_OUTSIDE_RUNS).select(key.alias("shingle"), "source", *places).unionByName(runs)
 
 
+def _probed(probes: DataFrame) -> DataFrame:
+    return probes.groupBy("shingle", "holders", "first_holder").agg(F.max("id").alias("last_seeker"))
+
+
+def _is_due(reach: int) -> Column:
+    """Whether a `source` is the first holder or one of about `reach` others, and a later text seeks it."""
+    turn = F.pmod(F.xxhash64("source"), F.lit(2**32)) / 2**32 * F.col("holders")
+    return ((turn < reach) | F.expr("source = first_holder")) & F.expr("source < last_seeker")
+
+
+def _without_waiting(holders: Iterable[DataFrame], probes: DataFrame, reach: int, store: Store) -> list[DataFrame]:
+    """Leave out the holders of frequent shingles that aren't due, before they are expanded or shuffled."""
+    frequent = _probed(probes.where(F.col("holders") > _WAVE_GROWTH)).withColumnRenamed("shingle", "busy")
+    busiest = F.broadcast(store(frequent.orderBy(F.desc("holders"), "busy").limit(_BUSY_KEYS)))
+    return [rows.join(busiest, F.expr("shingle = busy") & ~_is_due(reach), "left_anti") for rows in holders]
+
+
 def _keyed_with_companions(
-    probes: DataFrame, held: DataFrame, runs: DataFrame, repeat: Repeat
+    probes: DataFrame, held: DataFrame, runs: DataFrame, repeat: Repeat, store: Store
 ) -> tuple[DataFrame, DataFrame]:
     """Probes and holders that meet only if a companion of the probe stands near the holder's place."""
     pair = F.xxhash64("shingle", "companion")
     asking = probes.withColumn("companion", F.explode_outer("companions"))
+    asked = store(asking.select("shingle", "holders", "companion").dropna().distinct())
     asking = asking.withColumn("shingle", F.when(F.expr(_OUTSIDE_RUNS), pair).otherwise(F.col("shingle")))
     far = repeat.min_shingles - 1 + 2 * _DRIFT
-    near = F.expr(f"array_distinct(slice(shingles, greatest(step - {far}, 0) + 1, least(step, {far}) + {far + 1}))")
-    offering = sift(held, F.col("shingle"), probes.select("shingle"))[0].withColumn("companion", F.explode(near))
-    return asking.select(*_PROBE_COLUMNS), _holders(offering, runs, pair)
+    near = F.expr(f"slice(shingles, greatest(step - {far}, 0) + 1, least(step, {far}) + {far + 1})")
+    offered = F.when(F.isnull("listed"), F.array_distinct(near)).otherwise(F.array_intersect(near, "listed"))
+    lists = F.broadcast(store(_listed_companions(asked)))
+    offering = sift(held, F.col("shingle"), asked.select("shingle"))[0].join(lists, "shingle", "left")
+    return asking.select(*_PROBE_COLUMNS), _holders(offering.withColumn("companion", F.explode(offered)), runs, pair)
+
+
+def _listed_companions(asked: DataFrame) -> DataFrame:
+    """The most frequent shingles with all their companions, so that their holders need offer no others."""
+    counted = asked.withColumn("total", F.count("*").over(Window.partitionBy("shingle")))
+    few = counted.where(F.col("total") <= _MOST_LISTED_COMPANIONS)
+    busiest = few.orderBy(F.desc("holders"), "shingle").limit(_BUSY_KEYS)
+    lists = busiest.groupBy("shingle", "total").agg(F.collect_list("companion").alias("listed"))
+    return lists.where("size(listed) = total").drop("total")
 
 
 def _shared_shingles(held: DataFrame) -> DataFrame:
@@ -273,16 +322,17 @@ def _seen_shingles(sought: DataFrame, held: DataFrame, repeat: Repeat, store: St
     """Per text, the sought shingles that an earlier document holds, if they are enough for a repeat."""
     seen = sought.join(store(_shared_shingles(held)), "shingle").where("first_holder < id")
     shingles = F.collect_list(F.struct("place", "shingle", "holders", "first_holder")).alias("seen")
-    enough = F.size("seen") >= matches_needed(repeat.min_shingles, repeat.similarity)
-    return seen.groupBy("id", "key").agg(shingles).where(enough)
+    return _with_enough_seen(seen.groupBy("id", "key").agg(shingles), repeat)
+
+
+def _with_enough_seen(seeking: DataFrame, repeat: Repeat) -> DataFrame:
+    return seeking.where(F.size("seen") >= matches_needed(repeat.min_shingles, repeat.similarity))
 
 
 def _wave(probes: DataFrame, held: DataFrame, reach: int, repeat: Repeat, store: Store) -> DataFrame:
     """Candidates from each probe's first holder and about `reach` others: from all, if it has no more."""
-    probed = store(probes.select("shingle", "holders", "first_holder").distinct())
-    holders = sift(held, F.col("shingle"), probed.select("shingle"))[0].join(probed, "shingle")
-    turn = F.pmod(F.xxhash64("source"), F.lit(2**32)) / 2**32 * F.col("holders")
-    due = holders.where((turn < reach) | (F.col("source") == F.col("first_holder")))
+    probed = store(_probed(probes))
+    due = sift(held, F.col("shingle"), probed.select("shingle"))[0].join(probed, "shingle").where(_is_due(reach))
     links = probes.join(store(due.select(*held.columns)), "shingle").where("source < id")
     by_pair = links.drop("shingle", "holders", "first_holder").repartition("id", "source")
     return by_pair.sortWithinPartitions("id").mapInArrow(lambda batches: _join_probes(batches, repeat), _STRETCHES)
@@ -293,7 +343,8 @@ def _probes(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.Re
         seen = pa.RecordBatch.from_struct_array(batch["seen"].flatten())
         places, shingles, counts, first_holders = arrays.numbers(seen, "place", "shingle", "holders", "first_holder")
         bounds, chosen = arrays.bounds_of(batch["seen"].value_lengths().to_numpy()), np.zeros(len(seen), bool)
-        ids, runs, beside = np.repeat(batch["id"].to_numpy(), np.diff(bounds)), [], []
+        ids, keys = (np.repeat(column, np.diff(bounds)) for column in arrays.numbers(batch, "id", "key"))
+        runs, beside = [], []
         for row, cuts in enumerate(batch["cuts"].to_pylist()):
             own = slice(bounds[row], bounds[row + 1])
             holders = np.zeros(places[own].max() + repeat.min_shingles, np.int64)
@@ -302,12 +353,14 @@ def _probes(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.Re
             for cut in cuts or []:
                 remains[cut["first_word"] : cut["first_word"] + cut["n_words"]] = False
             is_cut = window_sums(remains, repeat.shingle_words) == 0
-            chosen[own] = np.isin(places[own], probe_places(holders, is_cut, repeat.min_shingles, repeat.similarity))
+            if not len(probed := probe_places(holders, is_cut, repeat.min_shingles, repeat.similarity)):
+                continue
+            chosen[own] = np.bincount(probed, minlength=len(holders))[places[own]] > 0
             runs += _run_probes(ids[own.start], places[own], shingles[own], chosen[own], is_cut, repeat)
             chosen[own] &= shingles[own] & 1 == 0
             columns = (column[own] for column in (places, shingles, first_holders, chosen))
             beside += companions(*columns, repeat.min_shingles, repeat.similarity)
-        probes = pa.record_batch([ids, *seen.columns, places], names=_PROBE_COLUMNS).filter(chosen)
+        probes = pa.record_batch([ids, *seen.columns, places, keys], names=[*_PROBE_COLUMNS, "key"]).filter(chosen)
         yield probes.append_column("companions", pa.array(beside, pa.list_(pa.int64())))
         yield pa.RecordBatch.from_pylist(runs, _PROBES)
 
@@ -427,49 +480,49 @@ def _compare_all(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[
     for chunk in arrays.text_chunks(batches):
         words = Words.of(decoded(chunk["text"]))
         shingles, bounds = words.shingles(repeat.shingle_words)
-        rows = chunk.select(["id", "key", "stretches"]).to_pylist()
-        texts = map(tagged, np.split(shingles, bounds[1:-1]), np.split(words.hashes, words.bounds[1:-1]))
-        for row, own, marked in zip(rows, np.split(shingles, bounds[1:-1]), texts, strict=True):
-            row |= _compare_document(own, marked, row.pop("stretches"), repeat)
+        rows = chunk.select(["id", "key"]).to_pylist()
+        flat = pa.RecordBatch.from_struct_array(chunk["stretches"].flatten())
+        stretches = zip(*(column.tolist() for column in arrays.numbers(flat, *flat.column_names)), strict=True)
+        texts = np.split(shingles, bounds[1:-1]), np.split(words.hashes, words.bounds[1:-1])
+        for row, own, hashes, count in zip(rows, *texts, chunk["stretches"].value_lengths().to_numpy(), strict=True):
+            row |= _compare_document(own, tagged(own, hashes), islice(stretches, count), repeat)
         yield pa.RecordBatch.from_pylist(rows, _COMPARED)
 
 
-def _compare_document(shingles: np.ndarray, marked: np.ndarray, stretches: list[dict], repeat: Repeat) -> dict:
+def _compare_document(shingles: np.ndarray, marked: np.ndarray, stretches: Iterable[tuple], repeat: Repeat) -> dict:
     """A text's verified passages, and the hashes and shingles that it offers to later texts or asks of earlier."""
-    shortest, passages = repeat.min_shingles, []
+    shortest, similarity, passages = repeat.min_shingles, repeat.similarity, []
     kinds = _SHARED, _SEEN_BEFORE, _PARTLY_SHARED, _PARTLY_SEEN
     marks = {kind: np.zeros(max(len(shingles) - shortest + 1, 0), bool) for kind in kinds}
     is_cut, is_copy = np.zeros(len(shingles), bool), np.zeros_like(marks[_SHARED])
-    for stretch in stretches:
-        begin, end = stretch["begin"], stretch["end"]
-        if stretch["kind"] != _CANDIDATE:
-            marks[stretch["kind"]][begin:end] = True
+    for kind, begin, end, source, least_shift, most_shift, excerpt in stretches:
+        if kind != _CANDIDATE:
+            marks[kind][begin:end] = True
             continue
-        offset = begin - max(begin + stretch["least_shift"], 0)
-        shifts = offset + stretch["least_shift"], offset + stretch["most_shift"]
-        excerpt = np.frombuffer(stretch["excerpt"], np.int64)
-        spans, copies = compare(shingles[begin:end], excerpt, shifts, shortest, repeat.similarity)
+        offset = begin - max(begin + least_shift, 0)
+        shifts = offset + least_shift, offset + most_shift
+        spans, copies = compare(shingles[begin:end], np.frombuffer(excerpt, np.int64), shifts, shortest, similarity)
         is_copy[begin + copies] = True
         for first, stop in spans:
             is_cut[begin + first : begin + stop] = True
-            passages.append((begin + first, stop - first + repeat.shingle_words - 1, stretch["source"]))
+            passages.append((begin + first, stop - first + repeat.shingle_words - 1, source))
 
     remains = window_sums(is_cut, shortest) < shortest
     offered = np.flatnonzero(marks[_SHARED] & ~is_copy)
     asked = np.flatnonzero(marks[_SEEN_BEFORE] & remains)
     starts = np.concatenate((offered, asked))
-    offers, questions = np.split(arrays.range_hashes(shingles, starts, starts + shortest), [len(offered)])
+    hashes = arrays.range_hashes(shingles, starts, starts + shortest) if len(starts) else starts
     sought = marks[_PARTLY_SEEN] & remains
     held = _pieces(marked, sought | (marks[_PARTLY_SHARED] & ~is_copy), shortest)
     return {
         "passages": passages,
-        "offered": offers,
-        "asked": questions,
+        "offered": hashes[: len(offered)],
+        "asked": hashes[len(offered) :],
         "asked_at": asked,
         "held": held,
         "sought": _pieces(marked, sought, shortest),
         "runs": [
-            (key, begin + run[0], begin + run[-1])
+            (key, begin + run.item(0), begin + run.item(-1))
             for begin, piece in held
             for run in word_runs(piece, _DRIFT)
             for key in run_keys(marked, begin + run, repeat.widest_step + 2 * _DRIFT)
@@ -481,9 +534,7 @@ def _pieces(shingles: np.ndarray, is_start: np.ndarray, shortest: int) -> list[t
     """The shingles of the marked passages and as far as those may drift, in runs with their first place."""
     if not is_start.any():
         return []
-    first, stop = arrays.true_runs(is_start)
-    _, first, stop = overlaps(np.zeros_like(first), np.maximum(first - _DRIFT, 0), stop + shortest - 1 + _DRIFT, 1)
-    return [(begin, shingles[begin:end]) for begin, end in zip(first.tolist(), stop.tolist(), strict=True)]
+    return [(begin, shingles[begin:end]) for begin, end in widened_runs(is_start, _DRIFT, shortest - 1 + _DRIFT)]
 
 
 def _merged(passages: list[dict]) -> list[dict]:

@@ -1,6 +1,8 @@
 import random
+import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -9,6 +11,7 @@ from quaymart.llm.compact_windows import compact_windows, compare, matches_neede
 from quaymart.llm.rare_shingles import companions
 from quaymart.llm.substring_dedup import Repeat, cut_repeats, without_repeats
 from quaymart.llm.words import Words
+from quaymart.operators.sizing import materialize
 from quaymart.sources.tables import read_table
 from tests.comparison import tuples
 from tests.llm.corpus import prose, texts_table, with_columns_named
@@ -152,6 +155,55 @@ def test_texts_that_share_only_a_frequent_line_are_not_paired_after_the_first_wa
     assert pairs[0] and pairs[1:] == [set()]
 
 
+def test_a_wave_handles_only_the_holders_that_are_due_and_could_be_a_source(spark, monkeypatch):
+    wave, offers, pairs = substring_dedup._wave, [], []
+
+    def counted(probes, held, *arguments):
+        found = wave(probes, held, *arguments)
+        met = held.join(probes, "shingle", "left_semi").select("source").distinct()
+        offers.append((met.count(), held.count()))
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(substring_dedup, "_wave", counted)
+    # Made-up texts: many end in a notice that is a little too short. The last one also opens like the first.
+    opening, notice = prose(1, 30), prose(2, 45)
+    contents = [opening + notice[:19] + prose(3, 20), *(prose(10 + number, 20) + notice for number in range(900))]
+    rows = enumerate([*contents, opening + notice])
+    assert not any(cut_places(cut_repeats(texts_table(spark, rows))).values())
+    assert 0 < offers[0][0] < 60
+    assert offers[1][1] < 20 * offers[1][0]
+    assert pairs[1] and not any(pairs[2:])
+
+
+@pytest.mark.parametrize("busy_keys", [1, 50_000])
+def test_a_source_that_only_the_third_wave_reaches_is_found(spark, monkeypatch, busy_keys):
+    monkeypatch.setattr(substring_dedup, "_BUSY_KEYS", busy_keys)
+    passage = prose(1, 80)
+    edited = with_edits(passage, 40)
+    contents = [edited[20:60], *[passage[:45], passage[35:]] * 700]
+    rows = [(number, prose(10 + number, 30) + words) for number, words in enumerate(contents)]
+    # The source gets the id whose turn comes last.
+    source = spark.range(2_000, 3_000).selectExpr("max_by(id, pmod(xxhash64(id), 4294967296))").first()[0]
+    rows += [(source, prose(2, 30) + passage), (3_000, prose(3, 30) + edited)]
+    found = cut_repeats(texts_table(spark, rows)).where("removed_words > 0").collect()
+    assert [(row.doc_id, list(map(tuple, row.passages))) for row in found] == [(3_000, [(30, 80, source)])]
+
+
+def test_texts_are_picked_without_a_shuffle_and_compared_with_one(spark, as_if_large):
+    texts = materialize(texts_table(spark, [(1, prose(1, 60)), (2, prose(1, 60))]).toDF("id", "text"))
+    stretches = substring_dedup._stretches(texts, Repeat(), materialize)
+
+    def shuffles_of_texts(frame):
+        frame.collect()
+        plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+        ran = re.findall(r"\bExchange \((\d+)\)", plan.split("Initial Plan")[0])
+        return len(set(ran) & set(re.findall(r"\((\d+)\) Exchange\nInput .*\btext#", plan)))
+
+    assert shuffles_of_texts(substring_dedup._texts_of(stretches, texts, lambda frame: frame)) == 0
+    assert shuffles_of_texts(substring_dedup._compared(stretches, texts, texts, Repeat())) == 1
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 2), min_size=12, max_size=40), st.integers(2, 12), st.floats(0.05, 1))
 def test_no_similar_window_can_miss_all_companions(first_holders, shortest, similarity):
