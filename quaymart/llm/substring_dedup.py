@@ -4,7 +4,8 @@
    into compact windows that share a min-hash, their signature.
 2. Every window is linked to the first document with its signature. That is one link per window,
    however many documents share the passage.
-3. An interval join finds the passages that enough hashes link to the same place of one document.
+3. An interval join finds the passages that enough hashes link to the same place of one document. A long
+   run of one word has too few distinct shingles for that, so it is also linked to the first nearly long one.
 4. Those are compared shingle by shingle.
 5. The first document with a signature may hold only a part of the passage. So passages that remain
    although all their signatures occurred earlier are looked up by the hash of their whole content.
@@ -56,7 +57,7 @@ _BUSY_KEYS = 50_000
 # Going through more companions of a shingle than this costs a holder more than offering all its neighbours.
 _MOST_LISTED_COMPANIONS = 1_000
 
-_WINDOWS = "signature long, id long, place long, is_first boolean"
+_WINDOWS = "signature long, id long, place long, is_first boolean, run long"
 _STRETCH_COLUMNS = ("id", "kind", "begin", "end", "source", "least_shift", "most_shift")
 _STRETCHES = ", ".join(f"{name} long" for name in _STRETCH_COLUMNS)
 _PASSAGES = pa.list_(pa.struct({"first_word": pa.int64(), "n_words": pa.int64(), "source_id": pa.int64()}))
@@ -163,7 +164,24 @@ def _stretches(texts: DataFrame, repeat: Repeat, keep: Store) -> DataFrame:
         shared = store(holders.where("source != last").drop("last"))
         links = windows.join(shared, "signature").select("id", "place", "source", "source_place")
         by_document = links.repartition("id").sortWithinPartitions("id")
-        return keep(by_document.mapInArrow(lambda batches: _join_intervals(batches, repeat), _STRETCHES))
+        stretches = by_document.mapInArrow(lambda batches: _join_intervals(batches, repeat), _STRETCHES)
+        return keep(stretches.union(_run_candidates(store(windows.where("run > 0")), repeat)))
+
+
+def _run_candidates(runs: DataFrame, repeat: Repeat) -> DataFrame:
+    """Passages that cover a word's first long runs, to be compared with all of its first nearly long run.
+
+    Long runs in later documents need none, as they repeat those verbatim.
+    """
+    shortest = repeat.min_shingles
+    is_long = F.col("run") >= shortest
+    source = F.min(F.when(~is_long, F.struct("id", "place", "run")))
+    firsts = per_key(runs, "signature", source=source, first_long=F.min(F.when(is_long, F.col("id"))))
+    links = runs.where(is_long).join(firsts, "signature").where("source.id < id AND id <= first_long")
+    steps = links.withColumn("step", F.expr(f"explode(sequence(0L, run - 1, {shortest}L))"))
+    passages = steps.withColumn("begin", F.expr(f"place + least(step, run - {shortest})"))
+    shifts = f"source.place + source.run - begin - {shortest}", "source.place - begin"
+    return passages.selectExpr("id", f"{_CANDIDATE}L", "begin", f"begin + {shortest}", "source.id", *shifts)
 
 
 def _texts_of(stretches: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
@@ -380,7 +398,10 @@ def _run_probes(
 
 
 def _windows(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.RecordBatch]:
-    """A window's `place` packs its centre and how far before that its first and last shortest passage start."""
+    """A window's `place` packs its centre and how far before that its first and last shortest passage start.
+
+    A row with a `run` is no window, but that many equal shingles from `place` on: a passage's worth, or nearly.
+    """
     shortest = repeat.min_shingles
     for chunk in arrays.text_chunks(batches):
         shingles, bounds = Words.of(decoded(chunk["text"])).shingles(repeat.shingle_words)
@@ -394,7 +415,18 @@ def _windows(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.R
             is_first[np.unique(signature + text, return_index=True)[1]] = True
             place = centre << 32 | (centre - first) << 16 | (centre - last)
             ids = chunk["id"].take(text)
-            yield pa.record_batch({"signature": signature, "id": ids, "place": place, "is_first": is_first})
+            yield _window_rows(signature, ids, place, is_first, np.zeros_like(place))
+        text, place = arrays.enumerate_pieces(np.diff(bounds))
+        starts = arrays.run_starts(text, shingles)
+        sizes = arrays.run_sizes(starts)
+        is_long = sizes >= repeat.similarity * shortest
+        heads = np.flatnonzero(starts)[is_long]
+        ids = chunk["id"].take(text[heads])
+        yield _window_rows(shingles[heads], ids, place[heads], np.zeros(len(heads), bool), sizes[is_long])
+
+
+def _window_rows(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), names=["signature", "id", "place", "is_first", "run"])
 
 
 def _join_intervals(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.RecordBatch]:
