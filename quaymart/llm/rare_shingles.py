@@ -45,6 +45,7 @@ def companions(
     chosen: np.ndarray,
     shortest: int,
     similarity: float,
+    is_cut: np.ndarray | None = None,
 ) -> list[np.ndarray]:
     """For each chosen one of a text's seen shingles, some of which every similar window that matches it matches one.
 
@@ -52,6 +53,9 @@ def companions(
     matches one of those on either side. The stretch is centred on the shingle's phrase, its neighbours with the
     same first holder, so that holding this phrase alone isn't enough. If that holder has one of them too, most
     others will, and would be met once for each. Then the shingle is its own only companion.
+
+    A shingle that is cut already matters only to a repeat that outgrows the cut. So its first choice is the
+    shingles just outside, and those who hold no more than the cut passage aren't met.
     """
     if not chosen.any():
         return []
@@ -61,8 +65,19 @@ def companions(
     centred = places[starts] + (run_sizes(starts) - core) // 2
     begin = np.clip(centred[places[starts].searchsorted(probed, "right") - 1], probed - core + 1, probed)
     edges = places.searchsorted(begin[:, None] + [-flank, 0, core, core + flank]).tolist()
-    found = []
+    found, cuts = [], None if is_cut is None else true_runs(is_cut)
     for own, (first, left, right, stop) in zip(places.searchsorted(probed), edges, strict=True):
-        beside = [*range(first, left), *range(right, stop)]
-        found.append(np.unique(shingles[[own] if first_holders[own] in first_holders[beside] else beside]))
+        choices = [[*range(first, left), *range(right, stop)]]
+        if cuts and is_cut[places[own]]:
+            choices.insert(0, _outside_cut(places, places[own], cuts, shortest, 2 * flank - 1))
+        beside = next((rows for rows in choices if first_holders[own] not in first_holders[rows]), [own])
+        found.append(np.unique(shingles[beside]))
     return found
+
+
+def _outside_cut(places: np.ndarray, place: int, cuts: tuple[np.ndarray, ...], shortest: int, step: int) -> list[int]:
+    """Which sorted `places` lie up to a `step` beyond those edges of its cut that a window over `place` can cross."""
+    begin, end = (edges[cuts[1].searchsorted(place, "right")] for edges in cuts)
+    before, after = step * (place - begin + 1 < shortest), step * (end - place < shortest)
+    first, left, right, stop = places.searchsorted([begin - before, begin, end, end + after])
+    return [*range(first, left), *range(right, stop)]

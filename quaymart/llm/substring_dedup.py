@@ -14,7 +14,7 @@
    loses no source and keeps a frequent line from pairing all its holders. These come in growing waves,
    until the passage is cut or has met them all. A run of one word is joined as a whole, and only to runs
    with a like neighbour, unless it could be a repeat by itself. After the first wave, a holder must also
-   have one of the shingle's companions, which lie outside the line that it belongs to. A shingle whose
+   have one of the shingle's companions, which lie outside the line or the cut that it belongs to. A shingle whose
    holders have all been met can't help any other holder to a repeat, so from the third wave on it counts as missing.
 
 No verbatim repeat is missed and nothing is cut unverified; near repeats are found with the
@@ -305,12 +305,19 @@ def _keyed_with_companions(
     asking = probes.withColumn("companion", F.explode_outer("companions"))
     asked = store(asking.select("shingle", "holders", "companion").dropna().distinct())
     asking = asking.withColumn("shingle", F.when(F.expr(_OUTSIDE_RUNS), pair).otherwise(F.col("shingle")))
-    far = repeat.min_shingles - 1 + 2 * _DRIFT
+    return asking.select(*_PROBE_COLUMNS), _holders(_offers(held, asked, repeat, store), runs, pair)
+
+
+def _offers(held: DataFrame, asked: DataFrame, repeat: Repeat, store: Store) -> DataFrame:
+    """The places of the asked shingles, once with each `companion` near them: each listed one, if there is a list."""
+    far = repeat.min_shingles - 1 + repeat.widest_step + 2 * _DRIFT
     near = F.expr(f"slice(shingles, greatest(step - {far}, 0) + 1, least(step, {far}) + {far + 1})")
-    offered = F.when(F.isnull("listed"), F.array_distinct(near)).otherwise(F.array_intersect(near, "listed"))
-    lists = F.broadcast(store(_listed_companions(asked)))
-    offering = sift(held, F.col("shingle"), asked.select("shingle"))[0].join(lists, "shingle", "left")
-    return asking.select(*_PROBE_COLUMNS), _holders(offering.withColumn("companion", F.explode(offered)), runs, pair)
+    lists, place = F.broadcast(store(_listed_companions(asked))), ("shingle", "source", "place")
+    listed = held.join(lists, "shingle").select(*place, F.array_intersect(near, "listed").alias("near"))
+    others = store(asked.join(lists, "shingle", "left_anti").select("shingle").distinct())
+    # A frequent shingle that passes the filter by chance brings all its holders, so the join precedes the expansion.
+    unlisted = sift(held, F.col("shingle"), others)[0].select(*place, near.alias("near")).join(others, "shingle")
+    return listed.unionByName(unlisted).select(*place, F.explode(F.array_distinct("near")).alias("companion"))
 
 
 def _listed_companions(asked: DataFrame) -> DataFrame:
@@ -377,7 +384,7 @@ def _probes(batches: Iterable[pa.RecordBatch], repeat: Repeat) -> Iterator[pa.Re
             runs += _run_probes(ids[own.start], places[own], shingles[own], chosen[own], is_cut, repeat)
             chosen[own] &= shingles[own] & 1 == 0
             columns = (column[own] for column in (places, shingles, first_holders, chosen))
-            beside += companions(*columns, repeat.min_shingles, repeat.similarity)
+            beside += companions(*columns, repeat.min_shingles, repeat.similarity, is_cut)
         probes = pa.record_batch([ids, *seen.columns, places, keys], names=[*_PROBE_COLUMNS, "key"]).filter(chosen)
         yield probes.append_column("companions", pa.array(beside, pa.list_(pa.int64())))
         yield pa.RecordBatch.from_pylist(runs, _PROBES)

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from quaymart.llm import queries, substring_dedup
 from quaymart.llm.compact_windows import compact_windows, compare, matches_needed
-from quaymart.llm.rare_shingles import companions
+from quaymart.llm.rare_shingles import companions, probe_places
 from quaymart.llm.substring_dedup import Repeat, cut_repeats, without_repeats
 from quaymart.llm.words import Words
 from quaymart.operators.sizing import materialize
@@ -176,6 +176,43 @@ def test_a_wave_handles_only_the_holders_that_are_due_and_could_be_a_source(spar
     assert pairs[1] and not any(pairs[2:])
 
 
+@pytest.mark.parametrize("busy_keys", [1, 50_000])
+def test_only_the_holders_of_asked_shingles_offer_companions(spark, monkeypatch, busy_keys):
+    monkeypatch.setattr(substring_dedup, "_BUSY_KEYS", busy_keys)
+    # Made-up shingles: three texts have the same 5,000, of which every hundredth is sought with the next one.
+    pieces = "array(struct(0L AS begin, sequence(0L, 9998L, 2L) AS shingles)) AS held"
+    held = substring_dedup._shingles_in(spark.range(3).selectExpr("id", "id AS key", pieces), "held")
+    probes = spark.range(0, 5_000, 100).toDF("place").selectExpr(
+        "3L AS id", "place", "2 * place AS shingle", "3L AS holders", "0L AS first_holder", "place AS last_place",
+        "array(2 * place + 2) AS companions",
+    )
+    runs = spark.range(0).selectExpr("id AS source", "id AS shingle", "id AS source_place", "id AS source_last")
+    sides = probes, held.withColumnRenamed("id", "source"), runs
+    asking, offers = substring_dedup._keyed_with_companions(*sides, Repeat(), materialize)
+    expected = {(source, place) for source in range(3) for place in range(0, 5_000, 100)}
+    assert set(tuples(offers, "source", "source_place")) == expected
+    assert set(tuples(offers.join(asking, "shingle"), "source", "source_place")) == expected
+
+
+def test_a_cut_passage_meets_only_the_holders_that_could_cut_more(spark, monkeypatch):
+    wave, pairs = substring_dedup._wave, []
+
+    def recorded(*arguments):
+        found = wave(*arguments)
+        pairs.append(set(tuples(found, "id", "source")))
+        return found
+
+    monkeypatch.setattr(substring_dedup, "_wave", recorded)
+    # Made-up texts: a notice ends many of them, and follows a run of a much repeated word in a few.
+    notice, words = prose(1, 60), prose(2, 8)
+    contents = [prose(100 + number, 20) + notice for number in range(150)]
+    contents += [[word] * length for word in words for length in (2_000, 100)]
+    rows = list(enumerate([*contents, *([word] * 20 + notice for word in words), [words[0]] * 12 + notice]))
+    found = cut_places(cut_repeats(texts_table(spark, rows)))
+    assert found == verbatim_repeats(rows, 50) and found[174] == set(range(72))
+    assert pairs[0] and len(pairs) == 2 and pairs[1] <= {(174, 166)}
+
+
 @pytest.mark.parametrize("busy_keys", [1, 50_000])
 def test_a_source_that_only_the_third_wave_reaches_is_found(spark, monkeypatch, busy_keys):
     monkeypatch.setattr(substring_dedup, "_BUSY_KEYS", busy_keys)
@@ -215,6 +252,23 @@ def test_no_similar_window_can_miss_all_companions(first_holders, shortest, simi
             assert beside.tolist() == [place] or within > may_miss
 
 
+def test_a_source_that_cuts_more_has_a_probe_and_one_of_its_companions():
+    chance, places, outgrown = np.random.default_rng(1), np.arange(200), 0
+    for _ in range(1_000):
+        end, gap = chance.integers(80, 100), chance.integers(5, 25)
+        is_cut = (30 <= places) & (places < 170) & ~((end <= places) & (places < end + gap))
+        first, stop, hole = chance.integers(0, 110), chance.integers(80, 200), end + chance.integers(-3, 3)
+        matched = (first <= places) & (places < stop) & ~((hole <= places) & (places < hole + chance.integers(11)))
+        spans = compare(places << 32, np.where(matched, places << 32, -1), (-8, 8), 46, 0.8)[0]
+        if any(not is_cut[slice(*span)].all() for span in spans):
+            outgrown += 1
+            probed = probe_places(chance.integers(2, 9, 200) * np.where(is_cut, 1, 100), is_cut, 46, 0.8)
+            first_holders = np.cumsum(np.diff(is_cut, prepend=False))
+            found = companions(places, places, first_holders, np.isin(places, probed), 46, 0.8, is_cut)
+            assert any(matched[place] and matched[beside].any() for place, beside in zip(probed, found, strict=True))
+    assert outgrown > 300
+
+
 def test_a_shingle_inside_a_long_passage_is_looked_up_once():
     places = np.arange(100)
     assert [own.tolist() for own in companions(places, places, places * 0, places == 50, 46, 0.8)] == [[50]]
